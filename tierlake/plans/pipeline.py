@@ -1,0 +1,285 @@
+"""Layer jobs: build, reload, correct and compact the bronze and silver tables.
+
+Library functions take DataFrames and table names; the query functions at
+the end of each section take a session and the folder of input tables and
+write into a fresh schema, returning the stored table read back.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tierlake.plans import trips
+from tierlake.plans.trips import (
+    BRONZE_COLUMNS,
+    BRONZE_PARTITIONS,
+    SILVER_COLUMNS,
+    SILVER_PARTITIONS,
+)
+from tierlake.session import cut_lineage
+from tierlake.sources import tables
+
+log = logging.getLogger(__name__)
+
+# Load time used where a job must give reproducible bronze rows.
+FIXED_LOAD_TIME = "2024-01-01 00:00:00"
+
+
+# ------------------------------------------------------------ audits
+
+
+@dataclass
+class CleanAudit:
+    """Rows before and after cleaning, observed while the rows are written."""
+
+    before: Observation
+    after: Observation
+
+    def summary(self) -> dict:
+        """Counts and percent removed; call after an action on the cleaned rows."""
+        b = int(self.before.get.get("rows", 0))
+        a = int(self.after.get.get("rows", 0))
+        pct = 100.0 * (b - a) / b if b else 0.0
+        return {"rows_before": b, "rows_after": a, "removed_percent": pct}
+
+
+def observed_clean(curated: DataFrame) -> tuple[DataFrame, CleanAudit]:
+    """Clean curated rows while counting the rows before and after.
+
+    The counts ride along with the job that consumes the result (a write, for
+    instance), so the audit costs no extra pass over the data.
+    """
+    before, after = Observation("rows_before"), Observation("rows_after")
+    counted = curated.observe(before, F.count(F.lit(1)).alias("rows"))
+    cleaned = trips.clean(counted).observe(after, F.count(F.lit(1)).alias("rows"))
+    return cleaned, CleanAudit(before, after)
+
+
+def audit_frame(spark: SparkSession, summary: dict) -> DataFrame:
+    """One-row DataFrame of a cleaning summary."""
+    return spark.createDataFrame(
+        [(summary["rows_before"], summary["rows_after"], summary["removed_percent"])],
+        "rows_before bigint, rows_after bigint, removed_percent double",
+    )
+
+
+# ------------------------------------------------------------ bronze
+
+
+def ensure_input(df: DataFrame, what: str = "landed files") -> DataFrame:
+    """Fail when ``df`` is backed by no file at all."""
+    if not df.inputFiles():
+        raise FileNotFoundError(f"no {what} found")
+    return df
+
+
+def build_bronze(landed: DataFrame, table: str, loaded_at: str | None = None) -> DataFrame:
+    """Conform landed rows, stamp them and replace the bronze table.
+
+    ``landed`` carries ``file_year``, ``file_month`` and ``source_file``. The
+    table is partitioned by the file's delivery period. The number of rows
+    read is observed during the write and logged.
+    """
+    rows = Observation("bronze_rows")
+    bronze = trips.bronze_rows(landed, loaded_at=loaded_at).observe(rows, F.count(F.lit(1)).alias("rows"))
+    stored = tables.publish(bronze.select(*BRONZE_COLUMNS), table, partition_by=BRONZE_PARTITIONS)
+    log.info("bronze %s: %s rows ingested", table, rows.get.get("rows"))
+    return stored
+
+
+def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landed yellow row into a fresh bronze table and return it."""
+    landed = ensure_input(trips.landed_yellow(spark, root))
+    ns = tables.fresh_namespace(spark, "bronze")
+    return build_bronze(landed, f"{ns}.yellow_trips")
+
+
+def write_by_source_period(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze rows with a fixed load time, stored partitioned by delivery period."""
+    landed = ensure_input(trips.landed_yellow(spark, root))
+    ns = tables.fresh_namespace(spark, "bronze")
+    return build_bronze(landed, f"{ns}.yellow_trips", loaded_at=FIXED_LOAD_TIME)
+
+
+# ------------------------------------------------------------ silver
+
+
+def build_silver(bronze: DataFrame, table: str, balance_files: bool = True) -> DataFrame:
+    """Curate, clean and calendar bronze rows and replace the silver table.
+
+    Fails before any job if a required column is missing. Rows before and
+    after cleaning are observed during the write and logged.
+    """
+    curated = trips.curate(bronze)
+    cleaned, audit = observed_clean(curated)
+    silver = trips.with_calendar(cleaned).select(*SILVER_COLUMNS)
+    stored = tables.publish(silver, table, partition_by=SILVER_PARTITIONS, balance_files=balance_files)
+    log.info("silver %s: %s", table, audit.summary())
+    return stored
+
+
+def silver_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build a fresh silver table from the yellow bronze rows and return it."""
+    ns = tables.fresh_namespace(spark, "silver")
+    return build_silver(trips.bronze_yellow(spark, root), f"{ns}.yellow_trips")
+
+
+def write_by_event_period(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows stored partitioned by pickup year and month, read back."""
+    ns = tables.fresh_namespace(spark, "silver")
+    table = f"{ns}.yellow_trips"
+    tables.publish(trips.silver_yellow(spark, root).select(*SILVER_COLUMNS), table, partition_by=SILVER_PARTITIONS)
+    return tables.read_table(spark, table, SILVER_COLUMNS)
+
+
+def refresh(landed: DataFrame, bronze_table: str, silver_table: str) -> DataFrame:
+    """The whole load: bronze from landed rows, then silver from stored bronze."""
+    build_bronze(ensure_input(landed), bronze_table)
+    stored_bronze = tables.read_table(landed.sparkSession, bronze_table)
+    return build_silver(stored_bronze, silver_table)
+
+
+def lakehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the load end to end into a fresh schema; returns the stored silver rows."""
+    ns = tables.fresh_namespace(spark, "lakehouse")
+    return refresh(trips.landed_yellow(spark, root), f"{ns}.bronze_trips", f"{ns}.silver_trips")
+
+
+def schema_replacing_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """Overwrite a bronze table with silver rows; the stored schema follows."""
+    ns = tables.fresh_namespace(spark, "replace")
+    table = f"{ns}.trips"
+    build_bronze(trips.landed_yellow(spark, root), table, loaded_at=FIXED_LOAD_TIME)
+    tables.publish(trips.silver_yellow(spark, root).select(*SILVER_COLUMNS), table, partition_by=SILVER_PARTITIONS)
+    return tables.read_table(spark, table)
+
+
+# ------------------------------------------------------------ reloads
+
+
+def reload_delivery(bronze_table: str, redelivered: DataFrame, loaded_at: str | None = None) -> DataFrame:
+    """Replace the bronze partitions of a re-issued delivery, and only those.
+
+    ``redelivered`` holds landed rows of the re-issue (any column case,
+    order, types or extras). Other delivery partitions keep their files and
+    load time.
+    """
+    rows = trips.bronze_rows(redelivered, loaded_at=loaded_at)
+    return tables.replace_partitions(rows.select(*BRONZE_COLUMNS), bronze_table)
+
+
+def reload_one_month(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the March 2023 bronze delivery with the publisher's re-issue."""
+    ns = tables.fresh_namespace(spark, "bronze")
+    table = f"{ns}.yellow_trips"
+    build_bronze(trips.landed_yellow(spark, root), table)
+    redelivery = trips.read(spark, root, "yellow_redelivery")
+    reload_delivery(table, redelivery)
+    return tables.read_table(spark, table, BRONZE_COLUMNS)
+
+
+def _touched_partitions(curated: DataFrame) -> list[dict]:
+    """Pickup (year, month) partitions that curated rows passing the rules fall in.
+
+    The list has one entry per month, so collecting it is bounded by the
+    calendar, not by the data.
+    """
+    from tierlake.operators import quality
+
+    passing = quality.apply_rules(curated, trips.rules())
+    months = trips.with_calendar(passing).select(*SILVER_PARTITIONS).distinct().collect()
+    return [{"pickup_year": r.pickup_year, "pickup_month": r.pickup_month} for r in months]
+
+
+def apply_corrections(
+    silver_table: str,
+    bronze: DataFrame,
+    replaced: DataFrame,
+    replacement: DataFrame,
+) -> DataFrame:
+    """Rewrite the silver partitions touched by a corrected delivery.
+
+    ``bronze`` is the full bronze input after the correction, ``replaced``
+    the old bronze rows of the corrected delivery and ``replacement`` its
+    new rows. Every pickup month that an old or new row falls in is rebuilt
+    from the corrected input with the usual curation, so repeats are still
+    removed across deliveries; partitions no such row touches keep their
+    files. A touched month left without rows is dropped.
+    """
+    touched = _touched_partitions(trips.curate(replaced).unionByName(trips.curate(replacement)))
+    if not touched:
+        return tables.read_table(bronze.sparkSession, silver_table)
+    wanted = F.lit(False)
+    for t in touched:
+        wanted = wanted | ((F.col("pickup_year") == t["pickup_year"]) & (F.col("pickup_month") == t["pickup_month"]))
+    rebuilt = trips.silver_rows(bronze).where(wanted).select(*SILVER_COLUMNS)
+    return tables.replace_partitions(rebuilt, silver_table, drop_if_empty=touched)
+
+
+def upsert_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the corrected March re-issue to a silver table built from the originals."""
+    ns = tables.fresh_namespace(spark, "silver")
+    table = f"{ns}.yellow_trips"
+    original = trips.bronze_yellow(spark, root, stamp=False)
+    build_silver(original, table)
+    redelivery = trips.bronze_rows(trips.read(spark, root, "yellow_redelivery"), stamp=False)
+    corrected = original.where(F.col("month") != 3).unionByName(redelivery)
+    old = original.where(F.col("month") == 3)
+    apply_corrections(table, corrected, old, redelivery)
+    return tables.read_table(spark, table, SILVER_COLUMNS)
+
+
+# ------------------------------------------------------------ compaction
+
+
+def compact(
+    spark: SparkSession, table: str, partition_by: tuple[str, ...], sort_by: str, rows_per_file: int = 2_000_000
+) -> DataFrame:
+    """Rewrite ``table`` into fewer, larger files clustered by ``sort_by``.
+
+    The rows are first checkpointed to the shared folder, so the overwrite
+    never reads the files it replaces. They are then range-partitioned on
+    (partition columns, ``sort_by``) into about ``rows / rows_per_file``
+    tasks and sorted within each, so every file holds one contiguous stretch
+    of time of one table partition.
+    """
+    current = tables.read_table(spark, table)
+    columns = current.columns
+    frozen = cut_lineage(current)
+    n_rows = frozen.count()
+    n_files = max(1, math.ceil(n_rows / rows_per_file))
+    keys = [*partition_by, sort_by]
+    laid_out = frozen.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys)
+    return tables.publish(laid_out.select(*columns), table, partition_by=partition_by, balance_files=False)
+
+
+def write_scattered(df: DataFrame, table: str, partition_by: tuple[str, ...], writers: int) -> DataFrame:
+    """Write ``df`` the way an uncoordinated parallel load does: ``writers``
+    tasks, each writing its own file into every partition it has rows for."""
+    return tables.publish(df.repartition(writers), table, partition_by=partition_by, balance_files=False)
+
+
+def compact_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Load silver with many parallel writers, compact it, and return the rows read back."""
+    ns = tables.fresh_namespace(spark, "silver")
+    table = f"{ns}.yellow_trips"
+    silver = trips.silver_yellow(spark, root).select(*SILVER_COLUMNS)
+    write_scattered(silver, table, SILVER_PARTITIONS, spark.sparkContext.defaultParallelism)
+    compact(spark, table, SILVER_PARTITIONS, "tpep_pickup_datetime")
+    return tables.read_table(spark, table, SILVER_COLUMNS)
+
+
+# Silver rows of the corrected input: the original deliveries except March,
+# plus the re-issued March files, through the usual curation.
+CORRECTED_SILVER_SQL = trips.SILVER_SQL.replace(
+    "FROM yellow_trips",
+    "FROM (SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, total_amount,"
+    " trip_distance, PULocationID, DOLocationID, payment_type FROM yellow_trips WHERE file_month <> 3"
+    " UNION ALL SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, total_amount,"
+    " trip_distance, PULocationID, DOLocationID, payment_type FROM yellow_redelivery) yellow_trips",
+)
