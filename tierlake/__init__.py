@@ -13,3 +13,11 @@ jobs in :mod:`tierlake.plans` compose them for the taxi-trip data set.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python workers (mapInPandas, applyInPandas) are
+# shipped with their code, so executors need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
