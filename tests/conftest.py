@@ -55,14 +55,14 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 6)
+        return value
     if hasattr(value, "item"):
         return _norm(value.item())
     return value
 
 
 def rows_of(df) -> list[tuple]:
-    """Rows of a Spark DataFrame as tuples, floats rounded for comparison."""
+    """Rows of a Spark DataFrame as plain tuples."""
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
@@ -80,15 +80,15 @@ def duck_rows(sql: str, folder: str) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in out]
 
 
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+def _sort_key(row):
+    return [f"{v:.6g}" if isinstance(v, float) else str(v) for v in row]
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9):
     """Compare two bags of rows, ignoring order; floats with a tolerance."""
     assert len(actual) == len(expected), f"{len(actual)} rows != {len(expected)} expected"
-    a = sorted(actual, key=lambda r: [str(v) for v in r])
-    e = sorted(expected, key=lambda r: [str(v) for v in r])
+    a = sorted(actual, key=_sort_key)
+    e = sorted(expected, key=_sort_key)
     for ra, re_ in zip(a, e):
         assert len(ra) == len(re_)
         for va, ve in zip(ra, re_):
