@@ -97,3 +97,22 @@ def normalized_flag(col: Column | str) -> Column:
     """Trim white space and upper-case a one-letter flag (' n' -> 'N')."""
     c = F.col(col) if isinstance(col, str) else col
     return F.upper(F.trim(c))
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wallclock_as_instant(col: Column | str) -> Column:
+    """Read a wall-clock (``timestamp_ntz``) value as that time in UTC.
+
+    Gives a zoned ``timestamp`` without consulting the session zone, for
+    operators that need one (event-time watermarks, for instance).
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", wallclock(_EPOCH_NTZ), c))
+
+
+def instant_as_wallclock(col: Column | str) -> Column:
+    """Inverse of :func:`wallclock_as_instant`: the UTC wall-clock time of an instant."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), wallclock(_EPOCH_NTZ))
