@@ -156,7 +156,10 @@ def schema_replacing_overwrite(spark: SparkSession, root: str) -> DataFrame:
     table = f"{ns}.trips"
     build_bronze(trips.landed_yellow(spark, root), table, loaded_at=FIXED_LOAD_TIME)
     tables.publish(trips.silver_yellow(spark, root).select(*SILVER_COLUMNS), table, partition_by=SILVER_PARTITIONS)
-    return tables.read_table(spark, table)
+    stored = tables.read_table(spark, table)
+    if sorted(stored.columns) != sorted(SILVER_COLUMNS):
+        raise RuntimeError(f"stored schema was not replaced: {stored.columns}")
+    return stored.select(*SILVER_COLUMNS)
 
 
 # ------------------------------------------------------------ reloads
