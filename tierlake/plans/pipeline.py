@@ -286,3 +286,36 @@ CORRECTED_SILVER_SQL = trips.SILVER_SQL.replace(
     " UNION ALL SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, total_amount,"
     " trip_distance, PULocationID, DOLocationID, payment_type FROM yellow_redelivery) yellow_trips",
 )
+
+
+# ------------------------------------------------------------ consumers
+
+# The monthly average as a consumer writes it against the published table;
+# the table name is bound as a parameter.
+MONTHLY_AVERAGE_OVER_TABLE = """
+SELECT pickup_year, pickup_month, COUNT(*) AS trip_count,
+       CAST(ROUND(CAST(AVG(total_amount) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_total_amount
+FROM IDENTIFIER(:silver_table)
+GROUP BY pickup_year, pickup_month
+ORDER BY pickup_year, pickup_month
+"""
+
+
+def sql_over_table(spark: SparkSession, root: str) -> DataFrame:
+    """Publish silver, then run the monthly average as SQL over the stored table."""
+    ns = tables.fresh_namespace(spark, "consumo")
+    table = f"{ns}.yellow_trips"
+    build_silver(trips.bronze_yellow(spark, root, stamp=False), table)
+    return tables.query(spark, MONTHLY_AVERAGE_OVER_TABLE, silver_table=table)
+
+
+def table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Publish silver, then read it back by name for the months of 2023.
+
+    The filter on the partition columns is answered from the folder names,
+    so only matching partitions are listed and read.
+    """
+    ns = tables.fresh_namespace(spark, "consumo")
+    table = f"{ns}.yellow_trips"
+    build_silver(trips.bronze_yellow(spark, root, stamp=False), table)
+    return tables.read_table(spark, table, SILVER_COLUMNS).where(F.col("pickup_year") == 2023)
