@@ -39,7 +39,9 @@ def round_half_up(col: Column | str, scale: int = 2) -> Column:
     and is then rounded HALF_UP and returned as a double.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(c.cast("decimal(38,10)"), scale).cast("double")
+    exact = F.round(c.try_cast("decimal(38,10)"), scale).cast("double")
+    # NaN, infinities and values beyond the decimal range keep Spark's double rounding.
+    return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(F.coalesce(exact, F.round(c, scale)))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

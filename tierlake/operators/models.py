@@ -55,41 +55,65 @@ def group_baseline(
     min_support: int = 20,
 ) -> DataFrame:
     """Attach the usual value of each row from the most specific group that
-    has at least ``min_support`` rows.
+    has at least ``min_support`` values.
 
-    ``levels`` lists key sets from most to least specific; the last one may
-    be empty (all rows). For each level the group mean, standard deviation
-    and size are aggregated and joined back on the keys. The statistics side
-    holds one row per group, and AQE splits a skewed partition of the rows
-    side, so a very busy group does not end up in one task. Adds columns
-    ``expected``, ``spread`` and ``support``.
+    ``levels`` lists nested key sets from most to least specific (each a
+    subset of the one before); the last may be empty, meaning all rows. The
+    data is aggregated once, at the finest level, into mergeable moments
+    (count, sum, sum of squares); coarser levels are re-aggregated from that
+    small table, each finest group picks the first level with enough
+    support, and the choice is joined back to the rows in a single join.
+    The statistics side has one row per finest group and AQE splits a skewed
+    partition of the rows side, so a busy group does not end up in one task.
+    Rows with a NULL key fall through to the coarser levels. Adds
+    ``expected`` (mean), ``spread`` (sample standard deviation) and
+    ``support`` (number of values).
     """
-    out = df
-    picks_mean, picks_sd, picks_n = [], [], []
-    for i, keys in enumerate(levels):
-        stats = df.groupBy(*keys).agg(
-            F.avg(value).alias(f"_mean{i}"),
-            F.stddev_samp(value).alias(f"_sd{i}"),
-            F.count(value).alias(f"_n{i}"),
+    finest = list(levels[0])
+    x = F.col(value).cast("double")
+    moments = df.groupBy(*finest).agg(
+        F.count(x).alias("_n0"), F.sum(x).alias("_s0"), F.sum(x * x).alias("_q0")
+    )
+    table = moments
+    for i, keys in enumerate(levels[1:], start=1):
+        coarse = moments.groupBy(*keys).agg(
+            F.sum("_n0").alias(f"_n{i}"), F.sum("_s0").alias(f"_s{i}"), F.sum("_q0").alias(f"_q{i}")
         )
         if keys:
-            out = out.join(stats, on=list(keys), how="left")
+            table = table.join(coarse, on=list(keys), how="left")
         else:
-            overall = stats.first()
-            out = out.withColumns({c: F.lit(overall[c]) for c in stats.columns})
-        enough = F.col(f"_n{i}") >= F.lit(min_support)
-        picks_mean.append((enough, F.col(f"_mean{i}")))
-        picks_sd.append((enough, F.col(f"_sd{i}")))
-        picks_n.append((enough, F.col(f"_n{i}")))
+            overall = coarse.first()
+            table = table.withColumns({c: F.lit(overall[c]) for c in coarse.columns})
 
-    def choose(picks):
-        expr = picks[-1][1]
-        for cond, val in reversed(picks[:-1]):
-            expr = F.when(cond, val).otherwise(expr)
-        return expr
+    def stats(i):
+        n, s, q = F.col(f"_n{i}"), F.col(f"_s{i}"), F.col(f"_q{i}")
+        mean = F.try_divide(s, n)
+        var = F.try_divide(q - s * s / n, n - F.lit(1))
+        sd = F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+        return n, mean, sd
 
-    out = out.withColumns({"expected": choose(picks_mean), "spread": choose(picks_sd), "support": choose(picks_n)})
-    return out.drop(*[c for i in range(len(levels)) for c in (f"_mean{i}", f"_sd{i}", f"_n{i}")])
+    picked_n, picked_mean, picked_sd = None, None, None
+    for i in reversed(range(len(levels))):
+        n, mean, sd = stats(i)
+        if picked_n is None:
+            picked_n, picked_mean, picked_sd = n, mean, sd
+        else:
+            enough = n >= F.lit(min_support)
+            picked_n = F.when(enough, n).otherwise(picked_n)
+            picked_mean = F.when(enough, mean).otherwise(picked_mean)
+            picked_sd = F.when(enough, sd).otherwise(picked_sd)
+    chosen = table.select(
+        *finest, picked_mean.alias("expected"), picked_sd.alias("spread"), picked_n.alias("support")
+    )
+    joined = df.join(chosen, on=finest, how="left")
+    fallback = ["expected", "spread", "support"]
+    if not levels[-1]:
+        n, mean, sd = stats(len(levels) - 1)
+        last = table.select(
+            mean.alias("expected"), sd.alias("spread"), n.alias("support")
+        ).first()
+        joined = joined.withColumns({c: F.coalesce(F.col(c), F.lit(last[c])) for c in fallback})
+    return joined
 
 
 def seasonal_forecast(

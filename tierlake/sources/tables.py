@@ -115,21 +115,29 @@ def replace_partitions(
     spark = df.sparkSession
     stored = spark.table(table)
     ordered = df.select(*stored.columns)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode_key, None)
+    spark.conf.set(mode_key, "dynamic")
     try:
         ordered.write.insertInto(table, overwrite=True)
     finally:
         if previous is None:
-            spark.conf.unset(key)
+            spark.conf.unset(mode_key)
         else:
-            spark.conf.set(key, previous)
+            spark.conf.set(mode_key, previous)
     wanted = list(drop_if_empty)
     if wanted:
         part_cols = list(wanted[0].keys())
+        in_wanted = F.lit(False)
+        for values in wanted:
+            match = F.lit(True)
+            for key, value in values.items():
+                match = match & (F.col(key) == F.lit(value))
+            in_wanted = in_wanted | match
+        spark.catalog.refreshTable(table)
+        # Only the listed partitions are pruned in and checked, never the whole table.
         present = {
-            tuple(r) for r in spark.table(table).select(*part_cols).distinct().collect()
+            tuple(r) for r in spark.table(table).where(in_wanted).select(*part_cols).distinct().collect()
         }
         for values in wanted:
             if tuple(values[c] for c in part_cols) not in present:

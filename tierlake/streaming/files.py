@@ -177,13 +177,15 @@ def latest_window_counts(spark: SparkSession, result: str) -> DataFrame:
 # ------------------------------------------------------------ quality split
 
 
-def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+def _earlier_output(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """Rows written by batches before ``batch_id`` (none before the first batch).
+
+    Every batch writes its folder, even when empty, so from the second batch
+    on the path exists.
+    """
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
 
 
 def quality_split(stream: DataFrame, kept: str, quarantine: str, checkpoint: str) -> StreamingQuery:
@@ -210,7 +212,7 @@ def quality_split(stream: DataFrame, kept: str, quarantine: str, checkpoint: str
         labelled = rows.withColumn("outcome", reason)
         failing = labelled.where(F.col("outcome").isNotNull())
         passing = labelled.where(F.col("outcome").isNull()).drop("outcome")
-        earlier = _read_if_present(spark, kept, kept_schema).where(F.col("batch_id") < batch_id).select(*CURATED_COLUMNS)
+        earlier = _earlier_output(spark, kept, kept_schema, batch_id).select(*CURATED_COLUMNS)
         match = [passing[c].eqNullSafe(earlier[c]) for c in CURATED_COLUMNS]
         seen = passing.join(earlier, match, "left_semi").withColumn("outcome", F.lit("repeat"))
         fresh = passing.join(earlier, match, "left_anti")
