@@ -146,3 +146,15 @@ def test_pagerank_matches_power_iteration(spark, small):
     got = {row.location_id: row.rank for row in analytics.zone_flow_rank(spark, small).collect()}
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
     assert all(math.isclose(got[v], r[idx[v]], rel_tol=1e-6, abs_tol=1e-9) for v in nodes)
+
+
+def test_each_zone_is_assigned_its_nearest_centre(spark, small):
+    profiles = analytics.zone_hour_profiles(trips.silver_yellow(spark, small))
+    model, clustered = analytics.cluster_profiles(profiles, k=4, seed=3)
+    centres = np.array(model.clusterCenters())
+    for row in clustered.collect():
+        x = np.array([row[h] for h in analytics.HOUR_SHARES])
+        distances = ((centres - x) ** 2).sum(axis=1)
+        assert distances[row.cluster] <= distances.min() + 1e-12
+    shares = profiles.collect()
+    assert all(abs(sum(r[h] for h in analytics.HOUR_SHARES) - 1.0) < 1e-9 for r in shares)

@@ -62,7 +62,7 @@ FROM ({COMBINE_FLEETS_SQL}) f GROUP BY 1, 2, 3
 
 def cross_fleet_hourly(spark: SparkSession, root: str) -> DataFrame:
     """For May 2023, trips and mean passengers per pickup hour over both fleets."""
-    may = reports.in_period(trips.fleets(spark, root), 2023, 5)
+    may = reports.in_period(trips.fleets(spark, root), 2023, 5, ts="tpep_pickup_datetime")
     return reports.average_by(may, ["pickup_hour"], "passenger_count", "avg_passenger_count")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.functions.columns import normalized_flag, percent, round_half_up
+from tierlake.functions.columns import normalized_flag, percent
 from tierlake.operators import quality, reports, schema
 from tierlake.plans import trips
 from tierlake.plans.trips import (

@@ -44,7 +44,7 @@ FROM ({SILVER_SQL}) s GROUP BY 1, 2 ORDER BY 1, 2
 
 def may_hourly_passenger_average(spark: SparkSession, root: str) -> DataFrame:
     """For May 2023, trips and mean passenger count per pickup hour."""
-    may = reports.in_period(_silver(spark, root), 2023, 5)
+    may = reports.in_period(_silver(spark, root), 2023, 5, ts="tpep_pickup_datetime")
     return reports.average_by(may, ["pickup_hour"], "passenger_count", "avg_passenger_count")
 
 
@@ -158,7 +158,7 @@ ORDER BY {", ".join(c + " ASC NULLS FIRST" for c in PREVIEW_ORDER)} LIMIT 10
 
 def period_filter(spark: SparkSession, root: str) -> DataFrame:
     """Silver trips of May 2023."""
-    return reports.in_period(_silver(spark, root), 2023, 5)
+    return reports.in_period(_silver(spark, root), 2023, 5, ts="tpep_pickup_datetime")
 
 
 PERIOD_FILTER_SQL = f"SELECT * FROM ({SILVER_SQL}) s WHERE pickup_year = 2023 AND pickup_month = 5"
