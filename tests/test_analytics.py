@@ -1,4 +1,4 @@
-"""Fleets, estimates and models: reference SQL where it exists, otherwise
+"""Fleets, estimates and models: the SQL statement of the same result where one exists, otherwise
 brute-force computations on the collected rows of the smallest tables."""
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ FLEET_NAMES = [n for n in dir(fleets) if hasattr(fleets, n.upper() + "_SQL") and
 
 
 @pytest.mark.parametrize("name", FLEET_NAMES)
-def test_fleet_queries_match_reference_sql(spark, medium, name):
+def test_fleet_queries_match_sql_statement(spark, medium, name):
     actual = rows_of(getattr(fleets, name)(spark, medium))
     assert_same_rows(actual, duck_rows(getattr(fleets, name.upper() + "_SQL"), medium))
 

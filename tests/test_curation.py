@@ -1,4 +1,4 @@
-"""Curation steps: reference SQL comparisons and hand-built edge cases."""
+"""Curation steps: comparisons with SQL statements of the same result, and hand-built edge cases."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_curation_matches_reference_sql(spark, medium, name):
+def test_curation_matches_sql_statement(spark, medium, name):
     df = getattr(curation, name)(spark, medium)
     expected = duck_rows(getattr(curation, name.upper() + "_SQL"), medium)
     assert_same_rows(rows_of(df), expected)

@@ -1,4 +1,4 @@
-"""Landed-row queries against reference SQL, plus schema-only reports."""
+"""Landed-row queries against SQL statements of the same result, plus schema-only reports."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_landed_query_matches_reference_sql(spark, medium, name):
+def test_landed_query_matches_sql_statement(spark, medium, name):
     df = getattr(landed, name)(spark, medium)
     expected = duck_rows(getattr(landed, name.upper() + "_SQL"), medium)
     assert_same_rows(rows_of(df), expected)

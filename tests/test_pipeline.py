@@ -1,4 +1,4 @@
-"""Layer jobs: stored tables against reference SQL, reruns, reloads and layouts."""
+"""Layer jobs: stored tables against SQL statements of the same rows, reruns, reloads and layouts."""
 
 from __future__ import annotations
 

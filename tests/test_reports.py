@@ -1,4 +1,4 @@
-"""Silver reports against their reference SQL, run in DuckDB on the same tables."""
+"""Silver reports against the SQL statement of the same result, run in DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -14,12 +14,12 @@ NAMES = [
 ]
 
 
-def test_every_report_has_reference_sql():
+def test_every_report_has_sql_statement():
     assert len(NAMES) >= 20
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_reference_sql(spark, medium, name):
+def test_report_matches_sql_statement(spark, medium, name):
     actual = rows_of(getattr(reports, name)(spark, medium))
     expected = duck_rows(getattr(reports, name.upper() + "_SQL"), medium)
     assert_same_rows(actual, expected)

@@ -126,13 +126,19 @@ def failure_counts(df: DataFrame, rules: Sequence[Rule], by: Sequence[str], tota
 def with_row_identity(df: DataFrame, name: str = "_row_id") -> DataFrame:
     """Attach a stable identity to every row of a file scan.
 
-    Built from the file path and the row's position in that file, it is the
-    same on every recomputation and on every retry of a lost task.
+    Built from the file and the row's position in that file, it is the same
+    on every recomputation and on every retry of a lost task. The file is
+    represented by a 64-bit hash of its path, which keeps the identity at
+    16 bytes in every shuffle; the hashes of the scanned files are checked
+    for collisions first (on the file list, not the rows), and the full path
+    is used in the unlikely case of one.
     """
-    return df.withColumn(
-        name,
-        F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i")),
-    )
+    files = df.inputFiles()
+    paths = df.sparkSession.createDataFrame([(p,) for p in files], "p string")
+    distinct_hashes = paths.agg(F.countDistinct(F.xxhash64("p"))).first()[0]
+    path = F.col("_metadata.file_path")
+    file_key = F.xxhash64(path) if distinct_hashes == len(set(files)) else path
+    return df.withColumn(name, F.struct(file_key.alias("f"), F.col("_metadata.row_index").alias("i")))
 
 
 def split_outcomes(

@@ -233,7 +233,7 @@ def fleets(spark: SparkSession, root: str) -> DataFrame:
     return yellow.unionByName(green)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the layers in SQL
 # Plain SQL statements of the same layers, written for an engine that reads
 # the input tables as views named after them. Tests run them in DuckDB and
 # compare their rows with the Spark plans above.
