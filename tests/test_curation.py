@@ -162,3 +162,26 @@ def test_split_outcomes_counts(spark):
     out = quality.split_outcomes(curated, trips.rules(), trips.CURATED_COLUMNS).collect()
     outcomes = sorted(r.outcome for r in out)
     assert outcomes == ["kept", "kept", "repeat", "repeat", "reversed", "reversed"]
+
+
+def test_discard_audit_history_is_kept_and_used(spark):
+    from tierlake.sources import tables
+
+    # Made up for the test: two loads, the second with a much worse period.
+    def load(rows):
+        data = [
+            {"tpep_pickup_datetime": "2023-0%d-05 10:00" % m, "tpep_dropoff_datetime": ("2023-0%d-05 09:00" if bad else "2023-0%d-05 10:30") % m}
+            for m, bad in rows
+        ]
+        df = bronze(spark, data)
+        months = F.month(F.col("tpep_pickup_datetime"))
+        return trips.curate(df.withColumn("file_year", F.lit(2023)).withColumn("file_month", months),
+                            keep=["file_year", "file_month"])
+
+    table = f"{tables.fresh_namespace(spark, 'audit_test')}.discard_audit"
+    first = curation.audit_discard_rates(load([(1, False)] * 9 + [(1, True)] + [(2, False)] * 9 + [(2, True)]), table)
+    assert [r.flagged for r in first.collect()] == [False, False]
+    second = curation.audit_discard_rates(load([(3, True)] * 5 + [(3, False)] * 5), table)
+    rows = second.collect()
+    assert [(r.file_month, r.flagged) for r in rows] == [(3, True)]
+    assert spark.table(table).count() == 3

@@ -187,39 +187,61 @@ GROUP BY 1
 
 
 def discard_rates(curated_by_delivery: DataFrame) -> DataFrame:
-    """Per delivery period: rows, rows failing a time rule, their percent and a flag.
-
-    ``flagged`` is true when the period's percent exceeds twice the mean
-    percent of all earlier periods (false for the first). The window runs
-    over the per-period aggregate, one row per delivery month.
-    """
+    """Per delivery period: rows, rows failing a time rule and their percent."""
     passes = quality.all_pass(trips.rules())
     per_period = curated_by_delivery.groupBy("file_year", "file_month").agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(~F.coalesce(passes, F.lit(False))).alias("rows_failed"),
     )
-    per_period = per_period.withColumn("fail_percent", percent("rows_failed", "rows_in"))
+    return per_period.withColumn("fail_percent", percent("rows_failed", "rows_in"))
+
+
+def flag_discard_rates(history: DataFrame) -> DataFrame:
+    """Flag each period whose fail percent exceeds twice the mean of all earlier periods.
+
+    ``history`` holds audited periods; when a period was audited more than
+    once, its latest audit counts. The window runs over one row per delivery
+    period. The first period is never flagged.
+    """
+    latest = Window.partitionBy("file_year", "file_month").orderBy(F.col("audited_at").desc())
+    current = history.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "audited_at")
     earlier = Window.orderBy("file_year", "file_month").rowsBetween(Window.unboundedPreceding, -1)
     baseline = F.avg("fail_percent").over(earlier)
     flagged = F.coalesce(F.col("fail_percent") > F.lit(2.0) * baseline, F.lit(False))
-    return per_period.withColumn("flagged", flagged).orderBy("file_year", "file_month")
+    return current.withColumn("flagged", flagged)
+
+
+def audit_discard_rates(curated_by_delivery: DataFrame, audit_table: str) -> DataFrame:
+    """Append this load's per-period audit to ``audit_table`` and flag against history.
+
+    Every load adds its rows (with the audit time) to the audit table, so a
+    later load compares its periods with all earlier delivery periods ever
+    audited, not only those in its own input. Returns the flags of the
+    periods this load audited.
+    """
+    spark = curated_by_delivery.sparkSession
+    audit = discard_rates(curated_by_delivery).withColumn("audited_at", F.current_timestamp())
+    tables.ensure_namespace(spark, audit_table)
+    audit.write.mode("append").format("parquet").saveAsTable(audit_table)
+    spark.catalog.refreshTable(audit_table)
+    flags = flag_discard_rates(spark.table(audit_table))
+    periods = audit.select("file_year", "file_month")
+    return flags.join(periods, on=["file_year", "file_month"], how="left_semi").select(
+        "file_year", "file_month", "rows_in", "rows_failed", "fail_percent", "flagged"
+    ).orderBy("file_year", "file_month")
 
 
 def discard_rate_alert(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery month, the share of rows failing the time rules, flagged
     when it exceeds twice the average of all earlier months.
 
-    Each run's audit is kept: it is appended to an audit table in a fresh
-    schema, and the stored audit is returned.
+    The load's audit is kept in an audit table (here in a fresh schema) for
+    comparison by later loads.
     """
     keep = ["file_year", "file_month"]
     curated = trips.curate(trips.conform_landed(trips.landed_yellow(spark, root), keep=keep), keep=keep)
-    audit = discard_rates(curated).withColumn("audited_at", F.current_timestamp())
     ns = tables.fresh_namespace(spark, "audit")
-    table = f"{ns}.discard_audit"
-    tables.ensure_namespace(spark, table)
-    audit.write.mode("append").format("parquet").saveAsTable(table)
-    return spark.table(table).select("file_year", "file_month", "rows_in", "rows_failed", "fail_percent", "flagged")
+    return audit_discard_rates(curated, f"{ns}.discard_audit")
 
 
 DISCARD_RATE_ALERT_SQL = f"""
