@@ -63,7 +63,7 @@ def discover(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ fetching
 
 
-def _arrow_path(uri: str):
+def arrow_filesystem(uri: str):
     """A pyarrow filesystem and path for a Spark-style URI or a plain path."""
     from pyarrow import fs
 
@@ -79,10 +79,10 @@ def _copy_one(source: str, target: str) -> tuple[int, str]:
     rename make a half-written file invisible and a retried task safe."""
     from pyarrow import fs
 
-    target_fs, target_path = _arrow_path(target)
+    target_fs, target_path = arrow_filesystem(target)
     if target_fs.get_file_info(target_path).type == fs.FileType.File:
         return target_fs.get_file_info(target_path).size, "skipped"
-    source_fs, source_path = _arrow_path(source)
+    source_fs, source_path = arrow_filesystem(source)
     parent = os.path.dirname(target_path)
     target_fs.create_dir(parent, recursive=True)
     partial = f"{parent}/.{os.path.basename(target_path)}.{uuid.uuid4().hex}.partial"
@@ -142,7 +142,7 @@ def _footer_schemas(spark: SparkSession, files: DataFrame) -> DataFrame:
         for pdf in batches:
             schemas = []
             for path in pdf["path"]:
-                filesystem, p = _arrow_path(path)
+                filesystem, p = arrow_filesystem(path)
                 with filesystem.open_input_file(p) as handle:
                     arrow_schema = pq.read_schema(handle)
                 schemas.append(";".join(f"{f.name}:{f.type}" for f in arrow_schema))

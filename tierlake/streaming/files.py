@@ -27,7 +27,7 @@ from tierlake.functions.columns import instant_as_wallclock, round_half_up, wall
 from tierlake.operators import quality
 from tierlake.plans import trips
 from tierlake.plans.trips import CURATED_COLUMNS, SILVER_COLUMNS, SILVER_PARTITIONS
-from tierlake.sources.landing import LANDED_FILE_PATTERN
+from tierlake.sources.landing import LANDED_FILE_PATTERN, arrow_filesystem
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -177,15 +177,22 @@ def latest_window_counts(spark: SparkSession, result: str) -> DataFrame:
 # ------------------------------------------------------------ quality split
 
 
-def _earlier_output(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (none before the first batch).
+def _earlier_kept(spark: SparkSession, path: str, schema: str, batch_id: int, months: list) -> DataFrame:
+    """Kept rows of batches before ``batch_id`` in the given pickup months.
 
-    Every batch writes its folder, even when empty, so from the second batch
-    on the path exists.
+    The kept folder is partitioned by pickup year, month and batch id, so
+    only the folders of those months are listed and read. Until a batch
+    has kept a row, the folder does not exist and nothing was seen.
     """
-    if batch_id == 0:
+    from pyarrow import fs
+
+    filesystem, local = arrow_filesystem(path)
+    if batch_id == 0 or not months or filesystem.get_file_info(local).type != fs.FileType.Directory:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
+    in_months = F.lit(False)
+    for year, month in months:
+        in_months = in_months | ((F.col("pickup_year") == year) & (F.col("pickup_month") == month))
+    return spark.read.schema(schema).parquet(path).where(in_months & (F.col("batch_id") < batch_id))
 
 
 def quality_split(stream: DataFrame, kept: str, quarantine: str, checkpoint: str) -> StreamingQuery:
@@ -194,10 +201,12 @@ def quality_split(stream: DataFrame, kept: str, quarantine: str, checkpoint: str
     A row failing a rule goes to quarantine with the first failed rule. Of
     the passing rows, the first copy of a 9-tuple ever seen is kept and every
     other copy is quarantined as 'repeat'. "Ever seen" is answered by the
-    kept rows of earlier batches; within a batch the copy with the smallest
-    row identity is kept (an aggregate and an anti join on the unique id,
-    so a much repeated trip is never gathered in one task). Each batch
-    writes to folders named by its batch id, which a replay overwrites.
+    kept rows of earlier batches in the same pickup months (equal tuples
+    share their pickup time); within a batch the copy with the smallest row
+    identity is kept (an aggregate and an anti join on the unique id, so a
+    much repeated trip is never gathered in one task). Kept rows are
+    partitioned by pickup year, month and batch id and quarantined rows by
+    batch id; a replayed batch overwrites exactly its own partitions.
     """
     curated = trips.with_calendar(_curated(stream, keep=["_row_id"]))
     cols = [*SILVER_COLUMNS, "_row_id"]
@@ -212,7 +221,8 @@ def quality_split(stream: DataFrame, kept: str, quarantine: str, checkpoint: str
         labelled = rows.withColumn("outcome", reason)
         failing = labelled.where(F.col("outcome").isNotNull())
         passing = labelled.where(F.col("outcome").isNull()).drop("outcome")
-        earlier = _earlier_output(spark, kept, kept_schema, batch_id).select(*CURATED_COLUMNS)
+        months = [tuple(r) for r in passing.select(*SILVER_PARTITIONS).distinct().collect()]
+        earlier = _earlier_kept(spark, kept, kept_schema, batch_id, months).select(*CURATED_COLUMNS)
         match = [passing[c].eqNullSafe(earlier[c]) for c in CURATED_COLUMNS]
         seen = passing.join(earlier, match, "left_semi").withColumn("outcome", F.lit("repeat"))
         fresh = passing.join(earlier, match, "left_anti")
@@ -220,7 +230,14 @@ def quality_split(stream: DataFrame, kept: str, quarantine: str, checkpoint: str
         keep_rows = fresh.join(firsts, "_row_id", "left_semi")
         repeats = fresh.join(firsts, "_row_id", "left_anti").withColumn("outcome", F.lit("repeat"))
         out_cols = [*SILVER_COLUMNS, "outcome"]
-        keep_rows.select(*SILVER_COLUMNS).write.mode("overwrite").parquet(f"{kept}/batch_id={batch_id}")
+        (
+            keep_rows.select(*SILVER_COLUMNS)
+            .withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*SILVER_PARTITIONS, "batch_id")
+            .parquet(kept)
+        )
         rejected = failing.select(*out_cols).unionByName(seen.select(*out_cols)).unionByName(repeats.select(*out_cols))
         rejected.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         rows.unpersist()
