@@ -20,17 +20,21 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. If it is unset, a folder
-    under the warehouse location is used and registered as the checkpoint
-    folder, so ``DataFrame.checkpoint()`` works from then on.
+    Reads ``spark.checkpoint.dir`` from the session. If it is unset, the
+    checkpoint folder already registered with the SparkContext is used; if
+    there is none either, a folder under the warehouse location is
+    registered, so ``DataFrame.checkpoint()`` works from then on.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_tierlake_checkpoints"
-        spark.conf.set(_CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    root = warehouse.rstrip("/") + "/_tierlake_checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -44,7 +48,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     A reliable checkpoint survives the loss of any executor, unlike a local
     one, and keeps iterative plans from growing without bound.
     """
-    shared_root(df.sparkSession)
+    root = shared_root(df.sparkSession)
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        df.sparkSession.sparkContext.setCheckpointDir(shared_root(df.sparkSession))
+        df.sparkSession.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
