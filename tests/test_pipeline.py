@@ -100,3 +100,12 @@ def test_compaction_keeps_rows_and_reduces_files(spark, small):
     for path in after:
         times = [r[0] for r in spark.read.parquet(path).select("tpep_pickup_datetime").collect()]
         assert times == sorted(times), os.path.basename(path)
+
+
+def test_layout_report_shows_compaction(spark, small):
+    rows = pipeline.silver_layout_report(spark, small).collect()
+    loaded = {(r.pickup_year, r.pickup_month): r for r in rows if r.stage == "loaded"}
+    compacted = {(r.pickup_year, r.pickup_month): r for r in rows if r.stage == "compacted"}
+    assert loaded.keys() == compacted.keys() and loaded
+    assert all(compacted[k].files <= loaded[k].files for k in loaded)
+    assert sum(r.files for r in compacted.values()) < sum(r.files for r in loaded.values())

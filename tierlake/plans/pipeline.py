@@ -249,7 +249,9 @@ def compact(
     never reads the files it replaces. They are then range-partitioned on
     (partition columns, ``sort_by``) into about ``rows / rows_per_file``
     tasks and sorted within each, so every file holds one contiguous stretch
-    of time of one table partition.
+    of time of one table partition. A row hash breaks ties in the range
+    keys, so even one pickup time shared by a large share of the rows is
+    split over several tasks.
     """
     current = tables.read_table(spark, table)
     columns = current.columns
@@ -257,7 +259,15 @@ def compact(
     n_rows = frozen.count()
     n_files = max(1, math.ceil(n_rows / rows_per_file))
     keys = [*partition_by, sort_by]
-    laid_out = frozen.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys)
+    # A hash of the whole row as the last range key lets many rows with one
+    # pickup time spread over several files instead of one task.
+    spread = F.xxhash64(*[F.col(c) for c in columns]).alias("_spread")
+    laid_out = (
+        frozen.withColumn("_spread", spread)
+        .repartitionByRange(n_files, *keys, "_spread")
+        .sortWithinPartitions(*keys, "_spread")
+        .drop("_spread")
+    )
     return tables.publish(laid_out.select(*columns), table, partition_by=partition_by, balance_files=False)
 
 
@@ -319,3 +329,37 @@ def table_scan(spark: SparkSession, root: str) -> DataFrame:
     table = f"{ns}.yellow_trips"
     build_silver(trips.bronze_yellow(spark, root, stamp=False), table)
     return tables.read_table(spark, table, SILVER_COLUMNS).where(F.col("pickup_year") == 2023)
+
+
+# ------------------------------------------------------------ layout
+
+
+def partition_layout(spark: SparkSession, table: str, partition_by: tuple[str, ...]) -> DataFrame:
+    """Files and bytes per table partition, from a listing (no file is read).
+
+    Partition values are parsed from the ``name=value`` folders of each file
+    path; one row per partition with its file count, total, smallest and
+    largest file size.
+    """
+    files = tables.table_partition_files(spark, table)
+    parts = {c: F.regexp_extract("path", f"/{c}=([^/]+)/", 1).cast("int") for c in partition_by}
+    return files.withColumns(parts).groupBy(*partition_by).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("length").alias("bytes"),
+        F.min("length").alias("smallest_file"),
+        F.max("length").alias("largest_file"),
+    )
+
+
+def silver_layout_report(spark: SparkSession, root: str) -> DataFrame:
+    """Files and bytes per silver partition after a parallel load and after compaction."""
+    ns = tables.fresh_namespace(spark, "silver")
+    table = f"{ns}.yellow_trips"
+    silver = trips.silver_yellow(spark, root).select(*SILVER_COLUMNS)
+    write_scattered(silver, table, SILVER_PARTITIONS, spark.sparkContext.defaultParallelism)
+    before = cut_lineage(partition_layout(spark, table, SILVER_PARTITIONS)).withColumn("stage", F.lit("loaded"))
+    compact(spark, table, SILVER_PARTITIONS, "tpep_pickup_datetime")
+    spark.catalog.refreshTable(table)
+    after = partition_layout(spark, table, SILVER_PARTITIONS).withColumn("stage", F.lit("compacted"))
+    cols = ["stage", *SILVER_PARTITIONS, "files", "bytes", "smallest_file", "largest_file"]
+    return before.select(*cols).unionByName(after.select(*cols)).orderBy("stage", *SILVER_PARTITIONS)
