@@ -7,14 +7,14 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_rows, rows_of
-from tierlake.plans import pipeline, trips
+from tierlake.plans import layers, trips
 from tierlake.plans.trips import BRONZE_YELLOW_SQL, CONFORMED_REDELIVERY_SQL, SILVER_SQL
 
 BRONZE_DATA = trips.BRONZE_COLUMNS[:-1]
 
 
 def test_bronze_ingest_keeps_every_row(spark, medium):
-    stored = pipeline.bronze_ingest(spark, medium)
+    stored = layers.bronze_ingest(spark, medium)
     assert stored.columns == trips.BRONZE_COLUMNS
     assert dict(stored.dtypes)["_ingestion_timestamp"] == "timestamp"
     assert stored.select("_ingestion_timestamp").distinct().count() == 1
@@ -22,7 +22,7 @@ def test_bronze_ingest_keeps_every_row(spark, medium):
 
 
 def test_write_by_source_period_partitions(spark, small):
-    stored = pipeline.write_by_source_period(spark, small)
+    stored = layers.write_by_source_period(spark, small)
     assert stored.where(F.col("_ingestion_timestamp") != F.lit("2024-01-01 00:00:00").cast("timestamp")).count() == 0
     assert_same_rows(rows_of(stored.select(*BRONZE_DATA)), duck_rows(BRONZE_YELLOW_SQL, small))
     files = stored.inputFiles()
@@ -30,13 +30,13 @@ def test_write_by_source_period_partitions(spark, small):
 
 
 def test_silver_build_matches_sql(spark, medium):
-    stored = pipeline.silver_build(spark, medium)
+    stored = layers.silver_build(spark, medium)
     assert stored.columns == trips.SILVER_COLUMNS
     assert_same_rows(rows_of(stored), duck_rows(SILVER_SQL, medium))
 
 
 def test_event_period_write_prunes_partitions(spark, small):
-    stored = pipeline.write_by_event_period(spark, small)
+    stored = layers.write_by_event_period(spark, small)
     assert_same_rows(rows_of(stored), duck_rows(SILVER_SQL, small))
     may = stored.where((F.col("pickup_year") == 2023) & (F.col("pickup_month") == 5))
     files = may.inputFiles()
@@ -50,20 +50,20 @@ def test_refresh_rerun_gives_same_silver(spark, small):
 
     ns = tables.fresh_namespace(spark, "rerun")
     landed = trips.landed_yellow(spark, small)
-    first = rows_of(pipeline.refresh(landed, f"{ns}.bronze", f"{ns}.silver"))
-    second = rows_of(pipeline.refresh(landed, f"{ns}.bronze", f"{ns}.silver"))
+    first = rows_of(layers.refresh(landed, f"{ns}.bronze", f"{ns}.silver"))
+    second = rows_of(layers.refresh(landed, f"{ns}.bronze", f"{ns}.silver"))
     assert_same_rows(first, second)
     assert_same_rows(first, duck_rows(SILVER_SQL, small))
 
 
 def test_schema_replacing_overwrite(spark, small):
-    stored = pipeline.schema_replacing_overwrite(spark, small)
+    stored = layers.schema_replacing_overwrite(spark, small)
     assert sorted(stored.columns) == sorted(trips.SILVER_COLUMNS)
     assert_same_rows(rows_of(stored.select(*trips.SILVER_COLUMNS)), duck_rows(SILVER_SQL, small))
 
 
 def test_reload_one_month(spark, small):
-    stored = pipeline.reload_one_month(spark, small)
+    stored = layers.reload_one_month(spark, small)
     expected = duck_rows(
         f"SELECT * FROM ({BRONZE_YELLOW_SQL}) b WHERE month <> 3 UNION ALL SELECT * FROM ({CONFORMED_REDELIVERY_SQL}) r",
         small,
@@ -74,7 +74,7 @@ def test_reload_one_month(spark, small):
 
 
 def test_upsert_corrections(spark, small):
-    stored = pipeline.upsert_corrections(spark, small)
+    stored = layers.upsert_corrections(spark, small)
     corrected = (
         f"(SELECT * FROM ({BRONZE_YELLOW_SQL}) b WHERE month <> 3 "
         f"UNION ALL SELECT * FROM ({CONFORMED_REDELIVERY_SQL}) r)"
@@ -89,10 +89,10 @@ def test_compaction_keeps_rows_and_reduces_files(spark, small):
     ns = tables.fresh_namespace(spark, "compact")
     table = f"{ns}.silver"
     silver = trips.silver_yellow(spark, small).select(*trips.SILVER_COLUMNS)
-    pipeline.write_scattered(silver, table, trips.SILVER_PARTITIONS, 4)
+    layers.write_scattered(silver, table, trips.SILVER_PARTITIONS, 4)
     before = spark.table(table).inputFiles()
     expected = rows_of(spark.table(table).select(*trips.SILVER_COLUMNS))
-    pipeline.compact(spark, table, trips.SILVER_PARTITIONS, "tpep_pickup_datetime")
+    layers.compact(spark, table, trips.SILVER_PARTITIONS, "tpep_pickup_datetime")
     spark.catalog.refreshTable(table)
     after = spark.table(table).inputFiles()
     assert len(after) < len(before)
@@ -103,7 +103,7 @@ def test_compaction_keeps_rows_and_reduces_files(spark, small):
 
 
 def test_layout_report_shows_compaction(spark, small):
-    rows = pipeline.silver_layout_report(spark, small).collect()
+    rows = layers.silver_layout_report(spark, small).collect()
     loaded = {(r.pickup_year, r.pickup_month): r for r in rows if r.stage == "loaded"}
     compacted = {(r.pickup_year, r.pickup_month): r for r in rows if r.stage == "compacted"}
     assert loaded.keys() == compacted.keys() and loaded

@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tierlake.plans import analytics, curation, fleets, landed, pipeline, reports, trips
+from tierlake.plans import analytics, curation, fleets, landed, layers, reports, trips
 
 REPORT_MODULES = (reports, curation, landed, fleets, analytics)
 
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"tierlake-{args.command}").getOrCreate()
     if args.command == "refresh":
-        stored = pipeline.refresh(trips.landed_yellow(spark, args.input), args.bronze, args.silver)
+        stored = layers.refresh(trips.landed_yellow(spark, args.input), args.bronze, args.silver)
         print(f"silver {args.silver}: {stored.count()} rows")
     else:
         known = _reports()

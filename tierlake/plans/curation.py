@@ -93,9 +93,9 @@ def quality_clean(spark: SparkSession, root: str) -> DataFrame:
 
     The returned DataFrame carries an observation of the rows before and
     after cleaning, readable once an action has run (see
-    :func:`tierlake.plans.pipeline.observed_clean`).
+    :func:`tierlake.plans.layers.observed_clean`).
     """
-    from tierlake.plans.pipeline import observed_clean
+    from tierlake.plans.layers import observed_clean
 
     cleaned, _ = observed_clean(_curated(spark, root))
     return cleaned

@@ -3,7 +3,7 @@
 Every public function takes a session and the folder of input tables and
 returns a lazy DataFrame. The silver rows are derived from the landed yellow
 trips on the fly; in production the same operators run on the published
-silver table (see :func:`tierlake.plans.pipeline.silver_build`).
+silver table (see :func:`tierlake.plans.layers.silver_build`).
 
 Each report has a ``*_SQL`` constant: the same result as one SQL statement,
 used by the tests as an independent check.

@@ -4,7 +4,7 @@ This module is the only place that knows taxi column names. It turns the
 landed trip rows into the bronze layer (the fixed 19-column schema plus
 lineage) and the silver layer (nine curated columns, cleaned, with calendar
 parts). Every function here is lazy; writing tables is left to
-:mod:`tierlake.plans.pipeline`.
+:mod:`tierlake.plans.layers`.
 
 Input tables are read from a folder holding one Parquet data set per table,
 named ``<table>.parquet``.
