@@ -74,6 +74,16 @@ def arrow_filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def _open_source(source: str):
+    """A readable binary stream for a file path, a filesystem URI or an HTTP(S) URL."""
+    if source.startswith(("http://", "https://")):
+        from urllib.request import urlopen
+
+        return urlopen(source, timeout=300)
+    source_fs, source_path = arrow_filesystem(source)
+    return source_fs.open_input_stream(source_path)
+
+
 def _copy_one(source: str, target: str) -> tuple[int, str]:
     """Copy ``source`` to ``target`` unless it exists; a temporary name and a
     rename make a half-written file invisible and a retried task safe."""
@@ -82,11 +92,10 @@ def _copy_one(source: str, target: str) -> tuple[int, str]:
     target_fs, target_path = arrow_filesystem(target)
     if target_fs.get_file_info(target_path).type == fs.FileType.File:
         return target_fs.get_file_info(target_path).size, "skipped"
-    source_fs, source_path = arrow_filesystem(source)
     parent = os.path.dirname(target_path)
     target_fs.create_dir(parent, recursive=True)
     partial = f"{parent}/.{os.path.basename(target_path)}.{uuid.uuid4().hex}.partial"
-    with source_fs.open_input_stream(source_path) as src, target_fs.open_output_stream(partial) as dst:
+    with _open_source(source) as src, target_fs.open_output_stream(partial) as dst:
         while True:
             chunk = src.read(8 << 20)
             if not chunk:
@@ -104,7 +113,8 @@ def fetch(manifest: DataFrame, source_root: str, landing_root: str, tasks: int |
 
     ``manifest`` has ``file_year``, ``file_month``, ``file_name`` (the path of
     the file under both roots, ``.../year=YYYY/month=MM/<file>``) and
-    ``size_bytes``. Entries without a size are announced but not yet
+    ``size_bytes``. ``source_root`` may be a folder, a filesystem URI or an
+    HTTP(S) base URL; each file is streamed in chunks, never held whole. Entries without a size are announced but not yet
     available; they are reported as 'pending' and not attempted. Files
     already present are 'skipped'; the others are 'copied'. Copies run in
     parallel on the executors; any failed copy fails the job, so the run
