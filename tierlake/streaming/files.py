@@ -8,6 +8,11 @@ harmless: the file sink (which commits each batch in its own log), a
 complete result overwritten as a whole, or one output folder per batch id
 that a replay overwrites.
 
+A file stream reads every file with one schema, so the files of one stream
+must share their physical column types (column-name case may differ). A
+re-issued delivery whose types drifted is loaded with the batch reload
+(:func:`tierlake.plans.layers.reload_delivery`), which conforms any schema.
+
 De-duplication across batches uses Spark's state store, keyed by the nine
 curated columns; its size is the number of distinct trips kept. On large
 streams the RocksDB state store provider is the one to configure
