@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 import pytest
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
