@@ -60,6 +60,36 @@ def landing_schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return schema.drift_report(spark, frames, TRIP_SCHEMA, ignore=LANDED_LINEAGE)
 
 
+# Spark type names of the engine-side column types of the input tables.
+_TYPE_NAMES_SQL = """CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                  WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END"""
+
+_SOURCE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, column_name AS name, {_TYPE_NAMES_SQL} AS type FROM (DESCRIBE {t})"
+    for t in TRIP_TABLES
+)
+
+_CANONICAL_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{f.name}', '{f.dataType.simpleString()}')" for f in TRIP_SCHEMA.fields
+) + ") c(name, type)"
+
+LANDING_SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH src AS (SELECT * FROM ({_SOURCE_COLUMNS_SQL}) x
+             WHERE lower(name) NOT IN ({", ".join(f"'{c}'" for c in LANDED_LINEAGE)})),
+     canon AS ({_CANONICAL_SQL}),
+     tabs AS (SELECT DISTINCT table_name FROM src),
+     matched AS (SELECT s.table_name, c.name AS canonical, s.name AS source, c.type AS ctype, s.type AS stype
+                 FROM src s JOIN canon c ON lower(s.name) = c.name)
+SELECT t.table_name, c.name AS column_name, 'missing' AS issue, CAST(NULL AS VARCHAR) AS source_type
+FROM tabs t, canon c
+WHERE NOT EXISTS (SELECT 1 FROM matched m WHERE m.table_name = t.table_name AND m.canonical = c.name)
+UNION ALL SELECT table_name, canonical, 'case', stype FROM matched WHERE source <> canonical
+UNION ALL SELECT table_name, canonical, 'type', stype FROM matched WHERE stype <> ctype
+UNION ALL SELECT s.table_name, s.name, 'extra', s.type FROM src s
+          WHERE NOT EXISTS (SELECT 1 FROM canon c WHERE c.name = lower(s.name))
+"""
+
+
 def missing_required(spark: SparkSession, root: str) -> DataFrame:
     """(table_name, missing_column) for each required column a table cannot supply."""
     rows = [
@@ -82,6 +112,15 @@ def required_columns_check(spark: SparkSession, root: str) -> DataFrame:
     return missing_required(spark, root)
 
 
+REQUIRED_COLUMNS_CHECK_SQL = f"""
+WITH src AS ({_SOURCE_COLUMNS_SQL}),
+     req AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in trips.REQUIRED_COLUMNS)}) r(name))
+SELECT t.table_name, r.name AS missing_column
+FROM (SELECT DISTINCT table_name FROM src) t, req r
+WHERE NOT EXISTS (SELECT 1 FROM src s WHERE s.table_name = t.table_name AND lower(s.name) = lower(r.name))
+"""
+
+
 # ------------------------------------------------------------ volumes
 
 

@@ -537,3 +537,29 @@ LEFT JOIN taxi_zones p ON s.PULocationID = p.location_id
 LEFT JOIN taxi_zones d ON s.DOLocationID = d.location_id
 GROUP BY 1, 2, 3, 4
 """
+
+
+PROFILE_REPORT_SQL = f"""
+WITH s AS ({SILVER_SQL}),
+     v AS (SELECT (SELECT COUNT(*) FROM yellow_trips) AS b, (SELECT COUNT(*) FROM s) AS a)
+SELECT 'volume' AS section, 'bronze_rows' AS item, 'value' AS statistic, CAST(b AS DOUBLE) AS value FROM v
+UNION ALL SELECT 'volume', 'silver_rows', 'value', CAST(a AS DOUBLE) FROM v
+UNION ALL SELECT 'volume', 'removed_rows', 'value', CAST(b - a AS DOUBLE) FROM v
+UNION ALL SELECT 'volume', 'removed_percent', 'value', COALESCE(100.0 * (b - a) / NULLIF(b, 0), 0.0) FROM v
+UNION ALL SELECT 'rows_per_month', printf('%04d-%02d', pickup_year, pickup_month), 'count', CAST(COUNT(*) AS DOUBLE)
+          FROM s GROUP BY pickup_year, pickup_month
+UNION ALL {" UNION ALL ".join(
+    f"SELECT 'describe', '{c}', u.statistic, u.value FROM (SELECT UNNEST(["
+    f"{{'statistic': 'count', 'value': CAST(COUNT({c}) AS DOUBLE)}}, "
+    f"{{'statistic': 'mean', 'value': AVG({c})}}, "
+    f"{{'statistic': 'stddev', 'value': CASE WHEN COUNT({c}) >= 2 THEN STDDEV_SAMP({c}) END}}, "
+    f"{{'statistic': 'min', 'value': CAST(MIN({c}) AS DOUBLE)}}, "
+    f"{{'statistic': 'max', 'value': CAST(MAX({c}) AS DOUBLE)}}], recursive := true) FROM s) u"
+    for c in DESCRIBED_COLUMNS)}
+UNION ALL {" UNION ALL ".join(
+    f"SELECT 'null_percent', '{c}', 'percent', 100.0 * COUNT(*) FILTER (WHERE {c} IS NULL) / NULLIF(COUNT(*), 0) FROM s"
+    for c in trips.REQUIRED_COLUMNS)}
+UNION ALL SELECT 'top_payment_types', COALESCE(CAST(payment_type AS VARCHAR), 'NULL'), 'count', CAST(n AS DOUBLE)
+          FROM (SELECT payment_type, COUNT(*) AS n FROM s GROUP BY 1
+                ORDER BY n DESC, payment_type ASC NULLS LAST LIMIT 10) t
+"""
