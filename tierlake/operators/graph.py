@@ -17,17 +17,22 @@ def pagerank(
     tol: float = 1e-10,
     max_iter: int = 300,
     checkpoint_every: int = 10,
+    max_broadcast_nodes: int = 2_000_000,
 ) -> DataFrame:
     """Weighted PageRank by power iteration; returns (node, rank), ranks summing to 1.
 
     r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v) / out(u) + D/N), where D is the
-    rank held by nodes without out-edges. Each iteration is a join of the
-    ranks with the normalised edges and an aggregate per target node. Two
-    scalars per iteration (the dangling mass and the L1 change) reach the
-    driver; iteration stops when the change falls below ``tol``. Ranks are
-    cached between iterations and checkpointed to the shared folder every
-    ``checkpoint_every`` iterations, which bounds the plan and lets a lost
-    executor recompute from the last checkpoint.
+    rank held by nodes without out-edges. Each iteration joins the ranks to
+    the normalised edges and sums the contributions per target node. The
+    node count N is computed exactly first; when it is at most
+    ``max_broadcast_nodes`` the rank vector (N rows of two numbers) is
+    broadcast, so an iteration shuffles only the partially aggregated
+    contributions, never the edges. Larger graphs use shuffle joins.
+    Two scalars per iteration (the dangling mass and the L1 change) reach
+    the driver; iteration stops when the change falls below ``tol``. Ranks
+    are cached between iterations and checkpointed to the shared folder
+    every ``checkpoint_every`` iterations, which bounds the plan and lets a
+    lost executor recompute from the last checkpoint.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     e = e.groupBy("src", "dst").agg(F.sum("w").alias("w"))
@@ -45,19 +50,23 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = nodes.select("node", "sink", F.lit(1.0 / n).alias("rank"))
-    ranks = cut_lineage(ranks)
+    small = n <= max_broadcast_nodes
+
+    def vector(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    ranks = cut_lineage(nodes.select("node", "sink", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where("sink").agg(F.sum("rank")).first()[0] or 0.0
     for i in range(1, max_iter + 1):
-        contrib = ranks.join(norm, ranks["node"] == norm["src"]).groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("c")
-        )
+        current = vector(ranks.select(F.col("node").alias("src"), F.col("rank").alias("r")))
+        contrib = norm.join(current, on="src").groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
+        new = nodes.join(vector(contrib.withColumnRenamed("dst", "node")), on="node", how="left").select(
             "node", "sink", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
         )
         new = cut_lineage(new) if i % checkpoint_every == 0 else new.cache()
-        stats = new.join(ranks.select("node", F.col("rank").alias("old")), on="node").agg(
+        old = vector(ranks.select("node", F.col("rank").alias("old")))
+        stats = new.join(old, on="node").agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
         ).first()
