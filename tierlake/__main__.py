@@ -1,6 +1,6 @@
 """Command line: run the load or a report against a folder of input tables.
 
-    python -m tierlake refresh --input /data/taxi --bronze bronze.yellow_trips --silver consumo.yellow_trips
+    python -m tierlake refresh --input /data/taxi --bronze bronze.yellow_trips --silver silver.yellow_trips
     python -m tierlake report monthly_total_average --input /data/taxi [--output /out/monthly]
     python -m tierlake reports
 
@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     r = sub.add_parser("refresh", help="land -> bronze -> silver")
     r.add_argument("--input", required=True, help="folder with yellow_trips.parquet")
     r.add_argument("--bronze", required=True, help="bronze table name, e.g. bronze.yellow_trips")
-    r.add_argument("--silver", required=True, help="silver table name, e.g. consumo.yellow_trips")
+    r.add_argument("--silver", required=True, help="silver table name, e.g. silver.yellow_trips")
     q = sub.add_parser("report", help="run one report")
     q.add_argument("name")
     q.add_argument("--input", required=True)

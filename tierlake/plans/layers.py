@@ -313,7 +313,7 @@ ORDER BY pickup_year, pickup_month
 
 def sql_over_table(spark: SparkSession, root: str) -> DataFrame:
     """Publish silver, then run the monthly average as SQL over the stored table."""
-    ns = tables.fresh_namespace(spark, "consumo")
+    ns = tables.fresh_namespace(spark, "consumer")
     table = f"{ns}.yellow_trips"
     build_silver(trips.bronze_yellow(spark, root, stamp=False), table)
     return tables.query(spark, MONTHLY_AVERAGE_OVER_TABLE, silver_table=table)
@@ -325,7 +325,7 @@ def table_scan(spark: SparkSession, root: str) -> DataFrame:
     The filter on the partition columns is answered from the folder names,
     so only matching partitions are listed and read.
     """
-    ns = tables.fresh_namespace(spark, "consumo")
+    ns = tables.fresh_namespace(spark, "consumer")
     table = f"{ns}.yellow_trips"
     build_silver(trips.bronze_yellow(spark, root, stamp=False), table)
     return tables.read_table(spark, table, SILVER_COLUMNS).where(F.col("pickup_year") == 2023)
