@@ -3,9 +3,12 @@
     python -m tierlake refresh --input /data/taxi --bronze bronze.yellow_trips --silver silver.yellow_trips
     python -m tierlake report monthly_total_average --input /data/taxi [--output /out/monthly]
     python -m tierlake reports
+    python -m tierlake ingest --landing /data/landing/yellow_tripdata --bronze /lake/bronze --checkpoint /lake/_checkpoints/bronze [--interval "5 minutes"]
 
 ``refresh`` rebuilds bronze from the landed yellow trips and silver from the
-stored bronze table. ``report`` runs one report and shows it, or writes it as
+stored bronze table. ``ingest`` appends newly landed files to a bronze
+folder, each file once, as a scheduled run or, with ``--interval``, as a
+continuously running stream. ``report`` runs one report and shows it, or writes it as
 Parquet with ``--output``. The session comes from the environment
 (``spark-submit`` settings or a local master).
 """
@@ -44,6 +47,11 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--input", required=True)
     q.add_argument("--output", help="write the result here as Parquet instead of showing it")
     sub.add_parser("reports", help="list the reports")
+    g = sub.add_parser("ingest", help="append newly landed files to bronze")
+    g.add_argument("--landing", required=True, help="a fleet's landing folder (year=/month= inside)")
+    g.add_argument("--bronze", required=True, help="bronze folder the file sink writes")
+    g.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
+    g.add_argument("--interval", help="keep running, checking for files at this pace")
     args = parser.parse_args(argv)
 
     if args.command == "reports":
@@ -53,6 +61,14 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tierlake-{args.command}").getOrCreate()
+    if args.command == "ingest":
+        from tierlake.streaming import files
+
+        stream = files.landed_stream(spark, args.landing, files.landed_schema(spark, args.landing))
+        query = files.ingest_bronze(stream, args.bronze, args.checkpoint, interval=args.interval)
+        if args.interval:
+            query.awaitTermination()
+        return 0
     if args.command == "refresh":
         stored = layers.refresh(trips.landed_yellow(spark, args.input), args.bronze, args.silver)
         print(f"silver {args.silver}: {stored.count()} rows")

@@ -62,9 +62,18 @@ def landed_stream(spark: SparkSession, folder: str, schema: StructType, files_pe
     )
 
 
-def _run(writer, checkpoint: str) -> StreamingQuery:
-    """Start with a checkpoint, process everything available, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Start the query with its checkpoint.
+
+    Without ``interval`` it processes every file available now, in
+    micro-batches, and returns once stopped (a scheduled run). With an
+    interval such as ``"5 minutes"`` it keeps running, checking for new
+    files at that pace, and the running query is returned.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if interval is not None:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -78,7 +87,7 @@ def _curated(stream: DataFrame, keep=()) -> DataFrame:
 # ------------------------------------------------------------ bronze
 
 
-def ingest_bronze(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def ingest_bronze(stream: DataFrame, sink: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Append landed rows to the bronze folder, partitioned by delivery period.
 
     Each micro-batch gets its own load time. The file sink commits every
@@ -87,7 +96,7 @@ def ingest_bronze(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQue
     """
     bronze = trips.bronze_rows(stream.drop("_row_id")).select(*trips.BRONZE_COLUMNS)
     writer = bronze.writeStream.format("parquet").option("path", sink).partitionBy(*trips.BRONZE_PARTITIONS)
-    return _run(writer, checkpoint)
+    return _run(writer, checkpoint, interval)
 
 
 # ------------------------------------------------------------ silver
@@ -99,7 +108,7 @@ def new_silver_rows(stream: DataFrame) -> DataFrame:
     return trips.with_calendar(passing.dropDuplicates(CURATED_COLUMNS)).select(*SILVER_COLUMNS)
 
 
-def upkeep_silver(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+def upkeep_silver(stream: DataFrame, sink: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Append each batch's new silver rows to the silver folder.
 
     Rules are applied before the de-duplication, so the state holds only
@@ -109,7 +118,7 @@ def upkeep_silver(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQue
     writer = (
         new_silver_rows(stream).writeStream.format("parquet").option("path", sink).partitionBy(*SILVER_PARTITIONS)
     )
-    return _run(writer, checkpoint)
+    return _run(writer, checkpoint, interval)
 
 
 def _overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:
@@ -119,7 +128,7 @@ def _overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def monthly_totals(stream: DataFrame, result: str, checkpoint: str) -> StreamingQuery:
+def monthly_totals(stream: DataFrame, result: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep the monthly trips and mean total current as files land.
 
     The aggregate state holds counts and sums per month; every batch
@@ -135,20 +144,22 @@ def monthly_totals(stream: DataFrame, result: str, checkpoint: str) -> Streaming
         round_half_up(F.try_divide(F.col("_sum"), F.col("_n")), 2).alias("avg_total_amount"),
     )
     writer = out.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(result))
-    return _run(writer, checkpoint)
+    return _run(writer, checkpoint, interval)
 
 
-def hourly_counts(stream: DataFrame, result: str, checkpoint: str) -> StreamingQuery:
+def hourly_counts(stream: DataFrame, result: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Trips per one-hour pickup window, late rows included (no watermark)."""
     windows = new_silver_rows(stream).groupBy(F.window("tpep_pickup_datetime", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("trip_count")
     )
     out = windows.select(F.col("w.start").alias("window_start"), "trip_count")
     writer = out.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(result))
-    return _run(writer, checkpoint)
+    return _run(writer, checkpoint, interval)
 
 
-def watermarked_hourly_counts(stream: DataFrame, result: str, checkpoint: str, delay: str = "6 hours") -> StreamingQuery:
+def watermarked_hourly_counts(
+    stream: DataFrame, result: str, checkpoint: str, delay: str = "6 hours", interval: str | None = None
+) -> StreamingQuery:
     """Trips per one-hour pickup window with an event-time watermark.
 
     The watermark trails the latest pickup seen by ``delay``; a window whose
@@ -169,7 +180,7 @@ def watermarked_hourly_counts(stream: DataFrame, result: str, checkpoint: str, d
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{result}/batch_id={batch_id}")
 
-    return _run(out.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return _run(out.writeStream.outputMode("update").foreachBatch(write), checkpoint, interval)
 
 
 def latest_window_counts(spark: SparkSession, result: str) -> DataFrame:
@@ -200,7 +211,7 @@ def _earlier_kept(spark: SparkSession, path: str, schema: str, batch_id: int, mo
     return spark.read.schema(schema).parquet(path).where(in_months & (F.col("batch_id") < batch_id))
 
 
-def quality_split(stream: DataFrame, kept: str, quarantine: str, checkpoint: str) -> StreamingQuery:
+def quality_split(stream: DataFrame, kept: str, quarantine: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Route every curated row to the kept sink or to quarantine with a reason.
 
     A row failing a rule goes to quarantine with the first failed rule. Of
@@ -247,7 +258,7 @@ def quality_split(stream: DataFrame, kept: str, quarantine: str, checkpoint: str
         rejected.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         rows.unpersist()
 
-    return _run(curated.select(*cols).writeStream.foreachBatch(route), checkpoint)
+    return _run(curated.select(*cols).writeStream.foreachBatch(route), checkpoint, interval)
 
 
 def split_outcomes(spark: SparkSession, kept: str, quarantine: str) -> DataFrame:
@@ -255,3 +266,11 @@ def split_outcomes(spark: SparkSession, kept: str, quarantine: str) -> DataFrame
     k = spark.read.parquet(kept).select(*CURATED_COLUMNS, F.lit("kept").alias("outcome"))
     q = spark.read.parquet(quarantine).select(*CURATED_COLUMNS, "outcome")
     return k.unionByName(q)
+
+
+def landed_schema(spark: SparkSession, folder: str) -> StructType:
+    """The schema of a landing folder's files, read from the footer of one of them."""
+    from tierlake.sources.landing import discover
+
+    first = discover(spark, folder).orderBy("file_name").first()
+    return spark.read.parquet(f"{folder.rstrip('/')}/{first.file_name}").schema
