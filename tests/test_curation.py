@@ -151,7 +151,8 @@ def test_audit_on_empty_input(spark):
     assert (row.rows_before, row.rows_after, row.removed_percent) == (0, 0, 0.0)
 
 
-def test_split_outcomes_counts(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [5_000_000, 0])
+def test_split_outcomes_counts(spark, max_broadcast_rows):
     # Three copies of one valid trip, two of an invalid one, one unique valid trip.
     rows = (
         [{"tpep_pickup_datetime": "2023-04-01 10:00", "tpep_dropoff_datetime": "2023-04-01 10:20"}] * 3
@@ -159,9 +160,15 @@ def test_split_outcomes_counts(spark):
         + [{"tpep_pickup_datetime": "2023-04-03 10:00", "tpep_dropoff_datetime": "2023-04-03 10:20"}]
     )
     curated = trips.curate(bronze(spark, rows)).withColumn("_row_id", F.monotonically_increasing_id())
-    out = quality.split_outcomes(curated, trips.rules(), trips.CURATED_COLUMNS).collect()
+    out = quality.split_outcomes(
+        curated, trips.rules(), trips.CURATED_COLUMNS, max_broadcast_rows=max_broadcast_rows
+    ).collect()
     outcomes = sorted(r.outcome for r in out)
     assert outcomes == ["kept", "kept", "repeat", "repeat", "reversed", "reversed"]
+    removed = quality.split_outcomes(
+        curated, trips.rules(), trips.CURATED_COLUMNS, kept=None, max_broadcast_rows=max_broadcast_rows
+    ).collect()
+    assert sorted(r.outcome for r in removed) == ["repeat", "repeat", "reversed", "reversed"]
 
 
 def test_discard_audit_history_is_kept_and_used(spark):

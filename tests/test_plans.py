@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from tierlake.operators import quality
 from tierlake.plans import curation, reports, trips
 
 
@@ -50,9 +51,17 @@ def test_zone_lookup_is_broadcast_after_aggregation(spark, small):
     assert "HashAggregate" in plan[join_at:]
 
 
-def test_quarantine_labels_join_on_row_identity_only(spark, small):
+def test_quarantine_labels_broadcast_small_repeat_sets(spark, small):
     plan = optimized(curation.rejected_rows(curation.curated_with_identity(spark, small)))
     assert "Generate" not in plan and "Window" not in plan
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_quarantine_labels_fall_back_to_row_identity_joins(spark, small):
+    rows = curation.curated_with_identity(spark, small)
+    plan = optimized(quality.split_outcomes(rows, trips.rules(), trips.CURATED_COLUMNS, kept=None, max_broadcast_rows=0))
+    assert "Generate" not in plan and "Window" not in plan
     keys = [line for line in plan.splitlines() if line.startswith(("Left keys", "Right keys"))]
     assert keys and all(line.count("#") == 1 and "_row_id" in line for line in keys)
 

@@ -149,28 +149,49 @@ def split_outcomes(
     kept: str | None = "kept",
     repeat: str = "repeat",
     column: str = "outcome",
+    max_broadcast_rows: int = 5_000_000,
 ) -> DataFrame:
     """Label every row: the first rule it fails, else ``kept`` for one copy of
     each distinct ``key`` tuple and ``repeat`` for the other copies.
 
-    ``df`` must carry a unique ``row_id`` (see :func:`with_row_identity`).
-    The copy that is kept is the one with the smallest id. Finding it is a
-    partial-then-final aggregate, and labelling the others is an anti join on
-    the unique id, so a tuple repeated a billion times never gathers in one
-    task. With ``kept=None`` the kept copies are left out, which gives exactly
-    the rows that cleaning removes.
+    ``df`` must carry a unique ``row_id`` (see :func:`with_row_identity`);
+    the copy kept is the one with the smallest id. Copies are counted per
+    tuple with a partial-then-final aggregate, so a tuple repeated a billion
+    times never gathers in one task. The tuples that do repeat, with the id
+    of their kept copy, are materialised once; when a bounded count shows
+    at most ``max_broadcast_rows`` of them they are broadcast and every row
+    is labelled in place, without shuffling the rows again. Otherwise the
+    kept ids are matched with an anti join on the unique id, which spreads
+    evenly whatever the tuples. With ``kept=None`` the kept copies are left
+    out, which gives exactly the rows that cleaning removes.
     """
-    reason = first_failure(rules)
-    labelled = df.withColumn("_reason", reason)
+    from tierlake.functions.joins import fits_broadcast
+    from tierlake.session import cut_lineage
+
+    labelled = df.withColumn("_reason", first_failure(rules))
     failing = labelled.where(F.col("_reason").isNotNull()).withColumn(column, F.col("_reason"))
     passing = labelled.where(F.col("_reason").isNull())
+    out_cols = [*df.columns, column]
+    groups = passing.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min(row_id).alias("_keep"))
+    repeated = cut_lineage(groups.where(F.col("_n") > 1).select(*key, "_keep"))
+
+    if fits_broadcast(repeated, max_broadcast_rows):
+        lookup = F.broadcast(repeated.select(*[F.col(c).alias(f"_k_{c}") for c in key], "_keep"))
+        cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in key]
+        tagged = passing.join(lookup, cond, "left")
+        is_repeat = F.col("_keep").isNotNull() & (F.col(row_id) != F.col("_keep"))
+        labelled_passing = tagged.withColumn(column, F.when(is_repeat, F.lit(repeat)).otherwise(F.lit(kept)))
+        if kept is None:
+            labelled_passing = labelled_passing.where(is_repeat)
+        result = failing.select(*out_cols).unionByName(labelled_passing.select(*out_cols))
+        return result.drop(row_id)
+
     keepers = passing.groupBy(*key).agg(F.min(row_id).alias(row_id)).select(row_id)
     repeats = passing.join(keepers, on=row_id, how="left_anti").withColumn(column, F.lit(repeat))
     parts = [failing, repeats]
     if kept is not None:
         firsts = passing.join(keepers, on=row_id, how="left_semi").withColumn(column, F.lit(kept))
         parts.append(firsts)
-    out_cols = [*df.columns, column]
     result = parts[0].select(*out_cols)
     for p in parts[1:]:
         result = result.unionByName(p.select(*out_cols))
