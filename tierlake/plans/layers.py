@@ -61,14 +61,6 @@ def observed_clean(curated: DataFrame) -> tuple[DataFrame, CleanAudit]:
     return cleaned, CleanAudit(before, after)
 
 
-def audit_frame(spark: SparkSession, summary: dict) -> DataFrame:
-    """One-row DataFrame of a cleaning summary."""
-    return spark.createDataFrame(
-        [(summary["rows_before"], summary["rows_after"], summary["removed_percent"])],
-        "rows_before bigint, rows_after bigint, removed_percent double",
-    )
-
-
 # ------------------------------------------------------------ bronze
 
 

@@ -166,8 +166,3 @@ def table_partition_files(spark: SparkSession, table: str) -> DataFrame:
 def query(spark: SparkSession, sql: str, **args) -> DataFrame:
     """Run parameterised SQL; table names are passed as ``IDENTIFIER(:name)``."""
     return spark.sql(sql, args=args or None)
-
-
-def tag(df: DataFrame, **labels: str) -> DataFrame:
-    """Add constant string columns, such as a fleet or layer label."""
-    return df.withColumns({k: F.lit(v) for k, v in labels.items()})
