@@ -154,8 +154,10 @@ def split_outcomes(
     """Label every row: the first rule it fails, else ``kept`` for one copy of
     each distinct ``key`` tuple and ``repeat`` for the other copies.
 
-    ``df`` must carry a unique ``row_id`` (see :func:`with_row_identity`);
-    the copy kept is the one with the smallest id. Copies are counted per
+    ``df`` must carry a unique ``row_id`` that is the same whenever the rows
+    are recomputed (see :func:`with_row_identity`; an id drawn after a
+    round-robin shuffle is not); the copy kept is the one with the smallest
+    id. Copies are counted per
     tuple with a partial-then-final aggregate, so a tuple repeated a billion
     times never gathers in one task. The tuples that do repeat, with the id
     of their kept copy, are materialised once; when a bounded count shows
