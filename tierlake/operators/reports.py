@@ -143,13 +143,22 @@ def top_k_per_group(
     return ranked.drop("_bucket", "_r")
 
 
-def share_within(df: DataFrame, keys: Sequence[str], within: Sequence[str], name: str = "trip_count", share: str = "share_percent") -> DataFrame:
+def share_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    within: Sequence[str],
+    name: str = "trip_count",
+    share: str = "share_percent",
+    weight: str | None = None,
+) -> DataFrame:
     """Rows per group of ``keys`` and their percent of the enclosing ``within`` group.
 
-    The totals of the enclosing groups are aggregated separately and joined
-    back on ``within``; both sides are already small aggregates.
+    With ``weight`` the rows are partial counts and their weights are summed
+    instead. The totals of the enclosing groups are aggregated separately
+    and joined back on ``within``; both sides are already small aggregates.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    amount = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
+    counts = df.groupBy(*keys).agg(amount.alias(name))
     totals = counts.groupBy(*within).agg(F.sum(name).alias("_total"))
     totals = totals.select(*[F.col(c).alias(f"_w_{c}") for c in within], "_total")
     cond = [F.col(c).eqNullSafe(F.col(f"_w_{c}")) for c in within]

@@ -7,7 +7,9 @@ yellow column names, rules and window, and carry a ``fleet`` label.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tierlake.functions.joins import checked_broadcast
 from tierlake.operators import reports
 from tierlake.plans import trips
 from tierlake.plans.trips import SILVER_SQL, WINDOW_END, WINDOW_START
@@ -71,3 +73,29 @@ SELECT pickup_hour, COUNT(*) AS trip_count,
        CAST(ROUND(CAST(AVG(passenger_count) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_passenger_count
 FROM ({COMBINE_FLEETS_SQL}) f WHERE pickup_year = 2023 AND pickup_month = 5 GROUP BY 1
 """
+
+
+def fleet_zone_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per pickup month and borough, each fleet's trips and share of the borough's trips.
+
+    Both fleets are counted per (fleet, pickup zone, month) first; the zone
+    lookup, broadcast after a size check, then maps those few aggregated
+    rows to boroughs. Zones missing from the lookup give borough NULL.
+    """
+    per_zone = trips.fleets(spark, root).groupBy("fleet", "PULocationID", "pickup_year", "pickup_month").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    zones = checked_broadcast(trips.zones(spark, root).select("location_id", "borough"))
+    joined = per_zone.join(zones, per_zone["PULocationID"] == zones["location_id"], "left")
+    return reports.share_within(
+        joined, ["pickup_year", "pickup_month", "borough", "fleet"], ["pickup_year", "pickup_month", "borough"],
+        weight="_n",
+    )
+
+
+FLEET_ZONE_SHARE_SQL = f"""
+SELECT pickup_year, pickup_month, z.borough, fleet, COUNT(*) AS trip_count,
+       100.0 * COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY pickup_year, pickup_month, z.borough) AS share_percent
+FROM ({COMBINE_FLEETS_SQL}) f LEFT JOIN taxi_zones z ON f.PULocationID = z.location_id
+GROUP BY pickup_year, pickup_month, z.borough, fleet
+"""
