@@ -45,7 +45,10 @@ def T(text):
 
 
 def bronze(spark, rows):
-    """Bronze-like rows: (pickup, dropoff) pairs plus optional overrides."""
+    """Bronze-like rows: (pickup, dropoff) pairs plus optional overrides.
+
+    The trips built here are made up for the tests.
+    """
     data = []
     for r in rows:
         base = dict(

@@ -1,4 +1,7 @@
-"""Report operators on small hand-built rows, including the odd ones."""
+"""Report operators on small hand-built rows, including the odd ones.
+
+Every row in this file is made up for the tests.
+"""
 
 from __future__ import annotations
 
