@@ -16,23 +16,24 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 300,
-    checkpoint_every: int = 10,
     max_broadcast_nodes: int = 2_000_000,
 ) -> DataFrame:
     """Weighted PageRank by power iteration; returns (node, rank), ranks summing to 1.
 
     r(v) = (1 - d)/N + d * (sum_u r(u) w(u,v) / out(u) + D/N), where D is the
     rank held by nodes without out-edges. Each iteration joins the ranks to
-    the normalised edges and sums the contributions per target node. The
+    the normalised edges and sums the contributions per target node, in the
+    same aggregate that carries every node's previous rank (partial sums per
+    task, so a node with very many in-edges costs one row per task). The
     node count N is computed exactly first; when it is at most
     ``max_broadcast_nodes`` the rank vector (N rows of two numbers) is
     broadcast, so an iteration shuffles only the partially aggregated
     contributions, never the edges. Larger graphs use shuffle joins.
     Two scalars per iteration (the dangling mass and the L1 change) reach
-    the driver; iteration stops when the change falls below ``tol``. Ranks
-    are cached between iterations and checkpointed to the shared folder
-    every ``checkpoint_every`` iterations, which bounds the plan and lets a
-    lost executor recompute from the last checkpoint.
+    the driver; iteration stops when the change falls below ``tol``. Each
+    iteration's ranks (one row per node) are checkpointed to the shared
+    folder, which keeps the plan the same size whatever the number of
+    iterations and lets a lost executor resume from the last iteration.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     e = e.groupBy("src", "dst").agg(F.sum("w").alias("w"))
@@ -57,21 +58,28 @@ def pagerank(
 
     ranks = cut_lineage(nodes.select("node", "sink", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where("sink").agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
         current = vector(ranks.select(F.col("node").alias("src"), F.col("rank").alias("r")))
-        contrib = norm.join(current, on="src").groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = nodes.join(vector(contrib.withColumnRenamed("dst", "node")), on="node", how="left").select(
-            "node", "sink", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
+        # One aggregate per node over its incoming contributions and its own
+        # previous row gives the new rank, the sink flag and the old rank.
+        incoming = norm.join(current, on="src").select(
+            F.col("dst").alias("node"),
+            (F.col("r") * F.col("p")).alias("c"),
+            F.lit(None).cast("boolean").alias("sink"),
+            F.lit(None).cast("double").alias("old"),
         )
-        new = cut_lineage(new) if i % checkpoint_every == 0 else new.cache()
-        old = vector(ranks.select("node", F.col("rank").alias("old")))
-        stats = new.join(old, on="node").agg(
+        own = ranks.select("node", F.lit(0.0).alias("c"), "sink", F.col("rank").alias("old"))
+        summed = incoming.unionByName(own).groupBy("node").agg(
+            F.sum("c").alias("c"), F.max("sink").alias("sink"), F.max("old").alias("old")
+        )
+        new = summed.select("node", "sink", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"), "old")
+        new = cut_lineage(new)
+        stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
         ).first()
-        ranks.unpersist()
-        ranks = new
+        ranks = new.select("node", "sink", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
