@@ -268,15 +268,17 @@ FROM (SELECT DISTINCT * FROM ({CURATED_SQL}) c
 """
 
 
+# SQL names of the canonical column types.
+_SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
+
+
 def _conformed_sql(table: str) -> str:
+    """SQL of a landed table conformed to the canonical columns plus lineage."""
     names = ",\n       ".join(
         f"TRY_CAST({f.name} AS {_SQL_TYPES[f.dataType.simpleString()]}) AS {f.name}" for f in TRIP_SCHEMA.fields
     )
     return f"SELECT {names},\n       file_year AS year, file_month AS month, source_file AS _source_file\nFROM {table}"
 
-
-_SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
-
 # Bronze rows (without load time) of the landed yellow trips; names resolve
 # ignoring case, as the conform step matches them.
 BRONZE_YELLOW_SQL = _conformed_sql("yellow_trips")
