@@ -109,3 +109,36 @@ def test_layout_report_shows_compaction(spark, small):
     assert loaded.keys() == compacted.keys() and loaded
     assert all(compacted[k].files <= loaded[k].files for k in loaded)
     assert sum(r.files for r in compacted.values()) < sum(r.files for r in loaded.values())
+
+
+def test_corrections_leave_untouched_partitions_alone(spark, small):
+    from tierlake.sources import tables
+
+    table = f"{tables.fresh_namespace(spark, 'upsert_test')}.silver"
+    original = trips.bronze_yellow(spark, small, stamp=False)
+    layers.build_silver(original, table)
+
+    def files_by_month():
+        out = {}
+        for path in spark.table(table).inputFiles():
+            month = int(path.split("pickup_month=")[1].split("/")[0])
+            out.setdefault(month, set()).add(path)
+        return out
+
+    before = files_by_month()
+    redelivery = trips.bronze_rows(trips.read(spark, small, "yellow_redelivery"), stamp=False)
+    old_march = original.where(F.col("month") == 3)
+    corrected = original.where(F.col("month") != 3).unionByName(redelivery)
+    touched = {
+        t["pickup_month"]
+        for t in layers._touched_partitions(trips.curate(old_march).unionByName(trips.curate(redelivery)))
+    }
+    layers.apply_corrections(table, corrected, old_march, redelivery)
+    spark.catalog.refreshTable(table)
+    after = files_by_month()
+    assert touched and set(before) - touched
+    for month in before:
+        if month in touched:
+            assert after.get(month) != before[month]
+        else:
+            assert after.get(month) == before[month]
