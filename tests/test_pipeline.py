@@ -142,3 +142,24 @@ def test_corrections_leave_untouched_partitions_alone(spark, small):
             assert after.get(month) != before[month]
         else:
             assert after.get(month) == before[month]
+
+
+def test_reload_rewrites_only_the_reissued_delivery(spark, small):
+    from tierlake.sources import tables
+
+    table = f"{tables.fresh_namespace(spark, 'reload_test')}.bronze"
+    layers.build_bronze(trips.landed_yellow(spark, small), table)
+
+    def files_by_month():
+        out = {}
+        for path in spark.table(table).inputFiles():
+            month = int(path.split("/month=")[1].split("/")[0])
+            out.setdefault(month, set()).add(path)
+        return out
+
+    before = files_by_month()
+    layers.reload_delivery(table, trips.read(spark, small, "yellow_redelivery"))
+    spark.catalog.refreshTable(table)
+    after = files_by_month()
+    assert after[3] != before[3]
+    assert all(after[m] == before[m] for m in before if m != 3)
