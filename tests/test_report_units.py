@@ -94,3 +94,27 @@ def test_seasonal_forecast_averages_same_hour_of_week(spark):
     out = {r.forecast_hour: r.expected_trips for r in models.seasonal_forecast(counts, "zone", "hour_start", "trips", end).collect()}
     assert len(out) == 168
     assert out[base + dt.timedelta(days=28)] == 2.0 and out[base + dt.timedelta(days=28, hours=1)] == 0.0
+
+
+def test_durations_ignore_the_session_zone(spark):
+    from tierlake.functions.columns import duration_minutes, instant_as_wallclock, plus_hours, wallclock_as_instant
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql(
+            "SELECT * FROM VALUES "
+            "(timestamp_ntz'2023-03-12 02:30:00', timestamp_ntz'2023-03-12 03:45:00.5'), "
+            "(timestamp_ntz'2023-11-05 01:30:00', timestamp_ntz'2023-11-05 01:10:00') AS t(s, e)"
+        )
+        out = df.select(
+            duration_minutes("s", "e").alias("m"),
+            instant_as_wallclock(wallclock_as_instant("s")).alias("back"),
+            plus_hours("s", 1).alias("later"),
+            "s",
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [round(r.m, 6) for r in out] == [75.008333, -20.0]
+    assert all(r.back == r.s for r in out)
+    assert [r.later.hour for r in out] == [3, 2]

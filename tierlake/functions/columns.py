@@ -79,15 +79,34 @@ def truncating_cast(col: Column, target: DataType) -> Column:
     return col.try_cast(target)
 
 
-def duration_seconds(start: Column | str, end: Column | str) -> Column:
-    """Seconds from ``start`` to ``end`` as a double, microseconds kept.
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` for wall-clock (``timestamp_ntz``) values.
 
-    ``timestamp_diff`` on wall-clock (``timestamp_ntz``) values ignores the
-    session zone, so a trip across a daylight-saving change keeps its length.
+    Computed from the day-time interval ``end - start``, which never
+    consults the session time zone; ``timestamp_diff`` does for local times
+    that a daylight-saving change skips (02:30 on a spring-forward night).
     """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e).cast("double") / F.lit(1_000_000.0)
+    iv = e - s
+    return (
+        F.extract(F.lit("DAY"), iv).cast("long") * F.lit(86_400_000_000)
+        + F.extract(F.lit("HOUR"), iv).cast("long") * F.lit(3_600_000_000)
+        + F.extract(F.lit("MINUTE"), iv).cast("long") * F.lit(60_000_000)
+        + (F.extract(F.lit("SECOND"), iv) * F.lit(1_000_000)).cast("long")
+    )
+
+
+def plus_hours(ts: Column | str, hours: Column | int) -> Column:
+    """A wall-clock time ``hours`` later, without any time-zone shift."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    h = hours if isinstance(hours, Column) else F.lit(hours)
+    return c + F.make_dt_interval(F.lit(0), h.cast("int"), F.lit(0), F.lit(0))
+
+
+def duration_seconds(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end`` as a double, microseconds kept, zone-free."""
+    return micros_between(start, end).cast("double") / F.lit(1_000_000.0)
 
 
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
@@ -110,11 +129,11 @@ def wallclock_as_instant(col: Column | str) -> Column:
     Gives a zoned ``timestamp`` without consulting the session zone, for
     operators that need one (event-time watermarks, for instance).
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", wallclock(_EPOCH_NTZ), c))
+    return F.timestamp_micros(micros_between(wallclock(_EPOCH_NTZ), col))
 
 
 def instant_as_wallclock(col: Column | str) -> Column:
     """Inverse of :func:`wallclock_as_instant`: the UTC wall-clock time of an instant."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), wallclock(_EPOCH_NTZ))
+    seconds = (F.unix_micros(c).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return wallclock(_EPOCH_NTZ) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)

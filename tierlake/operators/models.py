@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.columns import micros_between, plus_hours
+
 
 def least_squares_2(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
     """Ordinary least squares of ``y`` on ``x1``, ``x2`` with an intercept.
@@ -135,10 +137,10 @@ def seasonal_forecast(
     end_ts = F.lit(end).cast("timestamp_ntz")
     start_ts = end_ts - F.expr(f"INTERVAL {weeks * 7} DAYS")
     recent = counts.where((F.col(ts) >= start_ts) & (F.col(ts) < end_ts))
-    hours_back = F.timestamp_diff("HOUR", F.col(ts), end_ts)
+    hours_back = (micros_between(F.col(ts), end_ts) / F.lit(3_600_000_000)).cast("long")
     slot = F.pmod(F.lit(168) - F.pmod(hours_back, F.lit(168)), F.lit(168))
     per_slot = recent.groupBy(key, slot.alias("_slot")).agg((F.sum(value) / F.lit(float(weeks))).alias("expected_trips"))
     grid = recent.select(key).distinct().select(key, F.explode(F.sequence(F.lit(0), F.lit(167))).alias("_slot"))
     full = grid.join(per_slot, on=[key, "_slot"], how="left")
-    when = F.timestamp_add("HOUR", F.col("_slot"), end_ts)
+    when = plus_hours(end_ts, F.col("_slot"))
     return full.select(key, when.alias("forecast_hour"), F.coalesce("expected_trips", F.lit(0.0)).alias("expected_trips"))
