@@ -50,3 +50,14 @@ def test_profile_report_sections(spark, small):
 def test_zone_filters_reach_the_scan(spark, small):
     plan = reports.period_filter(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "tpep_pickup_datetime" in plan
+
+
+@pytest.mark.parametrize("name", ["trip_duration_by_hour", "hourly_profile_all_months", "daily_trip_counts"])
+def test_time_reports_do_not_depend_on_session_zone(spark, medium, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        actual = rows_of(getattr(reports, name)(spark, medium))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert_same_rows(actual, duck_rows(getattr(reports, name.upper() + "_SQL"), medium))
