@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.llm import packing, quality, repeated_windows, simhash, tokens
+from tierlake.llm import archives, packing, pieces, quality, repeated_bytes, repeated_windows, search, simhash, tokens, urls
+from tierlake.session import fresh_folder
+
+# Hosts and paths to crawl or not; the longest that fits decides.
+URL_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +58,35 @@ def drop_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the first document of its group of near copies."""
     return simhash.near_duplicates(_texts(spark, folder))
+
+
+def drop_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document once strings of 400 bytes that occur elsewhere are gone."""
+    cut = repeated_bytes.remove_repeated_bytes(_texts(spark, folder))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by a rule or else by what the rules have taught."""
+    return urls.judge(table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashes of every document's SentencePiece ids and of the text that they decode to."""
+    model = vocabulary("piece_bpe_32k.model")
+    coded = pieces.decode(pieces.encode(_texts(spark, folder), model), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in packages and list the records that are read back from them."""
+    packages = archives.write(table(spark, folder, "pages"), fresh_folder(spark, "archives"))
+    page = lambda name: F.expr(f"try_cast(regexp_extract({name}, '^<urn:page:(.*)>$', 1) AS bigint)")
+    return archives.read(packages).select(page("record_id").alias("page_id"), "payload_bytes", F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors most similar to each vector whose id is divisible by 50."""
+    vectors = search.quantise(table(spark, folder, "embeddings"))
+    return search.top_k(vectors, vectors.where("id % 50 = 0"))

@@ -137,7 +137,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text")).join(F.broadcast(known), "id")
     counted = add_columns(texts, ["text"], "counts array<long>", lambda column: [[statistics(x) for x in W.raw(column)]])
     found = counted.select("id", "quality", "counts").orderBy("id", "counts").limit(LABELLED).toPandas()
-    counts = np.array(found["counts"].tolist(), np.int64).reshape(len(found), -1)
+    counts = np.array(found["counts"].tolist(), np.int64).reshape(len(found), 8)
     judged = ~base_failed(counts)
     rows, good = features(counts)[judged], (found["quality"] == 1).to_numpy()[judged]
     return train(rows, good) if good.any() else None
@@ -155,7 +155,7 @@ def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     model = fit(docs, labels, id_column, text_column)
 
     def compute(column: pa.Array) -> list:
-        counts = np.array([statistics(x) for x in W.raw(column)], np.int64).reshape(len(column), -1)
+        counts = np.array([statistics(x) for x in W.raw(column)], np.int64).reshape(len(column), 8)
         failed = base_failed(counts)
         if model is None:
             return [*counts.T, failed, pa.nulls(len(counts), pa.list_(pa.float64())), ~failed]

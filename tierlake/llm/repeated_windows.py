@@ -1,21 +1,7 @@
 """Substring de-duplication: drop word windows that an earlier document has.
 
-Most windows of a corpus occur once, so moving all of them to find the few
-repeated ones wastes the shuffle. A count-min sketch goes first:
-
-1. Every partition counts its window hashes in a sketch of ``DEPTH`` rows. It is
-   sent sparsely, two bytes for each filled cell, and merged per block of cells.
-   What remains of the merged sketch is one bit per cell: counted twice or more.
-2. A window whose cells are all set may be repeated; no repeated one is missed.
-   Only those windows are grouped exactly, by 96 bits of hash.
-
-Only the smallest document of a batch sends a window on; the others of the batch
-are settled there. So a passage that a third of all documents share costs one
-row per batch, not one per document.
-
-The sketch grows with the text up to ``MOST_CELLS`` cells a row (64 MB each as
-bits), which bounds what is broadcast. Beyond that the estimate gets looser and
-the second pass larger, while the result stays the same.
+A count-min sketch over all partitions tells which windows may be repeated. Only
+those are grouped exactly; see :mod:`tierlake.llm.sketch`.
 """
 
 from __future__ import annotations
@@ -24,26 +10,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.llm import sketch
 from tierlake.llm import words as W
 from tierlake.llm.frames import add_columns, id_key, text_key, without
 
-DEPTH = 2
-BLOCK = 1 << 16
-MOST_CELLS = 1 << 29
+WORD_BYTES = 6  # about, to size the sketch
 WINDOWS_PER_GROUP = 1_000_000
 ADDED = "n_words long, n_removed long, kept_text string"
 
 
-def _cells(hashed: np.ndarray, row: int, cells: int) -> np.ndarray:
-    """The cell of each hash in one row of the sketch."""
-    mixed = (hashed >> np.uint64(29 * row)) * W.SECOND if row else hashed * W.FIRST
-    return (mixed >> np.uint64(33)).astype(np.uint32) & np.uint32(cells - 1)
-
-
 def _hashed(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, ...]:
     """Of each window in a batch: two hashes, its document's row and its first word."""
     words, counts = W.split(W.raw(batch.column("text")))
@@ -53,91 +31,13 @@ def _hashed(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, ...]:
     return W.windows(hashed, n, W.FIRST)[starts], W.windows(hashed, n, W.SECOND)[starts], row[starts], place[starts]
 
 
-def _estimated(docs: DataFrame, n: int, cells: int) -> list[np.ndarray]:
-    """Per row of the sketch, one bit for each cell that was counted twice or more."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashed = _hashed(batch, n)[0]
-            for row in range(DEPTH):
-                found = np.sort(_cells(hashed, row, cells))
-                if len(found) > 2:  # a third copy adds nothing
-                    found = found[np.concatenate([[True, True], found[2:] != found[:-2]])]
-                ends = W.ends_of_runs(found >> np.uint32(16))
-                blocks = (found[ends - 1] >> np.uint32(16)).astype(np.int32) + row * (cells // BLOCK)
-                yield pa.record_batch({"block": blocks, "cells": W.binaries((found & np.uint32(BLOCK - 1)).astype(np.uint16), ends)})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, counts = None, np.zeros(BLOCK, np.int64)
-        done = lambda: pa.record_batch({"block": pa.array([block], pa.int32()), "bits": pa.array([np.packbits(counts > 1).tobytes()], pa.binary())})
-        for batch in batches:
-            for at, sent in zip(batch.column("block").to_pylist(), batch.column("cells").to_pylist(), strict=True):
-                if at != block:
-                    if block is not None:
-                        yield done()
-                    block, counts = at, np.zeros(BLOCK, np.int64)
-                np.add.at(counts, np.frombuffer(sent, np.uint16), 1)
-        if block is not None:
-            yield done()
-
-    sent = docs.select("text").mapInArrow(count, "block int, cells binary")
-    merged = sent.repartition("block").sortWithinPartitions("block").mapInArrow(merge, "block int, bits binary")
-    sketch = [np.zeros(cells // 8, np.uint8) for _ in range(DEPTH)]
-    for block, bits in merged.toLocalIterator():
-        row, at = divmod(block, cells // BLOCK)
-        sketch[row][at * BLOCK // 8 : (at + 1) * BLOCK // 8] = np.frombuffer(bits, np.uint8)
-    return sketch
-
-
-def _later(docs: DataFrame, n: int, sketch, cells: int, groups: int) -> DataFrame:
-    """Per document, the first words of windows that a document with a smaller id has too."""
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first, second, row, place = _hashed(batch, n)
-            maybe = np.ones(len(first), bool)
-            for i, bits in enumerate(sketch.value):
-                cell = _cells(first, i, cells)
-                maybe &= (bits[cell >> np.uint32(3)] >> (7 - (cell & np.uint32(7))).astype(np.uint8) & 1).astype(bool)
-            first, second, row, place = (x[maybe] for x in (first, second, row, place))
-            second = second.astype(np.uint32)
-            ids, texts = (batch.column(k).to_numpy(zero_copy_only=False)[row] for k in ("id", "hash"))
-            later = _after_smallest(first, second, ids)
-            group = (second % np.uint32(groups)).astype(np.int32)
-            order = np.lexsort((place, row, later, group))
-            group, later = group[order], later[order]
-            ends = W.ends_of_runs(group, later)
-            part = lambda x, kind: W.binaries(x[order].astype(kind), ends)
-            yield pa.record_batch({
-                "part": group[ends - 1], "settled": later[ends - 1], "first": part(first, np.uint64), "second": part(second, np.uint32),
-                "ids": part(ids, np.int64), "texts": part(texts, np.int64), "places": part(place, np.uint32),
-            })
-
-    def compare(found: pa.Table) -> pa.Table:
-        read = lambda name, kind, rows: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
-        kinds = {"ids": np.int64, "texts": np.int64, "places": np.uint32}
-        settled, open_ = found.filter(found.column("settled")), found.filter(pc.invert(found.column("settled")))
-        ids, texts, places = (read(k, kind, open_) for k, kind in kinds.items())
-        later = _after_smallest(read("first", np.uint64, open_), read("second", np.uint32, open_), ids)
-        ids, texts, places = (np.concatenate([x[later], read(k, kind, settled)]) for x, (k, kind) in zip((ids, texts, places), kinds.items(), strict=True))
-        order = np.lexsort((texts, ids))
-        ids, texts = ids[order], texts[order]
-        ends = W.ends_of_runs(ids, texts)
-        return pa.table({"id": ids[ends - 1], "hash": texts[ends - 1], "places": W.binaries(places[order], ends)})
-
-    schema = "part int, settled boolean, first binary, second binary, ids binary, texts binary, places binary"
-    found = docs.mapInArrow(candidates, schema).groupBy("part").applyInArrow(compare, "id long, hash long, places binary")
-    return found.groupBy("id", "hash").agg(F.collect_list("places").alias("places"))
-
-
-def _after_smallest(first: np.ndarray, second: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Whether another row with the same two hashes has a smaller id."""
-    order = np.lexsort((ids, second, first))
-    ends = W.ends_of_runs(first[order], second[order])
+def _after_smallest(first: np.ndarray, second: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that a document with a smaller id has too; the others go on to meet more."""
+    order, ends = sketch.same_hashes(first, second, ids)
     sizes = np.diff(ends, prepend=0)
     later = np.empty(len(ids), bool)
     later[order] = ids[order] > np.repeat(ids[order][ends - sizes], sizes)
-    return later
+    return later, ~later
 
 
 def remove_repeated_windows(docs: DataFrame, n: int = 13, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -151,12 +51,16 @@ def remove_repeated_windows(docs: DataFrame, n: int = 13, id_column: str = "doc_
     """
     keys = {"_input_id": id_key(id_column), "_input_hash": text_key(text_column)}
     texts = docs.select(keys["_input_id"].alias("id"), keys["_input_hash"].alias("hash"), F.col(f"`{text_column}`").alias("text"))
-    # Words of about six bytes; two to four cells for each window.
-    expected = (texts.agg(F.sum(F.octet_length("text"))).head()[0] or 0) // 6
-    cells = min(MOST_CELLS, max(BLOCK, 1 << (2 * expected).bit_length()))
-    sketch = docs.sparkSession.sparkContext.broadcast(_estimated(texts, n, cells))
-    later = _later(texts, n, sketch, cells, 1 + expected // WINDOWS_PER_GROUP)
-    later = later.select(F.col("id").alias("_input_id"), F.col("hash").alias("_input_hash"), F.col("places").alias("_input_places"))
+    expected = (texts.agg(F.sum(F.octet_length("text"))).head()[0] or 0) // WORD_BYTES
+    estimated = sketch.estimate(texts.select("text"), lambda batch: iter([_hashed(batch, n)[0]]), expected)
+
+    def candidates(batch: pa.RecordBatch) -> Iterator[tuple]:
+        found = _hashed(batch, n)
+        maybe = sketch.maybe_repeated(estimated.value, found[0])
+        yield tuple(x[maybe] for x in found)
+
+    later = sketch.group_exactly(texts, candidates, _after_smallest, 1 + expected // WINDOWS_PER_GROUP)
+    later = later.groupBy(F.col("id").alias("_input_id"), F.col("hash").alias("_input_hash")).agg(F.collect_list("places").alias("_input_places"))
 
     def cut(text: pa.Array, places: pa.Array) -> list:
         words, counts = W.split(W.raw(text))
