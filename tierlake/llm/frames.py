@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LAST_ID = (1 << 63) - 1
+ROWS = 2000
 
 
 def without(df: DataFrame, added: str) -> DataFrame:
@@ -29,7 +30,7 @@ def add_columns(df: DataFrame, inputs: list[str], added: str, compute: Callable[
     schema = StructType([df.schema[c] for c in kept] + StructType.fromDDL(added).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
             made = compute(*batch.columns[len(kept) :])
             yield pa.RecordBatch.from_arrays(batch.columns[: len(kept)] + [x if isinstance(x, pa.Array) else pa.array(x) for x in made], schema.names)
 

@@ -27,7 +27,7 @@ from tierlake.llm import words as W
 from tierlake.llm.frames import add_columns, id_key, text_key, without
 from tierlake.session import cut_lineage
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SUFFIXES_PER_GROUP = 1_000_000
 BYTES_PER_SUFFIX = 20  # about, of those sorted one by one
 ADDED = "n_bytes long, n_removed long, n_spans long, kept binary"
@@ -137,12 +137,14 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str = "
             begin = starts[place[own, 0]] + at
             yield *(Prefixes(data, base).ranges(begin, begin + length) for base in (W.FIRST, W.SECOND)), rows[place[own, 0]], at
 
-    # Both joins deal out the same columns by the same keys, so the texts move once.
+    # Both joins deal out the same columns by the same keys, so that the texts move once.
     pair = ["_input_id", "_input_hash"]
-    opened = keyed.join(open_runs, pair).select(F.col("_input_id").alias("id"), F.col("_input_hash").alias("hash"), F.col(f"`{text_column}`").alias("text"), F.col("_input_runs").alias("runs"))
+    names = {"_input_id": "id", "_input_hash": "hash", text_column: "text"}
+    columns = [F.col(f"`{c}`").alias(names.get(c, f"_other_{i}")) for i, c in enumerate(keyed.columns)]
+    opened = keyed.join(open_runs, pair).select(*columns, F.col("_input_runs").alias("runs"))
     single = sketch.group_exactly(opened, suffixes, _repeated, 1 + size // BYTES_PER_SUFFIX // SUFFIXES_PER_GROUP)
+    single = single.withColumnRenamed("places", "_input_places")
     whole = whole.groupBy("id", "hash").agg(F.collect_list(F.struct("place", "count")).alias("_input_runs"))
-    single = single.groupBy("id", "hash").agg(F.collect_list("places").alias("_input_places"))
     found = whole.join(single, ["id", "hash"], "full").withColumnsRenamed({"id": "_input_id", "hash": "_input_hash"})
 
     def cut(column: pa.Array, runs: pa.Array, places: pa.Array) -> list:
@@ -151,7 +153,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str = "
             if not whole and not single:
                 out.append((len(text), 0, 0, text))
                 continue
-            starts = np.frombuffer(b"".join(single or []), np.uint32).astype(np.int64)
+            starts = np.frombuffer(single or b"", np.uint32).astype(np.int64)
             begins = np.concatenate([starts, np.array([r["place"] for r in whole or []], np.int64)])
             ends = np.concatenate([starts + length, np.array([r["place"] + r["count"] - 1 + length for r in whole or []], np.int64)])
             edges = np.bincount(begins, minlength=len(text) + 1) - np.bincount(ends, minlength=len(text) + 1)

@@ -22,10 +22,11 @@ WINDOWS_PER_GROUP = 1_000_000
 ADDED = "n_words long, n_removed long, kept_text string"
 
 
-def _hashed(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, ...]:
-    """Of each window in a batch: two hashes, its document's row and its first word."""
-    words, counts = W.split(W.raw(batch.column("text")))
+def _hashed(texts: list[bytes], n: int) -> tuple[np.ndarray, ...]:
+    """Of each window in some texts: two hashes, its text's row and its first word."""
+    words, counts = W.split(texts)
     hashed = W.hashes(words, int(counts.sum()))
+    del words
     row, place = W.places(counts)
     starts = np.flatnonzero(place <= counts[row] - n)
     return W.windows(hashed, n, W.FIRST)[starts], W.windows(hashed, n, W.SECOND)[starts], row[starts], place[starts]
@@ -52,28 +53,35 @@ def remove_repeated_windows(docs: DataFrame, n: int = 13, id_column: str = "doc_
     keys = {"_input_id": id_key(id_column), "_input_hash": text_key(text_column)}
     texts = docs.select(keys["_input_id"].alias("id"), keys["_input_hash"].alias("hash"), F.col(f"`{text_column}`").alias("text"))
     expected = (texts.agg(F.sum(F.octet_length("text"))).head()[0] or 0) // WORD_BYTES
-    estimated = sketch.estimate(texts.select("text"), lambda batch: iter([_hashed(batch, n)[0]]), expected)
+
+    def hashed(batch: pa.RecordBatch) -> Iterator[tuple]:
+        column = W.raw(batch.column("text"))
+        for start, end in W.slices(column):
+            first, second, row, place = _hashed(column[start:end], n)
+            yield first, second, row + start, place
+
+    estimated = sketch.estimate(texts.select("text"), lambda batch: (found[0] for found in hashed(batch)), expected)
 
     def candidates(batch: pa.RecordBatch) -> Iterator[tuple]:
-        found = _hashed(batch, n)
-        maybe = sketch.maybe_repeated(estimated.value, found[0])
-        yield tuple(x[maybe] for x in found)
+        for found in hashed(batch):
+            maybe = sketch.maybe_repeated(estimated.value, found[0])
+            yield tuple(x[maybe] for x in found)
 
     later = sketch.group_exactly(texts, candidates, _after_smallest, 1 + expected // WINDOWS_PER_GROUP)
-    later = later.groupBy(F.col("id").alias("_input_id"), F.col("hash").alias("_input_hash")).agg(F.collect_list("places").alias("_input_places"))
+    later = later.toDF("_input_id", "_input_hash", "_input_places")
 
     def cut(text: pa.Array, places: pa.Array) -> list:
-        words, counts = W.split(W.raw(text))
-        removed, kept = [], []
-        for own, found in zip(words, places.to_pylist(), strict=True):
+        counts, removed, kept = [], [], []
+        for own, found in zip(map(bytes.split, W.raw(text)), places.to_pylist(), strict=True):
             stays = own
             if found:
-                starts = np.frombuffer(b"".join(found), np.uint32).astype(np.int64)
+                starts = np.frombuffer(found, np.uint32).astype(np.int64)
                 edges = np.bincount(starts, minlength=len(own) + 1) - np.bincount(starts + n, minlength=len(own) + 1)
                 stays = [own[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
+            counts.append(len(own))
             removed.append(len(own) - len(stays))
             kept.append(b" ".join(stays))
-        return [counts, pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
+        return [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
 
     rows = without(docs, ADDED).withColumns(keys).join(later, ["_input_id", "_input_hash"], "left")
     return add_columns(rows, [text_column, "_input_places"], ADDED, cut)

@@ -94,7 +94,7 @@ Rule = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarr
 
 
 def group_exactly(docs: DataFrame, windows: Callable[[pa.RecordBatch], Iterator[tuple]], rule: Rule, groups: int) -> DataFrame:
-    """``(id, hash, places)``: per document, lists of the places that ``rule`` marks.
+    """``(id, hash, places)``: per document, the places that ``rule`` marks, as 32-bit integers.
 
     ``docs`` has ``id`` and ``hash``, which name a document. ``windows`` yields arrays:
     two hashes of each window, the row of its document in the batch, and its place.
@@ -119,17 +119,27 @@ def group_exactly(docs: DataFrame, windows: Callable[[pa.RecordBatch], Iterator[
                     hashed = [pa.nulls(len(ends), pa.binary())] * 2 if settled else [part(first, np.uint64), part(second, np.uint32)]
                     yield pa.RecordBatch.from_arrays([pa.array(group[ends - 1]), *hashed, part(ids, np.int64), part(texts, np.int64), part(place, np.uint32)], ["part", "first", "second", "ids", "texts", "places"])
 
+    kinds = {"ids": np.int64, "texts": np.int64, "places": np.uint32}
+    read = lambda name, kind, rows: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+
     def compare(found: pa.Table) -> pa.Table:
-        read = lambda name, kind, rows: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
-        kinds = {"ids": np.int64, "texts": np.int64, "places": np.uint32}
         settled, met = found.filter(pc.is_null(found.column("first"))), found.filter(pc.is_valid(found.column("first")))
         columns = [read(k, kind, met) for k, kind in kinds.items()]
         marked = rule(read("first", np.uint64, met), read("second", np.uint32, met), columns[0])[0]
-        ids, texts, places = (np.concatenate([x[marked], read(k, kind, settled)]) for x, (k, kind) in zip(columns, kinds.items(), strict=True))
+        columns = [np.concatenate([x[marked], read(k, kind, settled)]) for x, (k, kind) in zip(columns, kinds.items(), strict=True)]
+        share = (columns[1].view(np.uint64) % np.uint64(groups)).astype(np.int32)
+        order = np.lexsort((columns[0], share))
+        ends = W.ends_of_runs(share[order])
+        return pa.table({"part": share[order][ends - 1]} | {k: W.binaries(x[order], ends) for k, x in zip(kinds, columns, strict=True)})
+
+    def gather(found: pa.Table) -> pa.Table:
+        ids, texts, places = (read(k, kind, found) for k, kind in kinds.items())
         order = np.lexsort((texts, ids))
         ids, texts = ids[order], texts[order]
         ends = W.ends_of_runs(ids, texts)
         return pa.table({"id": ids[ends - 1], "hash": texts[ends - 1], "places": W.binaries(places[order], ends)})
 
-    found = docs.mapInArrow(candidates, "part int, first binary, second binary, ids binary, texts binary, places binary")
-    return found.groupBy("part").applyInArrow(compare, "id long, hash long, places binary")
+    blobs = "ids binary, texts binary, places binary"
+    found = docs.mapInArrow(candidates, "part int, first binary, second binary, " + blobs)
+    marked = found.groupBy("part").applyInArrow(compare, "part int, " + blobs)
+    return marked.groupBy("part").applyInArrow(gather, "id long, hash long, places binary")

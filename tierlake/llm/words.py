@@ -6,6 +6,7 @@ is what ``bytes.split`` cuts at.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -21,6 +22,16 @@ def raw(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def slices(texts: list[bytes], size: int = 12 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of about ``size`` bytes together, as words take several times a text's room."""
+    start = held = 0
+    for end, text in enumerate(texts, 1):
+        held += len(text)
+        if held >= size or end == len(texts):
+            yield start, end
+            start, held = end, 0
+
+
 def split(texts: list[bytes]) -> tuple[list[list[bytes]], np.ndarray]:
     """The words of each text, and how many there are."""
     words = [x.split() for x in texts]
