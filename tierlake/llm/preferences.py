@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 LEARNED = "assistant"
 SIDES = ("chosen", "rejected")
@@ -32,23 +31,24 @@ def format_pairs(turns: DataFrame) -> DataFrame:
     both sides are equal, or one is missing, the completions are as short as that
     makes them.
     """
-    clean = turns.where(F.col("side").isin(*SIDES) & F.col("pair_id").isNotNull()).select("pair_id", "side", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).distinct()
-    place = F.row_number().over(Window.partitionBy("pair_id", "side").orderBy("turn", "role", "text"))
-    placed = clean.withColumn("place", place)
-    head, body = render(F.col("role"), F.col("text"))
-    of = lambda side: F.max(F.when(F.col("side") == side, F.struct(F.col("role"), head.alias("head"), body.alias("body")))).alias(side)
-    # Conversations meet turn by turn; only one conversation's turns come together in the end.
-    met = placed.groupBy("pair_id", "place").agg(*map(of, SIDES))
-    rows = met.groupBy("pair_id").agg(F.sort_array(F.collect_list(F.struct("place", *SIDES))).alias("turns"))
-    differ = F.filter("turns", lambda t: ~t["chosen"].eqNullSafe(t["rejected"]))
-    common = F.when(F.size(differ) > 0, differ[0]["place"] - 1).otherwise(F.size("turns"))
-    rows = rows.withColumn("n_common", common)
-    whole = lambda t: F.concat(t["head"], t["body"])
-    prompt = F.array_join(F.transform(F.slice("turns", F.lit(1), F.col("n_common")), lambda t: whole(t["chosen"])), "")
+    text = lambda name: F.coalesce(name, F.lit("")).alias(name)
+    known = turns.where(F.col("side").isin(*SIDES) & F.col("pair_id").isNotNull())
+    # One shuffle: a pair's turns make up its example anyway.
+    rows = known.groupBy("pair_id").agg(F.sort_array(F.collect_set(F.struct("turn", text("role"), text("text"), "side"))).alias("_turns"))
+
+    def turns_of(side: str) -> Column:
+        def turn(t: Column) -> Column:
+            head, body = render(t["role"], t["text"])
+            return F.struct(t["role"].alias("role"), head.alias("head"), body.alias("body"))
 
-    def completion(side: str) -> Column:
-        own = F.filter("turns", lambda t: (t["place"] > F.col("n_common")) & t[side].isNotNull())
-        return F.transform(own, lambda t: t[side])
+        return F.transform(F.filter("_turns", lambda t: t["side"] == side), turn)
+
+    rows = rows.select("pair_id", *(turns_of(side).alias(f"_{side}") for side in SIDES))
+    differ = F.array_position(F.zip_with("_chosen", "_rejected", lambda a, b: a.eqNullSafe(b)), False)
+    rows = rows.withColumn("n_common", F.when(differ > 0, differ - 1).otherwise(F.size("_chosen")).cast("int"))
+    whole = lambda t: F.concat(t["head"], t["body"])
+    prompt = F.array_join(F.transform(F.slice("_chosen", F.lit(1), F.col("n_common")), whole), "")
+    completion = lambda side: F.filter(f"_{side}", lambda t, i: i >= F.col("n_common"))
 
     def learned(side: str) -> Column:
         """Adds up the lengths of the turns, and notes the span of each that is learned."""
