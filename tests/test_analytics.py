@@ -158,3 +158,11 @@ def test_each_zone_is_assigned_its_nearest_centre(spark, small):
         assert distances[row.cluster] <= distances.min() + 1e-12
     shares = profiles.collect()
     assert all(abs(sum(r[h] for h in analytics.HOUR_SHARES) - 1.0) < 1e-9 for r in shares)
+
+
+def test_null_members_are_told_apart(spark):
+    from tierlake.operators.estimates import distinct_by
+
+    pairs = [(1, None, i) for i in range(50)] + [(1, i, None) for i in range(50)]
+    got = distinct_by(spark.createDataFrame(pairs, "k int, a int, b int"), ["k"], ["a", "b"], "n").head()
+    assert abs(got.n - 100) <= 5

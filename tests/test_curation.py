@@ -67,54 +67,48 @@ def silver_of(spark, rows):
     return trips.silver_rows(bronze(spark, rows)).collect()
 
 
-def test_null_times_are_dropped(spark):
-    out = silver_of(spark, [
-        {"tpep_pickup_datetime": "2023-01-01 10:00", "tpep_dropoff_datetime": "2023-01-01 10:20"},
-        {"tpep_pickup_datetime": None, "tpep_dropoff_datetime": "2023-01-01 10:20"},
-        {"tpep_pickup_datetime": "2023-01-01 10:00", "tpep_dropoff_datetime": None},
-    ])
-    assert len(out) == 1
-
-
-def test_reversed_dropped_zero_length_kept(spark):
-    out = silver_of(spark, [
-        {"tpep_pickup_datetime": "2023-02-01 10:00", "tpep_dropoff_datetime": "2023-02-01 10:30"},
-        {"tpep_pickup_datetime": "2023-02-01 10:30", "tpep_dropoff_datetime": "2023-02-01 10:00"},
-        {"tpep_pickup_datetime": "2023-02-02 10:30", "tpep_dropoff_datetime": "2023-02-02 10:30"},
-    ])
-    assert len(out) == 2
+# Made-up trips, told apart by their distance: pickup, dropoff, and whether the rules keep them.
+TIMED = [
+    ("2023-02-11 19:02", "2023-02-11 19:41", True),
+    ("2023-02-11 19:02", None, False),
+    (None, "2023-02-11 19:41", False),
+    (None, None, False),
+    ("2023-04-02 06:00", "2023-04-02 06:00", True),
+    ("2023-04-02 06:00", "2023-04-02 05:59", False),
+    ("2023-04-02 06:00", "2023-04-09 23:10", True),
+    ("2022-12-31 23:59", "2023-01-01 00:20", False),
+    ("2023-01-01 00:00", "2023-01-01 00:00", True),
+    ("2023-05-31 23:58", "2023-06-02 01:00", True),
+    ("2023-06-01 00:00", "2023-06-01 00:00", False),
+    ("2029-03-05 12:00", "2029-03-05 12:30", False),
+]
 
 
-def test_window_bounds(spark):
-    out = silver_of(spark, [
-        {"tpep_pickup_datetime": "2023-05-15 08:00", "tpep_dropoff_datetime": "2023-05-15 08:15"},
-        {"tpep_pickup_datetime": "2002-01-01 08:00", "tpep_dropoff_datetime": "2002-01-01 08:15"},
-        {"tpep_pickup_datetime": "2023-06-01 00:00", "tpep_dropoff_datetime": "2023-06-01 00:10"},
-        {"tpep_pickup_datetime": "2023-01-01 00:00", "tpep_dropoff_datetime": "2023-01-01 00:10"},
-        {"tpep_pickup_datetime": "2023-05-31 23:59", "tpep_dropoff_datetime": "2023-06-01 00:30"},
-    ])
-    assert sorted(r.pickup_month for r in out) == [1, 5, 5]
+def test_time_rules(spark):
+    rows = [{"tpep_pickup_datetime": up, "tpep_dropoff_datetime": off, "trip_distance": float(i)} for i, (up, off, _) in enumerate(TIMED)]
+    kept = {int(r.trip_distance) for r in silver_of(spark, rows)}
+    assert kept == {i for i, (_, _, stays) in enumerate(TIMED) if stays}
 
 
-def test_refunds_stay(spark):
-    out = silver_of(spark, [
-        {"tpep_pickup_datetime": "2023-03-01 09:00", "tpep_dropoff_datetime": "2023-03-01 09:10", "total_amount": -12.5},
-    ])
-    assert [r.total_amount for r in out] == [-12.5]
+def test_odd_measures_stay(spark):
+    totals = [-310.75, -0.01, 0.0, None, 1e6]
+    when = {"tpep_pickup_datetime": "2023-02-28 22:15", "tpep_dropoff_datetime": "2023-03-01 00:05"}
+    out = silver_of(spark, [when | {"total_amount": t, "passenger_count": 0.0, "trip_distance": -1.0} for t in totals])
+    assert sorted(str(r.total_amount) for r in out) == sorted(map(str, totals))
 
 
 def test_calendar_parts_ignore_session_zone(spark):
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
+        # The second pickup lies in the hour that this zone's clocks skip.
         out = silver_of(spark, [
-            {"tpep_pickup_datetime": "2023-05-10 14:30", "tpep_dropoff_datetime": "2023-05-10 14:45"},
-            {"tpep_pickup_datetime": "2023-03-12 02:30", "tpep_dropoff_datetime": "2023-03-12 03:45"},
+            {"tpep_pickup_datetime": "2023-01-31 23:05", "tpep_dropoff_datetime": "2023-02-01 00:10"},
+            {"tpep_pickup_datetime": "2023-03-12 02:20", "tpep_dropoff_datetime": "2023-03-12 04:00"},
         ])
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
-    parts = sorted((r.pickup_year, r.pickup_month, r.pickup_hour) for r in out)
-    assert parts == [(2023, 3, 2), (2023, 5, 14)]
+    assert sorted((r.pickup_year, r.pickup_month, r.pickup_hour) for r in out) == [(2023, 1, 23), (2023, 3, 2)]
 
 
 def test_repeats_collapse_over_the_nine_columns(spark):

@@ -115,3 +115,17 @@ def test_fetch_failure_stops_the_run(spark, landed_folder):
     )
     with pytest.raises(Exception):
         landing.run_fetch(manifest, landed_folder, tempfile.mkdtemp(prefix="fetch-fail-"))
+
+
+def test_file_announced_first_without_a_size_is_copied(spark, tmp_path):
+    name = "yellow/year=2023/month=06/a.parquet"
+    (tmp_path / "from/yellow/year=2023/month=06").mkdir(parents=True)
+    (tmp_path / "from" / name).write_bytes(b"made up")
+    manifest = spark.createDataFrame([(2023, 6, name, None), (2023, 6, name, 7), (2023, 6, name, None)], "file_year int, file_month int, file_name string, size_bytes long")
+    assert [r.status for r in landing.fetch(manifest, str(tmp_path / "from"), str(tmp_path / "to")).collect()] == ["copied"]
+
+
+def test_spark_names_of_object_stores():
+    assert landing.arrow_uri("s3a://bucket/key") == "s3://bucket/key"
+    assert landing.arrow_uri("file:/a/b") == landing.arrow_uri("file:///a/b") == "file:///a/b"
+    assert landing.arrow_uri("/a/s3a://b") == "/a/s3a://b"

@@ -71,3 +71,36 @@ def test_silver_upkeep_survives_stop_and_restart(spark):
     land(spark, root, 3, now + 2)
     files.upkeep_silver(stream(), f"{root}/silver", f"{root}/ck")
     assert_same_rows(rows_of(spark.read.parquet(f"{root}/silver").select(*trips.SILVER_COLUMNS)), expected_silver(spark, [1, 2, 3]))
+
+
+def test_backfilled_files_load_once_however_old(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    now = time.time() - 100
+    schema = spark.createDataFrame([], SCHEMA).schema
+    ingest = lambda: files.ingest_bronze(files.landed_stream(spark, f"{root}/landing/yellow_tripdata", schema), f"{root}/bronze", f"{root}/ck")
+    land(spark, root, 3, now)
+    ingest()
+    land(spark, root, 1, now - 90 * 86400)
+    land(spark, root, 2, now - 30 * 86400)
+    ingest()
+    ingest()
+    loaded = spark.read.parquet(f"{root}/bronze").groupBy("month").count().collect()
+    assert {r["month"]: r["count"] for r in loaded} == {m: len(trips_of(m)) for m in (1, 2, 3)}
+
+
+def test_watermark_drops_late_trips_but_no_part_of_a_delivery(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    folder = f"{root}/landing/yellow_tripdata/year=2023/month=05"
+    # Made up: one delivery in three files, the latest days first, then a trip four months late.
+    days = [dt.datetime(2023, 5, 30, 9), dt.datetime(2023, 5, 15, 9), dt.datetime(2023, 5, 2, 9), dt.datetime(2023, 1, 3, 9)]
+    os.makedirs(folder)
+    for i, day in enumerate(days):
+        stage = f"{root}/_stage{i}"
+        spark.createDataFrame([(1, day, day, 1.0, 1.0, 1, 1, 1, 5.0)], SCHEMA).coalesce(1).write.parquet(stage)
+        part = next(p for p in os.listdir(stage) if p.endswith(".parquet"))
+        os.replace(f"{stage}/{part}", f"{folder}/{i}.parquet")
+        os.utime(f"{folder}/{i}.parquet", (time.time() - 100 + i,) * 2)
+    stream = files.landed_stream(spark, f"{root}/landing/yellow_tripdata", spark.createDataFrame([], SCHEMA).schema, files_per_batch=1)
+    files.watermarked_hourly_counts(stream, f"{root}/counts", f"{root}/ck")
+    counted = files.latest_window_counts(spark, f"{root}/counts").collect()
+    assert sorted(r.window_start for r in counted) == sorted(days[:3])

@@ -18,9 +18,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tierlake.plans import analytics, curation, fleets, landed, layers, reports, trips
+from tierlake.plans import analytics, curation, fleets, landed, layers, operations, reports, trips
+from tierlake.sources.landing import read_landing
 
-REPORT_MODULES = (reports, curation, landed, fleets, analytics)
+REPORT_MODULES = (reports, curation, landed, fleets, analytics, operations)
 
 
 def _reports() -> dict:
@@ -30,7 +31,7 @@ def _reports() -> dict:
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
                 code = getattr(fn, "__code__", None)
-                if code is not None and code.co_varnames[:2] == ("spark", "root"):
+                if code is not None and code.co_varnames[: code.co_argcount] == ("spark", "root"):
                     found[name] = fn
     return found
 
@@ -39,7 +40,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tierlake", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     r = sub.add_parser("refresh", help="land -> bronze -> silver")
-    r.add_argument("--input", required=True, help="folder with yellow_trips.parquet")
+    source = r.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder with yellow_trips.parquet")
+    source.add_argument("--landing", help="a fleet's landing folder (year=/month= inside); schemas may differ by file")
     r.add_argument("--bronze", required=True, help="bronze table name, e.g. bronze.yellow_trips")
     r.add_argument("--silver", required=True, help="silver table name, e.g. silver.yellow_trips")
     q = sub.add_parser("report", help="run one report")
@@ -70,7 +73,11 @@ def main(argv: list[str] | None = None) -> int:
             query.awaitTermination()
         return 0
     if args.command == "refresh":
-        stored = layers.refresh(trips.landed_yellow(spark, args.input), args.bronze, args.silver)
+        if args.landing:
+            landed_rows = read_landing(spark, args.landing, trips.TRIP_SCHEMA)
+        else:
+            landed_rows = trips.landed_yellow(spark, args.input)
+        stored = layers.refresh(landed_rows, args.bronze, args.silver)
         print(f"silver {args.silver}: {stored.count()} rows")
     else:
         known = _reports()

@@ -82,5 +82,5 @@ def pagerank(
         ranks = new.select("node", "sink", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks did not converge within {max_iter} rounds")

@@ -114,7 +114,8 @@ def group_baseline(
         last = table.select(
             mean.alias("expected"), sd.alias("spread"), n.alias("support")
         ).first()
-        joined = joined.withColumns({c: F.coalesce(F.col(c), F.lit(last[c])) for c in fallback})
+        if last is not None:  # there are no groups without rows
+            joined = joined.withColumns({c: F.coalesce(F.col(c), F.lit(last[c])) for c in fallback})
     return joined
 
 

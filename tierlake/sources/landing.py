@@ -9,6 +9,7 @@ of files is handled by the executors rather than a loop on one machine.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -63,12 +64,16 @@ def discover(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ fetching
 
 
+def arrow_uri(uri: str) -> str:
+    """A Spark-style URI as pyarrow writes it: ``s3://`` for ``s3a://``, two slashes after ``file:``."""
+    return re.sub(r"^file:(?!//)", "file://", re.sub(r"^s3[an]://", "s3://", uri))
+
+
 def arrow_filesystem(uri: str):
     """A pyarrow filesystem and path for a Spark-style URI or a plain path."""
     from pyarrow import fs
 
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
+    uri = arrow_uri(uri)
     if "://" not in uri:
         return fs.LocalFileSystem(), uri
     return fs.FileSystem.from_uri(uri)
@@ -122,7 +127,8 @@ def fetch(manifest: DataFrame, source_root: str, landing_root: str, tasks: int |
     """
     spark = manifest.sparkSession
     src_root, dst_root = source_root.rstrip("/"), landing_root.rstrip("/")
-    entries = manifest.select("file_year", "file_month", "file_name", "size_bytes").dropDuplicates(["file_name"])
+    # A file may be announced first without a size and again once it is available.
+    entries = manifest.groupBy("file_name").agg(*(F.max(c).alias(c) for c in ("file_year", "file_month", "size_bytes")))
     n = tasks or spark.sparkContext.defaultParallelism
 
     def copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

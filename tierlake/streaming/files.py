@@ -35,11 +35,19 @@ from tierlake.plans.trips import CURATED_COLUMNS, SILVER_COLUMNS, SILVER_PARTITI
 from tierlake.sources.landing import LANDED_FILE_PATTERN, arrow_filesystem
 
 
-def landed_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+# Spark would otherwise skip files a week older than the newest one seen.
+ANY_AGE = "36500d"
+
+# A delivery covers a month and may come in many files, in any order.
+DELIVERY_SPAN = "45 days"
+
+
+def landed_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """Landed rows as a stream, with lineage and a stable row identity.
 
     ``folder`` is a fleet's landing folder; files are taken oldest first,
-    ``files_per_batch`` per micro-batch. Adds ``file_year``, ``file_month``
+    at most ``files_per_batch`` per micro-batch. A file counts as new however old
+    its time stamp is, so backfilled deliveries are loaded too. Adds ``file_year``, ``file_month``
     and ``source_file`` from the file's path and ``_row_id`` (file path and
     row position), which is the same if a batch is replayed.
     """
@@ -48,6 +56,7 @@ def landed_stream(spark: SparkSession, folder: str, schema: StructType, files_pe
         spark.readStream.format("parquet")
         .schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .load(pattern)
     )
     rel = F.regexp_extract(F.col("_metadata.file_path"), LANDED_FILE_PATTERN, 1)
@@ -158,11 +167,12 @@ def hourly_counts(stream: DataFrame, result: str, checkpoint: str, interval: str
 
 
 def watermarked_hourly_counts(
-    stream: DataFrame, result: str, checkpoint: str, delay: str = "6 hours", interval: str | None = None
+    stream: DataFrame, result: str, checkpoint: str, delay: str = DELIVERY_SPAN, interval: str | None = None
 ) -> StreamingQuery:
     """Trips per one-hour pickup window with an event-time watermark.
 
-    The watermark trails the latest pickup seen by ``delay``; a window whose
+    The watermark trails the latest pickup seen by ``delay``, which must exceed
+    the time that the files of one delivery span; a window whose
     end falls behind it is closed and rows arriving for it afterwards are
     dropped. Repeats of a trip are dropped while the watermark still keeps
     their state. Updated windows of each batch are written to that batch's own
