@@ -25,7 +25,7 @@ from tierlake.llm.frames import add_columns, without
 
 SPACE = "▁".encode()
 STRETCH = re.compile(rb" *[^ \n]+|\n| +")
-MOST_STRETCHES = 500_000
+MOST_STRETCHES = 200_000
 ROWS = 500
 
 

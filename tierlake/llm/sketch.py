@@ -44,7 +44,8 @@ def estimate(docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.nda
     cells = min(MOST_CELLS, max(BLOCK, 1 << (2 * expected).bit_length()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashed in (h for batch in batches for h in hashes(batch)):
+        for batch in batches:
+            hashed = np.concatenate([np.zeros(0, np.uint64), *hashes(batch)])
             for row in range(DEPTH):
                 found = np.sort(_cells(hashed, row, cells))
                 if len(found) > 2:  # a third copy adds nothing

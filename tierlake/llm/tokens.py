@@ -19,7 +19,7 @@ from tierlake.llm import words as W
 # Byte-level vocabularies write printable bytes as themselves, others as characters from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LEVEL = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*PRINTABLE}))}
-MOST_WORDS = 500_000
+MOST_WORDS = 200_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 

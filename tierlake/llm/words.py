@@ -22,7 +22,7 @@ def raw(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-def slices(texts: list[bytes], size: int = 12 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: list[bytes], size: int = 3 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about ``size`` bytes together, as words take several times a text's room."""
     start = held = 0
     for end, text in enumerate(texts, 1):
