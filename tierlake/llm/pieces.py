@@ -76,6 +76,7 @@ class Encoder:
         rules.precompiled_charsmap, rules.remove_extra_whitespaces = b"", False
         self.library = SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.line = self.library.encode("\n")
+        self.surfaces = [b"?" if p.type == p.BYTE else p.piece.replace("▁", " ").encode() for p in proto.pieces]
         self.known: dict[bytes, tuple[bytes, bytes]] = {}
 
     def normalise(self, text: bytes) -> tuple[bytes, np.ndarray]:
@@ -103,26 +104,28 @@ class Encoder:
                 ids = self.library.encode(text[1:].decode()) or [self.library.piece_to_id("▁")]
             else:
                 ids = self.library.encode("\n" + text.decode())[len(self.line) :]
-            sizes, at = [], 0
-            for k, i in enumerate(ids):
-                if self.library.is_byte(i):
-                    end = at + 1
-                elif self.library.is_unknown(i):  # as much as the pieces after it leave
-                    end = len(text) - sum(len(self._surface(j)) for j in ids[k + 1 :])
-                else:
-                    end = at + len(self._surface(i))
-                    while text[at:end].replace(SPACE, b" ") != self._surface(i) and end < len(text):
-                        end += 2  # the text itself has the model's sign for a space
-                sizes.append(end - at)
-                at = end
+            sizes = [len(self.surfaces[i]) for i in ids]
+            if sum(sizes) != len(text):
+                sizes = self._sizes(ids, text)
             found = np.array(ids, np.int32).tobytes(), np.array(sizes, np.int32).tobytes()
             if len(self.known) > MOST_STRETCHES:
                 self.known.clear()
             self.known[text] = found
         return found
 
-    def _surface(self, i: int) -> bytes:
-        return self.library.id_to_piece(i).replace("▁", " ").encode()
+    def _sizes(self, ids: list[int], text: bytes) -> list[int]:
+        """Sizes where a piece is unknown or the text itself has the model's sign for a space."""
+        sizes, at = [], 0
+        for k, i in enumerate(ids):
+            if self.library.is_unknown(i):  # as much as the pieces after it leave
+                end = len(text) - sum(len(self.surfaces[j]) for j in ids[k + 1 :])
+            else:
+                end = at + len(self.surfaces[i])
+                while not self.library.is_byte(i) and text[at:end].replace(SPACE, b" ") != self.surfaces[i] and end < len(text):
+                    end += 2
+            sizes.append(end - at)
+            at = end
+        return sizes
 
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a text, and where each piece ends in its bytes."""
@@ -181,7 +184,7 @@ def decode(encoded: DataFrame, model: str, ids_column: str = "ids") -> DataFrame
             library.append(SentencePieceProcessor(model_proto=blob.value))
         out = []
         for row in ids:
-            out.append(library[0].decode(row.values.to_pylist()) if row.is_valid and len(row.values) else "")
+            out.append(library[0].decode(row.values.to_numpy().tolist()) if row.is_valid and len(row.values) else "")
         return [pa.array(out, pa.string())]
 
     return add_columns(encoded, [ids_column], "decoded string", texts)
