@@ -148,26 +148,36 @@ def test_audit_on_empty_input(spark):
     assert (row.rows_before, row.rows_after, row.removed_percent) == (0, 0, 0.0)
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [5_000_000, 0])
-def test_split_outcomes_counts(spark, max_broadcast_rows):
+def test_split_outcomes_counts(spark):
     # Three copies of one valid trip, two of an invalid one, one unique valid trip.
     rows = (
         [{"tpep_pickup_datetime": "2023-04-01 10:00", "tpep_dropoff_datetime": "2023-04-01 10:20"}] * 3
         + [{"tpep_pickup_datetime": "2023-04-01 10:00", "tpep_dropoff_datetime": "2023-04-01 09:20"}] * 2
         + [{"tpep_pickup_datetime": "2023-04-03 10:00", "tpep_dropoff_datetime": "2023-04-03 10:20"}]
     )
-    curated = trips.curate(bronze(spark, rows)).withColumn("_row_id", F.monotonically_increasing_id())
-    out = quality.split_outcomes(
-        curated, trips.rules(), trips.CURATED_COLUMNS, max_broadcast_rows=max_broadcast_rows
-    ).collect()
+    curated = trips.curate(bronze(spark, rows))
+    out = quality.split_outcomes(curated, trips.rules(), trips.CURATED_COLUMNS).collect()
     outcomes = sorted(r.outcome for r in out)
     assert outcomes == ["kept", "kept", "repeat", "repeat", "reversed", "reversed"]
-    removed = quality.split_outcomes(
-        curated, trips.rules(), trips.CURATED_COLUMNS, kept=None, max_broadcast_rows=max_broadcast_rows
-    ).collect()
+    removed = quality.split_outcomes(curated, trips.rules(), trips.CURATED_COLUMNS, kept=None).collect()
     assert sorted(r.outcome for r in removed) == ["repeat", "repeat", "reversed", "reversed"]
 
 
+def test_copies_are_written_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "COPIES_PER_TASK", 7)
+    counts = {"a": 0, "b": 1, "c": 7, "d": 8, "e": 50, None: 3}
+    out = quality.repeat_rows(spark.createDataFrame(list(counts.items()), "name string, copies long"), "copies")
+    assert out.columns == ["name"]
+    assert {r["name"]: r["count"] for r in out.groupBy("name").count().collect()} == {k: n for k, n in counts.items() if n}
+
+
+def test_cleaning_reports_its_audit(spark, small, caplog):
+    with caplog.at_level("INFO", logger=curation.__name__):
+        kept = curation.quality_clean(spark, small).count()
+    before = trips.curated_yellow(spark, small).count()
+    assert f"'rows_before': {before}, 'rows_after': {kept}" in caplog.text
+
+
 def test_discard_audit_history_is_kept_and_used(spark):
     from tierlake.sources import tables
 

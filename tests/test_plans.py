@@ -1,13 +1,12 @@
 """Physical plans: filters reach the scan, reports stay in the JVM, lookups are
-broadcast after aggregation, and quarantine labelling never gathers copies."""
+broadcast after aggregation, and the quarantine never gathers copies."""
 
 from __future__ import annotations
 
 import contextlib
 import io
 
-from tierlake.operators import quality
-from tierlake.plans import curation, reports, trips
+from tierlake.plans import curation, layers, reports, trips
 
 
 def optimized(df) -> str:
@@ -51,19 +50,20 @@ def test_zone_lookup_is_broadcast_after_aggregation(spark, small):
     assert "HashAggregate" in plan[join_at:]
 
 
-def test_quarantine_labels_broadcast_small_repeat_sets(spark, small):
-    plan = optimized(curation.rejected_rows(curation.curated_with_identity(spark, small)))
-    assert "Generate" not in plan and "Window" not in plan
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+def test_quarantine_counts_copies_without_sorting_or_joining(spark, small):
+    plan = optimized(curation.rejected_rows(trips.curated_yellow(spark, small)))
+    assert "HashAggregate" in plan and plan.count("Scan parquet") == 2  # the tree and its details
+    assert not any(node in plan for node in ("SortAggregate", "Window", "Join"))
 
 
-def test_quarantine_labels_fall_back_to_row_identity_joins(spark, small):
-    rows = curation.curated_with_identity(spark, small)
-    plan = optimized(quality.split_outcomes(rows, trips.rules(), trips.CURATED_COLUMNS, kept=None, max_broadcast_rows=0))
-    assert "Generate" not in plan and "Window" not in plan
-    keys = [line for line in plan.splitlines() if line.startswith(("Left keys", "Right keys"))]
-    assert keys and all(line.count("#") == 1 and "_row_id" in line for line in keys)
+def test_corrections_read_only_touched_months(spark, small, monkeypatch):
+    rebuilt = []
+    monkeypatch.setattr(layers.tables, "replace_partitions", lambda rows, *_, **__: rebuilt.append(rows))
+    bronze = trips.bronze_yellow(spark, small, stamp=False)
+    march = bronze.where("tpep_pickup_datetime >= '2023-03-05' AND tpep_pickup_datetime < '2023-03-06'")
+    layers.apply_corrections("silver.trips", bronze, march, march)
+    scan = next(line for line in optimized(rebuilt[0]).splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(tpep_pickup_datetime,2023-03-01" in scan and "LessThan(tpep_pickup_datetime,2023-04-01" in scan
 
 
 def test_silver_dedup_is_one_shuffle_with_partial_aggregation(spark, small):

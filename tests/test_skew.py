@@ -44,12 +44,8 @@ def test_silver_counts_match_pandas(spark, skewed):
     assert len(silver) == len(ok.drop_duplicates())
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [5_000_000, 0])
-def test_quarantine_of_hot_copies(spark, skewed, max_broadcast_rows):
-    curated = trips.curate(skewed, keep=["row_no"]).withColumnRenamed("row_no", "_row_id")
-    out = quality.split_outcomes(
-        curated, trips.rules(), trips.CURATED_COLUMNS, kept=None, max_broadcast_rows=max_broadcast_rows
-    )
+def test_quarantine_of_hot_copies(spark, skewed):
+    out = quality.split_outcomes(trips.curate(skewed), trips.rules(), trips.CURATED_COLUMNS, kept=None)
     counts = {r.outcome: r["count"] for r in out.groupBy("outcome").count().collect()}
     silver = trips.silver_rows(skewed).count()
     assert sum(counts.values()) + silver == skewed.count()

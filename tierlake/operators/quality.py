@@ -123,78 +123,50 @@ def failure_counts(df: DataFrame, rules: Sequence[Rule], by: Sequence[str], tota
     return df.groupBy(*by).agg(*aggs)
 
 
-def with_row_identity(df: DataFrame, name: str = "_row_id") -> DataFrame:
-    """Attach a stable identity to every row of a file scan.
-
-    Built from the file and the row's position in that file, it is the same
-    on every recomputation and on every retry of a lost task. The file is
-    represented by a 64-bit hash of its path, which keeps the identity at
-    16 bytes in every shuffle; the hashes of the scanned files are checked
-    for collisions first (on the file list, not the rows), and the full path
-    is used in the unlikely case of one.
+# Copies of one repeated row that a task writes at a time.
+COPIES_PER_TASK = 1_000_000
+
+
+def count_outcomes(df: DataFrame, rules: Sequence[Rule], key: Sequence[str]) -> DataFrame:
+    """Each distinct ``key`` tuple once, with its ``copies`` and the first rule it
+    fails as ``reason`` (NULL when it passes all). The rules read only ``key``."""
+    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).withColumn("reason", first_failure(rules))
+
+
+def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
+    """Every row as many times as its column ``copies`` says, without that column.
+
+    Copies are written in chunks that are dealt out to all tasks, so one row with
+    a very large number of copies doesn't keep a single task busy.
     """
-    files = df.inputFiles()
-    paths = df.sparkSession.createDataFrame([(p,) for p in files], "p string")
-    distinct_hashes = paths.agg(F.countDistinct(F.xxhash64("p"))).first()[0]
-    path = F.col("_metadata.file_path")
-    file_key = F.xxhash64(path) if distinct_hashes == len(set(files)) else path
-    return df.withColumn(name, F.struct(file_key.alias("f"), F.col("_metadata.row_index").alias("i")))
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col(copies) - 1) / COPIES_PER_TASK).cast("long"))
+    dealt = df.where(F.col(copies) > 0).withColumn("_chunk", F.explode(chunks)).repartition(*df.columns, "_chunk")
+    size = F.least(F.lit(COPIES_PER_TASK), F.col(copies) - F.col("_chunk") * COPIES_PER_TASK).cast("int")
+    return dealt.select(*[c for c in df.columns if c != copies], F.explode(F.array_repeat(F.lit(True), size)).alias("_copy")).drop("_copy")
 
 
 def split_outcomes(
     df: DataFrame,
     rules: Sequence[Rule],
     key: Sequence[str],
-    row_id: str = "_row_id",
     kept: str | None = "kept",
     repeat: str = "repeat",
     column: str = "outcome",
-    max_broadcast_rows: int = 5_000_000,
 ) -> DataFrame:
     """Label every row: the first rule it fails, else ``kept`` for one copy of
     each distinct ``key`` tuple and ``repeat`` for the other copies.
 
-    ``df`` must carry a unique ``row_id`` that is the same whenever the rows
-    are recomputed (see :func:`with_row_identity`; an id drawn after a
-    round-robin shuffle is not); the copy kept is the one with the smallest
-    id. Copies are counted per
-    tuple with a partial-then-final aggregate, so a tuple repeated a billion
-    times never gathers in one task. The tuples that do repeat, with the id
-    of their kept copy, are materialised once; when a bounded count shows
-    at most ``max_broadcast_rows`` of them they are broadcast and every row
-    is labelled in place, without shuffling the rows again. Otherwise the
-    kept ids are matched with an anti join on the unique id, which spreads
-    evenly whatever the tuples. With ``kept=None`` the kept copies are left
-    out, which gives exactly the rows that cleaning removes.
+    Returns ``key`` and the label. Copies are equal in every returned column, so
+    only their number matters: it comes from an aggregate with partial counts,
+    and the copies are written out again afterwards. With ``kept=None`` the kept
+    copies are left out, which gives exactly the rows that cleaning removes.
     """
-    from tierlake.functions.joins import fits_broadcast
-    from tierlake.session import cut_lineage
-
-    labelled = df.withColumn("_reason", first_failure(rules))
-    failing = labelled.where(F.col("_reason").isNotNull()).withColumn(column, F.col("_reason"))
-    passing = labelled.where(F.col("_reason").isNull())
-    out_cols = [*df.columns, column]
-    groups = passing.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min(row_id).alias("_keep"))
-    repeated = cut_lineage(groups.where(F.col("_n") > 1).select(*key, "_keep"))
-
-    if fits_broadcast(repeated, max_broadcast_rows):
-        lookup = F.broadcast(repeated.select(*[F.col(c).alias(f"_k_{c}") for c in key], "_keep"))
-        cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in key]
-        tagged = passing.join(lookup, cond, "left")
-        is_repeat = F.col("_keep").isNotNull() & (F.col(row_id) != F.col("_keep"))
-        labelled_passing = tagged.withColumn(column, F.when(is_repeat, F.lit(repeat)).otherwise(F.lit(kept)))
-        if kept is None:
-            labelled_passing = labelled_passing.where(is_repeat)
-        result = failing.select(*out_cols).unionByName(labelled_passing.select(*out_cols))
-        return result.drop(row_id)
-
-    keepers = passing.groupBy(*key).agg(F.min(row_id).alias(row_id)).select(row_id)
-    repeats = passing.join(keepers, on=row_id, how="left_anti").withColumn(column, F.lit(repeat))
-    parts = [failing, repeats]
-    if kept is not None:
-        firsts = passing.join(keepers, on=row_id, how="left_semi").withColumn(column, F.lit(kept))
-        parts.append(firsts)
-    result = parts[0].select(*out_cols)
-    for p in parts[1:]:
-        result = result.unionByName(p.select(*out_cols))
-    return result.drop(row_id)
+    counted = count_outcomes(df, rules, key)
+    passes = F.col("reason").isNull()
+    removed = counted.select(
+        *key,
+        F.coalesce("reason", F.lit(repeat)).alias(column),
+        (F.col("copies") - passes.cast("int")).alias("_copies"),
+    )
+    rows = repeat_rows(removed, "_copies")
+    return rows if kept is None else rows.unionByName(counted.where(passes).select(*key, F.lit(kept).alias(column)))

@@ -166,17 +166,9 @@ def share_within(
     return joined.select(*keys, name, percent(F.col(name), "_total").alias(share))
 
 
-def in_period(
-    df: DataFrame,
-    year: int,
-    month: int,
-    year_col: str = "pickup_year",
-    month_col: str = "pickup_month",
-    ts: str | None = None,
-) -> DataFrame:
-    """Rows of one year and month.
+def month_is(year: int, month: int, year_col: str = "pickup_year", month_col: str = "pickup_month", ts: str | None = None) -> Column:
+    """Whether a row is of one year and month.
 
-    On a table partitioned by the year and month columns, one folder is read.
     With ``ts``, the time column those parts come from, the same month is
     also stated as a wall-clock range, which reaches a Parquet scan as a
     pushed filter and skips row groups outside the month.
@@ -187,7 +179,15 @@ def in_period(
         end = f"{year + month // 12:04d}-{month % 12 + 1:02d}-01 00:00:00"
         c = F.col(ts)
         cond = cond & (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
-    return df.where(cond)
+    return cond
+
+
+def in_period(df: DataFrame, year: int, month: int, year_col: str = "pickup_year", month_col: str = "pickup_month", ts: str | None = None) -> DataFrame:
+    """Rows of one year and month (see :func:`month_is`).
+
+    On a table partitioned by the year and month columns, one folder is read.
+    """
+    return df.where(month_is(year, month, year_col, month_col, ts))
 
 
 def preview(df: DataFrame, order: Sequence[str], n: int = 10) -> DataFrame:

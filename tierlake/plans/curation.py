@@ -8,15 +8,22 @@ per-delivery statistics of rule failures.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.columns import percent
 from tierlake.operators import quality
 from tierlake.plans import trips
+from tierlake.plans.layers import observed_clean
 from tierlake.plans.trips import CURATED_COLUMNS, CURATED_SQL, SILVER_SQL, WINDOW_END, WINDOW_START
+from tierlake.session import cut_lineage
 from tierlake.sources import tables
 
+log = logging.getLogger(__name__)
+
 # Time rules as SQL predicates, one per rule, in the order they are checked.
 NULL_TIME_SQL = "tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL"
 REVERSED_SQL = "tpep_dropoff_datetime < tpep_pickup_datetime"
@@ -91,13 +98,12 @@ DEDUP_ROWS_SQL = f"SELECT DISTINCT * FROM ({CURATED_SQL}) c"
 def quality_clean(spark: SparkSession, root: str) -> DataFrame:
     """The cleaning as a whole: distinct curated rows passing every time rule.
 
-    The returned DataFrame carries an observation of the rows before and
-    after cleaning, readable once an action has run (see
-    :func:`tierlake.plans.layers.observed_clean`).
+    The rows before and after cleaning and the percent removed are logged. They
+    are counted while the cleaned rows are written to the shared folder.
     """
-    from tierlake.plans.layers import observed_clean
-
-    cleaned, _ = observed_clean(_curated(spark, root))
+    cleaned, audit = observed_clean(_curated(spark, root))
+    cleaned = cut_lineage(cleaned)
+    log.info("cleaning: %s", audit.summary())
     return cleaned
 
 
@@ -130,23 +136,13 @@ SELECT *, COUNT(*) AS copies FROM ({CURATED_SQL}) c GROUP BY ALL HAVING COUNT(*)
 """
 
 
-def rejected_rows(curated_with_id: DataFrame) -> DataFrame:
+def rejected_rows(curated: DataFrame) -> DataFrame:
     """Every curated row that cleaning removes, with the reason.
 
     A tuple failing a rule gives all its copies with the first failed rule;
-    a passing tuple gives all copies but one with reason 'repeat'. The input
-    must carry a unique ``_row_id`` (see
-    :func:`tierlake.operators.quality.with_row_identity`).
+    a passing tuple gives all copies but one with reason 'repeat'.
     """
-    return quality.split_outcomes(
-        curated_with_id, trips.rules(), CURATED_COLUMNS, kept=None, column="reason"
-    )
-
-
-def curated_with_identity(spark: SparkSession, root: str) -> DataFrame:
-    """Curated yellow trips carrying a stable per-row identity."""
-    landed = quality.with_row_identity(trips.landed_yellow(spark, root))
-    return trips.curate(trips.conform_landed(landed, keep=["_row_id"]), keep=["_row_id"])
+    return quality.split_outcomes(curated, trips.rules(), CURATED_COLUMNS, kept=None, column="reason")
 
 
 def rejected_rows_with_reason(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +152,7 @@ def rejected_rows_with_reason(spark: SparkSession, root: str) -> DataFrame:
     stored table is returned; its count plus the silver count equals the
     curated count.
     """
-    rejected = rejected_rows(curated_with_identity(spark, root))
+    rejected = rejected_rows(_curated(spark, root))
     ns = tables.fresh_namespace(spark, "quarantine")
     return tables.publish(rejected, f"{ns}.rejected_trips", partition_by=("reason",))
 
@@ -220,13 +216,13 @@ def audit_discard_rates(curated_by_delivery: DataFrame, audit_table: str) -> Dat
     periods this load audited.
     """
     spark = curated_by_delivery.sparkSession
-    audit = discard_rates(curated_by_delivery).withColumn("audited_at", F.current_timestamp())
+    loaded_at = F.lit(dt.datetime.now(dt.timezone.utc))
     tables.ensure_namespace(spark, audit_table)
-    audit.write.mode("append").format("parquet").saveAsTable(audit_table)
+    discard_rates(curated_by_delivery).withColumn("audited_at", loaded_at).write.mode("append").format("parquet").saveAsTable(audit_table)
     spark.catalog.refreshTable(audit_table)
-    flags = flag_discard_rates(spark.table(audit_table))
-    periods = audit.select("file_year", "file_month")
-    return flags.join(periods, on=["file_year", "file_month"], how="left_semi").select(
+    history = spark.table(audit_table)
+    periods = history.where(F.col("audited_at") == loaded_at).select("file_year", "file_month")
+    return flag_discard_rates(history).join(periods, on=["file_year", "file_month"], how="left_semi").select(
         "file_year", "file_month", "rows_in", "rows_failed", "fail_percent", "flagged"
     ).orderBy("file_year", "file_month")
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.operators import quality
+from tierlake.operators import quality, reports
 from tierlake.plans import trips
 from tierlake.plans.trips import (
     BRONZE_COLUMNS,
@@ -208,10 +210,10 @@ def apply_corrections(
     touched = _touched_partitions(trips.curate(replaced).unionByName(trips.curate(replacement)))
     if not touched:
         return tables.read_table(bronze.sparkSession, silver_table)
-    wanted = F.lit(False)
-    for t in touched:
-        wanted = wanted | ((F.col("pickup_year") == t["pickup_year"]) & (F.col("pickup_month") == t["pickup_month"]))
-    rebuilt = trips.silver_rows(bronze).where(wanted).select(*SILVER_COLUMNS)
+    silver = trips.silver_rows(bronze)
+    # Months are also stated as pickup times, so that the scan skips all others.
+    months = [reports.month_is(t["pickup_year"], t["pickup_month"], ts="tpep_pickup_datetime") for t in touched]
+    rebuilt = silver.where(reduce(or_, months)).select(*SILVER_COLUMNS)
     return tables.replace_partitions(rebuilt, silver_table, drop_if_empty=touched)
 
 

@@ -43,13 +43,12 @@ DELIVERY_SPAN = "45 days"
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
-    """Landed rows as a stream, with lineage and a stable row identity.
+    """Landed rows as a stream, with their lineage.
 
     ``folder`` is a fleet's landing folder; files are taken oldest first,
     at most ``files_per_batch`` per micro-batch. A file counts as new however old
     its time stamp is, so backfilled deliveries are loaded too. Adds ``file_year``, ``file_month``
-    and ``source_file`` from the file's path and ``_row_id`` (file path and
-    row position), which is the same if a batch is replayed.
+    and ``source_file`` from the file's path.
     """
     pattern = f"{folder.rstrip('/')}/year=*/month=*/*.parquet"
     src = (
@@ -67,7 +66,6 @@ def landed_stream(spark: SparkSession, folder: str, schema: StructType, files_pe
         F.regexp_extract(rel, r"^year=([0-9]+)/", 1).cast("int").alias("file_year"),
         F.regexp_extract(rel, r"/month=([0-9]+)/", 1).cast("int").alias("file_month"),
         F.concat(F.lit(prefix), rel).alias("source_file"),
-        F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i")).alias("_row_id"),
     )
 
 
@@ -89,8 +87,8 @@ def _run(writer, checkpoint: str, interval: str | None = None) -> StreamingQuery
     return query
 
 
-def _curated(stream: DataFrame, keep=()) -> DataFrame:
-    return trips.curate(trips.conform_landed(stream, keep=keep), keep=keep)
+def _curated(stream: DataFrame) -> DataFrame:
+    return trips.curate(trips.conform_landed(stream))
 
 
 # ------------------------------------------------------------ bronze
@@ -103,7 +101,7 @@ def ingest_bronze(stream: DataFrame, sink: str, checkpoint: str, interval: str |
     batch in its metadata log, so each file's rows are stored exactly once
     even if the job stops mid-batch; read the sink with ``spark.read``.
     """
-    bronze = trips.bronze_rows(stream.drop("_row_id")).select(*trips.BRONZE_COLUMNS)
+    bronze = trips.bronze_rows(stream).select(*trips.BRONZE_COLUMNS)
     writer = bronze.writeStream.format("parquet").option("path", sink).partitionBy(*trips.BRONZE_PARTITIONS)
     return _run(writer, checkpoint, interval)
 
@@ -228,47 +226,42 @@ def quality_split(stream: DataFrame, kept: str, quarantine: str, checkpoint: str
     the passing rows, the first copy of a 9-tuple ever seen is kept and every
     other copy is quarantined as 'repeat'. "Ever seen" is answered by the
     kept rows of earlier batches in the same pickup months (equal tuples
-    share their pickup time); within a batch the copy with the smallest row
-    identity is kept (an aggregate and an anti join on the unique id, so a
-    much repeated trip is never gathered in one task). Kept rows are
+    share their pickup time). A batch is counted per tuple first, so a much
+    repeated trip is never gathered in one task. Kept rows are
     partitioned by pickup year, month and batch id and quarantined rows by
     batch id; a replayed batch overwrites exactly its own partitions.
     """
-    curated = trips.with_calendar(_curated(stream, keep=["_row_id"]))
-    cols = [*SILVER_COLUMNS, "_row_id"]
+    curated = _curated(stream)
     kept_schema = ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in curated.select(*SILVER_COLUMNS).schema.fields
+        f"{f.name} {f.dataType.simpleString()}" for f in trips.with_calendar(curated).select(*SILVER_COLUMNS).schema.fields
     ) + ", batch_id int"
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*cols).persist()
-        reason = quality.first_failure(trips.rules())
-        labelled = rows.withColumn("outcome", reason)
-        failing = labelled.where(F.col("outcome").isNotNull())
-        passing = labelled.where(F.col("outcome").isNull()).drop("outcome")
-        months = [tuple(r) for r in passing.select(*SILVER_PARTITIONS).distinct().collect()]
-        earlier = _earlier_kept(spark, kept, kept_schema, batch_id, months).select(*CURATED_COLUMNS)
-        match = [passing[c].eqNullSafe(earlier[c]) for c in CURATED_COLUMNS]
-        seen = passing.join(earlier, match, "left_semi").withColumn("outcome", F.lit("repeat"))
-        fresh = passing.join(earlier, match, "left_anti")
-        firsts = fresh.groupBy(*CURATED_COLUMNS).agg(F.min("_row_id").alias("_row_id")).select("_row_id")
-        keep_rows = fresh.join(firsts, "_row_id", "left_semi")
-        repeats = fresh.join(firsts, "_row_id", "left_anti").withColumn("outcome", F.lit("repeat"))
-        out_cols = [*SILVER_COLUMNS, "outcome"]
+        counted = trips.with_calendar(quality.count_outcomes(batch, trips.rules(), CURATED_COLUMNS)).persist()
+        passes = F.col("reason").isNull()
+        months = [tuple(r) for r in counted.where(passes).select(*SILVER_PARTITIONS).distinct().collect()]
+        earlier = _earlier_kept(batch.sparkSession, kept, kept_schema, batch_id, months).select(*CURATED_COLUMNS)
+        match = [counted[c].eqNullSafe(earlier[c]) for c in CURATED_COLUMNS]
+        labelled = counted.join(earlier.withColumn("_seen", F.lit(True)), match, "left").select(
+            *[counted[c] for c in counted.columns], (passes & F.col("_seen").isNull()).alias("_first")
+        )
         (
-            keep_rows.select(*SILVER_COLUMNS)
-            .withColumn("batch_id", F.lit(batch_id))
+            labelled.where("_first")
+            .select(*SILVER_COLUMNS, F.lit(batch_id).alias("batch_id"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*SILVER_PARTITIONS, "batch_id")
             .parquet(kept)
         )
-        rejected = failing.select(*out_cols).unionByName(seen.select(*out_cols)).unionByName(repeats.select(*out_cols))
-        rejected.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        rows.unpersist()
+        removed = labelled.select(
+            *SILVER_COLUMNS,
+            F.coalesce("reason", F.lit("repeat")).alias("outcome"),
+            (F.col("copies") - F.col("_first").cast("int")).alias("_copies"),
+        )
+        quality.repeat_rows(removed, "_copies").write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        counted.unpersist()
 
-    return _run(curated.select(*cols).writeStream.foreachBatch(route), checkpoint, interval)
+    return _run(curated.writeStream.foreachBatch(route), checkpoint, interval)
 
 
 def split_outcomes(spark: SparkSession, kept: str, quarantine: str) -> DataFrame:
