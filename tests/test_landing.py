@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tierlake.operators.schema import MissingColumnsError
 from tierlake.plans.trips import TRIP_SCHEMA
 from tierlake.sources import landing
 
@@ -129,3 +130,28 @@ def test_spark_names_of_object_stores():
     assert landing.arrow_uri("s3a://bucket/key") == "s3://bucket/key"
     assert landing.arrow_uri("file:/a/b") == landing.arrow_uri("file:///a/b") == "file:///a/b"
     assert landing.arrow_uri("/a/s3a://b") == "/a/s3a://b"
+
+
+def test_every_schema_of_a_folder_counts(spark, landed_folder):
+    found = landing.file_schemas(spark, [f"{landed_folder}/landing/yellow_tripdata/year=*/month=*/*.parquet"])
+    assert len(found) == 5
+    assert sum("unknown_fee" in s.names for s in found) == 1
+
+
+def test_load_names_every_missing_column(spark, landed_folder):
+    with pytest.raises(MissingColumnsError) as err:
+        landing.read_landing(spark, f"{landed_folder}/landing/yellow_tripdata", TRIP_SCHEMA, required=["vendorid", "airport_fee", "trip_distance"])
+    assert sum("trip_distance" in m for m in err.value.missing) == 5
+    assert [m for m in err.value.missing if "airport_fee" in m and "month=03" in m] and "vendorid" not in str(err.value).lower().split("(")[0]
+
+
+def test_fetch_command_lands_each_month_once(spark, tmp_path):
+    (tmp_path / "from").mkdir()
+    for month in ("2022-12", "2023-01", "2023-02"):
+        (tmp_path / f"from/yellow_tripdata_{month}.parquet").write_bytes(month.encode())  # made up, never read as Parquet
+    manifest = landing.monthly_manifest(spark, "yellow_tripdata", "2022-12", "2023-01")
+    for status in ("copied", "skipped"):
+        rows = landing.run_fetch(manifest, str(tmp_path / "from"), str(tmp_path / "to"), unsized=True).collect()
+        assert sorted((r.file_year, r.file_month, r.status) for r in rows) == [(2022, 12, status), (2023, 1, status)]
+    landed = tmp_path / "to/yellow_tripdata/year=2023/month=01/yellow_tripdata_2023-01.parquet"
+    assert landed.read_bytes() == b"2023-01"

@@ -3,10 +3,12 @@
     python -m tierlake refresh --input /data/taxi --bronze bronze.yellow_trips --silver silver.yellow_trips
     python -m tierlake report monthly_total_average --input /data/taxi [--output /out/monthly]
     python -m tierlake reports
+    python -m tierlake fetch --source https://files.example/trips --landing /data/landing --fleet yellow_tripdata --from 2023-01 --to 2023-05
     python -m tierlake ingest --landing /data/landing/yellow_tripdata --bronze /lake/bronze --checkpoint /lake/_checkpoints/bronze [--interval "5 minutes"]
 
 ``refresh`` rebuilds bronze from the landed yellow trips and silver from the
-stored bronze table. ``ingest`` appends newly landed files to a bronze
+stored bronze table. ``fetch`` copies a fleet's monthly files that aren't there
+yet into the landing area. ``ingest`` appends newly landed files to a bronze
 folder, each file once, as a scheduled run or, with ``--interval``, as a
 continuously running stream. ``report`` runs one report and shows it, or writes it as
 Parquet with ``--output``. The session comes from the environment
@@ -19,7 +21,7 @@ import argparse
 import sys
 
 from tierlake.plans import analytics, curation, fleets, landed, layers, operations, reports, trips
-from tierlake.sources.landing import read_landing
+from tierlake.sources import landing
 
 REPORT_MODULES = (reports, curation, landed, fleets, analytics, operations)
 
@@ -31,7 +33,7 @@ def _reports() -> dict:
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
                 code = getattr(fn, "__code__", None)
-                if code is not None and code.co_varnames[: code.co_argcount] == ("spark", "root"):
+                if code is not None and code.co_varnames[: code.co_argcount] == ("spark", "root") and fn.__annotations__.get("return") == "DataFrame":
                     found[name] = fn
     return found
 
@@ -50,6 +52,12 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--input", required=True)
     q.add_argument("--output", help="write the result here as Parquet instead of showing it")
     sub.add_parser("reports", help="list the reports")
+    f = sub.add_parser("fetch", help="copy a publisher's monthly files to the landing area")
+    f.add_argument("--source", required=True, help="folder, filesystem URI or HTTP(S) address that holds the files")
+    f.add_argument("--landing", required=True, help="landing area; a folder per fleet is made in it")
+    f.add_argument("--fleet", default="yellow_tripdata", help="start of the file names")
+    f.add_argument("--from", dest="first", required=True, help="first month, YYYY-MM")
+    f.add_argument("--to", dest="last", required=True, help="last month, YYYY-MM")
     g = sub.add_parser("ingest", help="append newly landed files to bronze")
     g.add_argument("--landing", required=True, help="a fleet's landing folder (year=/month= inside)")
     g.add_argument("--bronze", required=True, help="bronze folder the file sink writes")
@@ -64,6 +72,10 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tierlake-{args.command}").getOrCreate()
+    if args.command == "fetch":
+        manifest = landing.monthly_manifest(spark, args.fleet, args.first, args.last)
+        landing.run_fetch(manifest, args.source, args.landing, unsized=True).orderBy("file_name").show(1000, truncate=False)
+        return 0
     if args.command == "ingest":
         from tierlake.streaming import files
 
@@ -74,7 +86,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "refresh":
         if args.landing:
-            landed_rows = read_landing(spark, args.landing, trips.TRIP_SCHEMA)
+            landed_rows = landing.read_landing(spark, args.landing, trips.TRIP_SCHEMA, required=trips.REQUIRED_COLUMNS)
         else:
             landed_rows = trips.landed_yellow(spark, args.input)
         stored = layers.refresh(landed_rows, args.bronze, args.silver)

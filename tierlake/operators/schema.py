@@ -180,8 +180,9 @@ def drift_rows(
 DRIFT_SCHEMA = "table_name string, column_name string, issue string, source_type string"
 
 
-def drift_report(spark: SparkSession, tables: dict[str, DataFrame], canonical: StructType, ignore: Iterable[str] = ()) -> DataFrame:
-    """Schema drift of several tables against ``canonical`` as a DataFrame."""
+def drift_report(spark: SparkSession, tables: dict[str, Sequence[StructType]], canonical: StructType, ignore: Iterable[str] = ()) -> DataFrame:
+    """Drift of several tables against ``canonical``, each with the schemas of its
+    files. What several schemas of a table have in common is reported once."""
     ignore = list(ignore)
-    rows = [r for name, df in tables.items() for r in drift_rows(name, df.schema, canonical, ignore)]
-    return spark.createDataFrame(rows, DRIFT_SCHEMA)
+    rows = [r for name, schemas in tables.items() for one in schemas for r in drift_rows(name, one, canonical, ignore)]
+    return spark.createDataFrame(list(dict.fromkeys(rows)), DRIFT_SCHEMA)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierlake.functions.columns import normalized_flag, percent
 from tierlake.operators import quality, reports, schema
@@ -54,10 +55,13 @@ def conform_trip_schema(spark: SparkSession, root: str) -> DataFrame:
 CONFORM_TRIP_SCHEMA_SQL = "SELECT * EXCLUDE (year, month, _source_file) FROM (" + CONFORMED_REDELIVERY_SQL + ") r"
 
 
+def _file_schemas(spark: SparkSession, root: str) -> dict[str, list[StructType]]:
+    return {name: landing.file_schemas(spark, [trips.table_path(root, name)]) for name in TRIP_TABLES}
+
+
 def landing_schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every missing, extra, re-cased or re-typed column of each trip table."""
-    frames = {name: trips.read(spark, root, name) for name in TRIP_TABLES}
-    return schema.drift_report(spark, frames, TRIP_SCHEMA, ignore=LANDED_LINEAGE)
+    """Every missing, extra, re-cased or re-typed column in any file of each trip table."""
+    return schema.drift_report(spark, _file_schemas(spark, root), TRIP_SCHEMA, ignore=LANDED_LINEAGE)
 
 
 # Spark type names of the engine-side column types of the input tables.
@@ -91,13 +95,14 @@ UNION ALL SELECT s.table_name, s.name, 'extra', s.type FROM src s
 
 
 def missing_required(spark: SparkSession, root: str) -> DataFrame:
-    """(table_name, missing_column) for each required column a table cannot supply."""
+    """(table_name, missing_column) for each required column that some file of a table lacks."""
     rows = [
         (name, column)
-        for name in TRIP_TABLES
-        for column in schema.missing_columns(trips.read(spark, root, name), trips.REQUIRED_COLUMNS)
+        for name, schemas in _file_schemas(spark, root).items()
+        for one in schemas
+        for column in schema.missing_columns(one, trips.REQUIRED_COLUMNS)
     ]
-    return spark.createDataFrame(rows, "table_name string, missing_column string")
+    return spark.createDataFrame(list(dict.fromkeys(rows)), "table_name string, missing_column string")
 
 
 def check_required(spark: SparkSession, root: str) -> None:

@@ -113,14 +113,36 @@ def _copy_one(source: str, target: str) -> tuple[int, str]:
 FETCH_SCHEMA = "file_year int, file_month int, file_name string, target string, size_bytes bigint, status string"
 
 
-def fetch(manifest: DataFrame, source_root: str, landing_root: str, tasks: int | None = None) -> DataFrame:
+def monthly_manifest(spark: SparkSession, fleet: str, first: str, last: str) -> DataFrame:
+    """The files that a publisher announces for a fleet, one for each month from
+    ``first`` to ``last`` (``YYYY-MM``), for :func:`fetch`.
+
+    Publishers keep all files in one folder, so each has its name there as
+    ``source_name``. Sizes aren't known beforehand.
+    """
+    months = F.sequence(F.lit(f"{first}-01").cast("date"), F.lit(f"{last}-01").cast("date"), F.expr("INTERVAL 1 MONTH"))
+    found = spark.range(1).select(F.explode(months).alias("m"))
+    source = F.concat(F.lit(f"{fleet}_"), F.date_format("m", "yyyy-MM"), F.lit(".parquet"))
+    return found.select(
+        F.year("m").alias("file_year"),
+        F.month("m").alias("file_month"),
+        F.concat(F.lit(f"{fleet}/"), F.date_format("m", "'year='yyyy'/month='MM'/'"), source).alias("file_name"),
+        F.lit(None).cast("bigint").alias("size_bytes"),
+        source.alias("source_name"),
+    )
+
+
+def fetch(manifest: DataFrame, source_root: str, landing_root: str, tasks: int | None = None, unsized: bool = False) -> DataFrame:
     """Copy announced files, byte for byte, into the landing area.
 
     ``manifest`` has ``file_year``, ``file_month``, ``file_name`` (the path of
     the file under both roots, ``.../year=YYYY/month=MM/<file>``) and
     ``size_bytes``. ``source_root`` may be a folder, a filesystem URI or an
-    HTTP(S) base URL; each file is streamed in chunks, never held whole. Entries without a size are announced but not yet
-    available; they are reported as 'pending' and not attempted. Files
+    HTTP(S) base URL; each file is streamed in chunks, never held whole. A
+    ``source_name`` column, if there is one, names the file under
+    ``source_root``. Entries without a size are announced but not yet
+    available; they are reported as 'pending' and, unless ``unsized`` is set,
+    not attempted. Files
     already present are 'skipped'; the others are 'copied'. Copies run in
     parallel on the executors; any failed copy fails the job, so the run
     stops. Returns one status row per distinct file.
@@ -128,7 +150,8 @@ def fetch(manifest: DataFrame, source_root: str, landing_root: str, tasks: int |
     spark = manifest.sparkSession
     src_root, dst_root = source_root.rstrip("/"), landing_root.rstrip("/")
     # A file may be announced first without a size and again once it is available.
-    entries = manifest.groupBy("file_name").agg(*(F.max(c).alias(c) for c in ("file_year", "file_month", "size_bytes")))
+    named = manifest if "source_name" in manifest.columns else manifest.withColumn("source_name", F.col("file_name"))
+    entries = named.groupBy("file_name").agg(*(F.max(c).alias(c) for c in ("file_year", "file_month", "size_bytes", "source_name")))
     n = tasks or spark.sparkContext.defaultParallelism
 
     def copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,10 +159,10 @@ def fetch(manifest: DataFrame, source_root: str, landing_root: str, tasks: int |
             out = []
             for row in pdf.itertuples(index=False):
                 target = f"{dst_root}/{row.file_name}"
-                if pd.isna(row.size_bytes):
+                if pd.isna(row.size_bytes) and not unsized:
                     out.append((row.file_year, row.file_month, row.file_name, target, None, "pending"))
                     continue
-                size, status = _copy_one(f"{src_root}/{row.file_name}", target)
+                size, status = _copy_one(f"{src_root}/{row.source_name}", target)
                 out.append((row.file_year, row.file_month, row.file_name, target, size, status))
             yield pd.DataFrame(out, columns=["file_year", "file_month", "file_name", "target", "size_bytes", "status"])
 
@@ -167,11 +190,19 @@ def _footer_schemas(spark: SparkSession, files: DataFrame) -> DataFrame:
     return files.select("path").mapInPandas(read_footers, "path string, schema string")
 
 
+def file_schemas(spark: SparkSession, paths: Sequence[str]) -> list[StructType]:
+    """The distinct schemas of all Parquet files under ``paths``, from their footers."""
+    listing = _listing(spark, list(paths)).where(F.col("path").endswith(".parquet"))
+    examples = _footer_schemas(spark, listing).groupBy("schema").agg(F.min("path").alias("path")).collect()
+    return [spark.read.parquet(r["path"]).schema for r in sorted(examples, key=lambda r: r["path"])]
+
+
 def read_drifted(
     spark: SparkSession,
     paths: Sequence[str],
     conform_to: StructType,
     keep: Sequence[str] = (),
+    required: Sequence[str] = (),
 ) -> DataFrame:
     """Read Parquet files whose schemas drift as one relation under ``conform_to``.
 
@@ -181,9 +212,10 @@ def read_drifted(
     dropped); the groups are then stacked by name. The plan therefore grows
     with the number of distinct schemas, not of files. ``keep`` names
     columns carried unchanged (they must exist in every file). Every row of
-    every file is kept. Raises :class:`NoLandedFilesError` without input.
+    every file is kept. Raises :class:`NoLandedFilesError` without input, and
+    one error that names all ``required`` columns that some file lacks.
     """
-    from tierlake.operators.schema import conform
+    from tierlake.operators.schema import MissingColumnsError, conform, missing_columns
 
     listing = _listing(spark, list(paths)).where(F.col("path").endswith(".parquet"))
     groups = (
@@ -194,23 +226,24 @@ def read_drifted(
     )
     if not groups:
         raise NoLandedFilesError(f"no Parquet file in {list(paths)}")
-    frames = []
-    for group in sorted(groups, key=lambda g: g["files"][0]):
-        df = spark.read.parquet(*group["files"])
-        frames.append(conform(df, conform_to, keep=keep))
+    scans = [(g["files"][0], spark.read.parquet(*g["files"])) for g in sorted(groups, key=lambda g: g["files"][0])]
+    missing = [f"{column} ({file})" for file, df in scans for column in missing_columns(df, required)]
+    if missing:
+        raise MissingColumnsError(missing, where="landed files")
+    frames = [conform(df, conform_to, keep=keep) for _, df in scans]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def read_landing(spark: SparkSession, folder: str, conform_to: StructType) -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, conform_to: StructType, required: Sequence[str] = ()) -> DataFrame:
     """Read a landing folder's files as conformed rows with their lineage.
 
     ``file_year`` and ``file_month`` come from the folder names and
     ``source_file`` is the file's path relative to the landing root's parent
     folders (``.../year=YYYY/month=MM/<file>``); nothing is taken from the
-    data.
+    data. Fails if a file lacks one of the ``required`` columns.
     """
     pattern = f"{folder.rstrip('/')}/year=*/month=*/*.parquet"
-    rows = read_drifted(spark, [pattern], conform_to, keep=["_metadata"])
+    rows = read_drifted(spark, [pattern], conform_to, keep=["_metadata"], required=required)
     rel = F.regexp_extract(F.col("_metadata.file_path"), LANDED_FILE_PATTERN, 1)
     base = folder.rstrip("/").split("/")
     prefix = "/".join(base[-2:]) + "/" if len(base) >= 2 else ""
@@ -222,7 +255,7 @@ def read_landing(spark: SparkSession, folder: str, conform_to: StructType) -> Da
     )
 
 
-def run_fetch(manifest: DataFrame, source_root: str, landing_root: str) -> DataFrame:
+def run_fetch(manifest: DataFrame, source_root: str, landing_root: str, unsized: bool = False) -> DataFrame:
     """Run :func:`fetch` once and return its status rows.
 
     The status is checkpointed to the shared folder as the copies run, so
@@ -230,4 +263,4 @@ def run_fetch(manifest: DataFrame, source_root: str, landing_root: str) -> DataF
     """
     from tierlake.session import cut_lineage
 
-    return cut_lineage(fetch(manifest, source_root, landing_root))
+    return cut_lineage(fetch(manifest, source_root, landing_root, unsized=unsized))
