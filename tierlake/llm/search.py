@@ -2,11 +2,12 @@
 
 Vectors are split into blocks. In a block, every dimension has its rows sorted into
 posting segments by quantised value. For a query, a segment's impact is the most
-that its rows can gain there; segments are processed from the largest impact down,
-which adds up lower bounds of the scores. What a row can still gain is bounded by
-the impacts that are left. Once few rows can reach the k-th best lower bound, only
-those are scored exactly. If that never happens, all segments are processed, so
-the result is exact in any case.
+that its rows can gain there. Segments are processed in ``PASSES`` levels of impact,
+the highest first, which adds up lower bounds of the scores; one matrix product does
+so for many queries. What a row can still gain is bounded by the impacts that are
+left. Once few rows can reach the k-th best lower bound, the query needs no further
+pass. Rows that can still reach it are scored exactly, few or many, so the result is
+exact in any case.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.window import Window
 
 LEVELS = 16
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 1024
-STEP = 32
+PASSES, TOGETHER = 2, 128
 
 
 class Index:
@@ -28,48 +29,64 @@ class Index:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order].astype(np.int64)
-        self.rows, self.dims, self.low, self.high = [], [], [], []
-        for dim, values in enumerate(self.vectors.T):
-            order = np.argsort(values, kind="stable")
-            edges = np.linspace(values[order[0]], values[order[-1]] + 1, LEVELS + 1)
-            cuts = np.searchsorted(values[order], edges)
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                if a < b:
-                    self.rows.append(order[a:b])
-                    self.dims.append(dim)
-                    self.low.append(values[order[a]])
-                    self.high.append(values[order[b - 1]])
-        self.dims, self.low, self.high = map(np.array, (self.dims, self.low, self.high))
-
-    def search(self, query: np.ndarray, k: int, own: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best rows but ``own``; ties go to the smaller id."""
-        query = query.astype(np.int64)
-        ends = np.stack([self.low * query[self.dims], self.high * query[self.dims]])
-        floor = np.full(len(query), np.iinfo(np.int64).max)
-        np.minimum.at(floor, self.dims, ends.min(0))
-        least, most = ends.min(0) - floor[self.dims], ends.max(0) - floor[self.dims]
-        order = np.argsort(-most, kind="stable")
-        # What a row can still gain in each dimension: the best of its segments not yet processed.
-        sums = np.zeros(len(self.ids), np.int64)
-        slack = np.zeros(len(self.ids), np.int64)
-        near = np.arange(len(self.ids))
-        for start in range(0, len(order), STEP):
-            for segment in order[start : start + STEP]:
-                sums[self.rows[segment]] += least[segment]
-                slack[self.rows[segment]] += most[segment] - least[segment]
-            left = np.zeros(len(query), np.int64)
-            rest = order[start + STEP :]
-            np.maximum.at(left, self.dims[rest], most[rest])
-            if len(sums) > k + 1:
-                # One more than k, as the query's own row may be among the best.
-                bound = np.partition(sums, len(sums) - k - 1)[len(sums) - k - 1]
-                near = np.flatnonzero(sums + slack + left.sum() >= bound)
-            if len(near) <= max(4 * k, len(self.ids) // 50):
+        rows, low, high, self.first = [], [], [], []
+        for values in self.vectors.T:
+            self.first.append(len(low))
+            level = (values - values.min()) * LEVELS // (values.max() - values.min() + 1)
+            for one in np.unique(level):
+                rows.append(own := level == one)
+                low.append(values[own].min())
+                high.append(values[own].max())
+        self.low, self.high = np.array(low), np.array(high)
+        self.members = np.array(rows, np.float32)
+        self.largest = int(np.abs(self.vectors).max())
+
+    def search(self, queries: np.ndarray, k: int, own: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per query the ids and scores of the ``k`` best rows but its own; ties go to the smaller id."""
+        queries = queries.astype(np.int64)
+        # Sums of whole numbers are exact in floating point below these limits.
+        most = 2 * self.largest * int(np.abs(queries).max()) * queries.shape[1]
+        members = self.members if most < 1 << 24 else self.members.astype(np.float64)
+        vectors = self.vectors.astype(np.float64) if most < 1 << 53 else self.vectors
+        found = []
+        for start in range(0, len(queries), TOGETHER):
+            part = queries[start : start + TOGETHER]
+            for query, near, name in zip(part, self._possible(part, k, members), own[start : start + TOGETHER], strict=True):
+                near = near[self.ids[near] != name]
+                scores = ((vectors if len(near) > len(vectors) // 2 else vectors[near]) @ query.astype(vectors.dtype)).astype(np.int64)
+                scores = scores[near] if len(scores) > len(near) else scores
+                if len(near) > k:
+                    best = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
+                    near, scores = near[best], scores[best]
+                best = np.lexsort((self.ids[near], -scores))[:k]
+                found.append((self.ids[near][best], scores[best]))
+        return found
+
+    def _possible(self, queries: np.ndarray, k: int, members: np.ndarray) -> list[np.ndarray]:
+        """Per query the rows that may be among its ``k`` best."""
+        dims = np.repeat(np.arange(queries.shape[1]), np.diff([*self.first, len(self.low)]))
+        ends = np.stack([self.low * queries[:, dims], self.high * queries[:, dims]])
+        floor = np.minimum.reduceat(ends.min(0), self.first, axis=1)[:, dims]
+        least, most = ends.min(0) - floor, ends.max(0) - floor
+        width = np.maximum.reduceat(most - least, self.first, axis=1)
+        level = most * PASSES // (most.max(1, keepdims=True) + 1)
+        near = [np.arange(len(self.ids))] * len(queries)
+        sums = np.zeros((len(queries), len(self.ids)), members.dtype)
+        active = np.arange(len(queries) if len(self.ids) > k + 1 else 0)
+        for at in reversed(range(PASSES)):
+            if not len(active):
                 break
-        near = near[self.ids[near] != own] if own is not None else near
-        scores = self.vectors[near] @ query
-        best = np.lexsort((self.ids[near], -scores))[:k]
-        return self.ids[near][best], scores[best]
+            now = level[active] == at
+            sums[active] += np.where(now, least[active], 0).astype(members.dtype) @ members
+            # In each dimension a row still gains the rest of its segment, or a whole one of those left.
+            left = np.maximum.reduceat(np.where(level[active] < at, most[active], 0), self.first, axis=1)
+            gain = np.maximum(left, width[active]).sum(1)
+            # One more than k, as the query's own row may be among the best.
+            bounds = np.partition(sums[active], len(self.ids) - k - 1, axis=1)[:, len(self.ids) - k - 1]
+            for i, bound, more in zip(active, bounds, gain, strict=True):
+                near[i] = np.flatnonzero(sums[i] >= bound - more)
+            active = active[[len(near[i]) > max(4 * k, len(self.ids) // 50) for i in active]]
+        return near
 
 
 def quantise(vectors: DataFrame, scale: int = 256, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -106,8 +123,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         out = []
         if len(rows) and len(wanted):
             index = Index(rows["id"].to_numpy(), np.stack(rows["vector"]))
-            for query, vector in zip(wanted["id"], wanted["vector"], strict=True):
-                ids, scores = index.search(np.asarray(vector), k, query)
+            results = index.search(np.stack(wanted["vector"]), k, wanted["id"].to_numpy())
+            for query, (ids, scores) in zip(wanted["id"], results, strict=True):
                 out.append(pd.DataFrame({"query_id": query, "vec_id": ids, "score": scores}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
