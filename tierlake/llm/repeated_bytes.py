@@ -153,7 +153,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str = "
             if not whole and not single:
                 out.append((len(text), 0, 0, text))
                 continue
-            starts = np.frombuffer(single or b"", np.uint32).astype(np.int64)
+            starts = sketch.from_steps(single).astype(np.int64)
             begins = np.concatenate([starts, np.array([r["place"] for r in whole or []], np.int64)])
             ends = np.concatenate([starts + length, np.array([r["place"] + r["count"] - 1 + length for r in whole or []], np.int64)])
             edges = np.bincount(begins, minlength=len(text) + 1) - np.bincount(ends, minlength=len(text) + 1)

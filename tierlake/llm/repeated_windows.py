@@ -75,7 +75,7 @@ def remove_repeated_windows(docs: DataFrame, n: int = 13, id_column: str = "doc_
         for own, found in zip(map(bytes.split, W.raw(text)), places.to_pylist(), strict=True):
             stays = own
             if found:
-                starts = np.frombuffer(found, np.uint32).astype(np.int64)
+                starts = sketch.from_steps(found).astype(np.int64)
                 edges = np.bincount(starts, minlength=len(own) + 1) - np.bincount(starts + n, minlength=len(own) + 1)
                 stays = [own[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
             counts.append(len(own))

@@ -4,7 +4,7 @@ Most windows of a corpus occur once, so moving all of them to find the few repea
 ones wastes the shuffle.
 
 * :func:`estimate` has every partition count its hashes in a sketch of ``DEPTH``
-  rows. It is sent sparsely, two bytes for each filled cell, and merged per block of
+  rows. It is sent sparsely, about a byte for each filled cell, and merged per block of
   cells. What remains is one bit per cell: counted twice or more. A hash whose cells
   are all set may be repeated; no repeated one is missed.
 * :func:`group_exactly` groups by 96 bits of hash. A batch settles what it can among
@@ -39,6 +39,37 @@ def _cells(hashed: np.ndarray, row: int, cells: int) -> np.ndarray:
     return (mixed >> np.uint64(33)).astype(np.uint32) & np.uint32(cells - 1)
 
 
+def _gaps(cells: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Sorted cells of consecutive blocks as the gaps between them, a byte each; 255 means 255 cells on."""
+    gaps = np.diff(cells, prepend=cells[:1])
+    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[: len(ends)]
+    gaps[starts] = cells[starts]
+    last = np.cumsum(gaps // 255 + 1, dtype=np.int64)
+    sent = np.full(last[-1] if len(last) else 0, 255, np.uint8)
+    sent[last - 1] = gaps % 255
+    return W.binaries(sent, last[ends - 1])
+
+
+def _from_gaps(sent: bytes) -> np.ndarray:
+    steps = np.frombuffer(sent, np.uint8)
+    return np.cumsum(steps, dtype=np.int64)[steps < 255]
+
+
+def steps(places: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Consecutive slices of 32-bit places as binary values that hold each place's distance from
+    the one before. Places that follow each other become equal numbers, which compress well."""
+    places = places.astype(np.uint32)
+    out = np.diff(places, prepend=np.uint32(0))
+    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[: len(ends)]
+    out[starts] = places[starts]
+    return W.binaries(out, ends)
+
+
+def from_steps(sent: bytes | None) -> np.ndarray:
+    """The places in one value of :func:`steps`; none for NULL."""
+    return np.cumsum(np.frombuffer(sent or b"", np.uint32), dtype=np.uint32)
+
+
 def estimate(docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], expected: int):
     """A broadcast sketch of the hashes that ``hashes`` yields for batches of ``docs``."""
     cells = min(MOST_CELLS, max(BLOCK, 1 << (2 * expected).bit_length()))
@@ -52,7 +83,7 @@ def estimate(docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.nda
                     found = found[np.concatenate([[True, True], found[2:] != found[:-2]])]
                 ends = W.ends_of_runs(found >> np.uint32(16))
                 blocks = (found[ends - 1] >> np.uint32(16)).astype(np.int32) + row * (cells // BLOCK)
-                yield pa.record_batch({"block": blocks, "cells": W.binaries((found & np.uint32(BLOCK - 1)).astype(np.uint16), ends)})
+                yield pa.record_batch({"block": blocks, "cells": _gaps((found & np.uint32(BLOCK - 1)).astype(np.uint16), ends)})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, counts = None, np.zeros(BLOCK, np.int64)
@@ -63,7 +94,7 @@ def estimate(docs: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.nda
                     if block is not None:
                         yield done()
                     block, counts = at, np.zeros(BLOCK, np.int64)
-                np.add.at(counts, np.frombuffer(sent, np.uint16), 1)
+                np.add.at(counts, _from_gaps(sent), 1)
         if block is not None:
             yield done()
 
@@ -95,7 +126,7 @@ Rule = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarr
 
 
 def group_exactly(docs: DataFrame, windows: Callable[[pa.RecordBatch], Iterator[tuple]], rule: Rule, groups: int) -> DataFrame:
-    """``(id, hash, places)``: per document, the places that ``rule`` marks, as 32-bit integers.
+    """``(id, hash, places)``: per document, the places that ``rule`` marks; read them by :func:`from_steps`.
 
     ``docs`` has ``id`` and ``hash``, which name a document. ``windows`` yields arrays:
     two hashes of each window, the row of its document in the batch, and its place.
@@ -104,6 +135,9 @@ def group_exactly(docs: DataFrame, windows: Callable[[pa.RecordBatch], Iterator[
     hashes that are compared at a time.
     """
 
+    def shares(texts: np.ndarray) -> np.ndarray:
+        return (texts.view(np.uint64) % np.uint64(groups)).astype(np.int32)
+
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = [batch.column(k).to_numpy(zero_copy_only=False) for k in ("id", "hash")]
@@ -112,33 +146,38 @@ def group_exactly(docs: DataFrame, windows: Callable[[pa.RecordBatch], Iterator[
                 ids, texts = (x[row] for x in names)
                 marked, sent = rule(first, second, ids)
                 for settled, chosen in ((True, np.flatnonzero(marked)), (False, np.flatnonzero(sent))):
-                    group = (second[chosen] % np.uint32(groups)).astype(np.int32)
+                    # What is settled goes by document, so that its places stay together.
+                    group = shares(texts[chosen]) if settled else (second[chosen] % np.uint32(groups)).astype(np.int32)
                     order = chosen[np.lexsort((place[chosen], row[chosen], group))]
                     group = np.sort(group)
                     ends = W.ends_of_runs(group)
                     part = lambda x, kind: W.binaries(x[order].astype(kind), ends)
                     hashed = [pa.nulls(len(ends), pa.binary())] * 2 if settled else [part(first, np.uint64), part(second, np.uint32)]
-                    yield pa.RecordBatch.from_arrays([pa.array(group[ends - 1]), *hashed, part(ids, np.int64), part(texts, np.int64), part(place, np.uint32)], ["part", "first", "second", "ids", "texts", "places"])
+                    yield pa.RecordBatch.from_arrays([pa.array(group[ends - 1]), *hashed, part(ids, np.int64), part(texts, np.int64), steps(place[order], ends)], ["part", "first", "second", "ids", "texts", "places"])
 
-    kinds = {"ids": np.int64, "texts": np.int64, "places": np.uint32}
     read = lambda name, kind, rows: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
 
+    def marks(rows: pa.Table) -> list[np.ndarray]:
+        """Ids, text hashes and places."""
+        places = [np.zeros(0, np.uint32), *map(from_steps, rows.column("places").to_pylist())]
+        return [read("ids", np.int64, rows), read("texts", np.int64, rows), np.concatenate(places)]
+
     def compare(found: pa.Table) -> pa.Table:
         settled, met = found.filter(pc.is_null(found.column("first"))), found.filter(pc.is_valid(found.column("first")))
-        columns = [read(k, kind, met) for k, kind in kinds.items()]
+        columns = marks(met)
         marked = rule(read("first", np.uint64, met), read("second", np.uint32, met), columns[0])[0]
-        columns = [np.concatenate([x[marked], read(k, kind, settled)]) for x, (k, kind) in zip(columns, kinds.items(), strict=True)]
-        share = (columns[1].view(np.uint64) % np.uint64(groups)).astype(np.int32)
-        order = np.lexsort((columns[0], share))
+        ids, texts, places = (np.concatenate([x[marked], y]) for x, y in zip(columns, marks(settled), strict=True))
+        share = shares(texts)
+        order = np.lexsort((places, ids, texts, share))
         ends = W.ends_of_runs(share[order])
-        return pa.table({"part": share[order][ends - 1]} | {k: W.binaries(x[order], ends) for k, x in zip(kinds, columns, strict=True)})
+        return pa.table({"part": share[order][ends - 1], "ids": W.binaries(ids[order], ends), "texts": W.binaries(texts[order], ends), "places": steps(places[order], ends)})
 
     def gather(found: pa.Table) -> pa.Table:
-        ids, texts, places = (read(k, kind, found) for k, kind in kinds.items())
-        order = np.lexsort((texts, ids))
+        ids, texts, places = marks(found)
+        order = np.lexsort((places, texts, ids))
         ids, texts = ids[order], texts[order]
         ends = W.ends_of_runs(ids, texts)
-        return pa.table({"id": ids[ends - 1], "hash": texts[ends - 1], "places": W.binaries(places[order], ends)})
+        return pa.table({"id": ids[ends - 1], "hash": texts[ends - 1], "places": steps(places[order], ends)})
 
     blobs = "ids binary, texts binary, places binary"
     found = docs.mapInArrow(candidates, "part int, first binary, second binary, " + blobs)
