@@ -62,6 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     g.add_argument("--landing", required=True, help="a fleet's landing folder (year=/month= inside)")
     g.add_argument("--bronze", required=True, help="bronze folder the file sink writes")
     g.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
+    g.add_argument("--drifted", action="store_true", help="take files of any schema; keep to this for a bronze folder")
     g.add_argument("--interval", help="keep running, checking for files at this pace")
     args = parser.parse_args(argv)
 
@@ -79,8 +80,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "ingest":
         from tierlake.streaming import files
 
-        stream = files.landed_stream(spark, args.landing, files.landed_schema(spark, args.landing))
-        query = files.ingest_bronze(stream, args.bronze, args.checkpoint, interval=args.interval)
+        if args.drifted:
+            query = files.ingest_drifted(spark, args.landing, args.bronze, args.checkpoint, interval=args.interval)
+        else:
+            stream = files.landed_stream(spark, args.landing, files.landed_schema(spark, args.landing))
+            query = files.ingest_bronze(stream, args.bronze, args.checkpoint, interval=args.interval)
         if args.interval:
             query.awaitTermination()
         return 0

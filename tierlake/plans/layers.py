@@ -25,7 +25,7 @@ from tierlake.plans.trips import (
     SILVER_PARTITIONS,
 )
 from tierlake.session import cut_lineage
-from tierlake.sources import tables
+from tierlake.sources import landing, tables
 
 log = logging.getLogger(__name__)
 
@@ -208,6 +208,11 @@ def apply_corrections(
     files. A touched month left without rows is dropped.
     """
     touched = _touched_partitions(trips.curate(replaced).unionByName(trips.curate(replacement)))
+    return rebuild_months(silver_table, bronze, touched)
+
+
+def rebuild_months(silver_table: str, bronze: DataFrame, touched: list[dict]) -> DataFrame:
+    """Rebuild the silver partitions in ``touched`` from bronze rows, and no others."""
     if not touched:
         return tables.read_table(bronze.sparkSession, silver_table)
     silver = trips.silver_rows(bronze)
@@ -241,6 +246,39 @@ CORRECTED_SILVER_SQL = trips.SILVER_SQL.replace(
 )
 
 
+# ------------------------------------------------------------ one month's delivery
+
+
+def load_month(
+    spark: SparkSession, source: str, landing_root: str, fleet: str, year: int, month: int, bronze_table: str, silver_table: str
+) -> DataFrame:
+    """Fetch a month's files, load them into bronze and bring silver up to date.
+
+    ``source`` and ``landing_root`` hold the fleet's folder ``fleet``, with
+    ``year=YYYY/month=MM`` inside. Files already landed are not copied again. Only
+    the month's bronze partition is replaced, and only the pickup months that its old
+    or new rows belong to are rebuilt in silver. Returns the silver rows of each
+    pickup month before and after. Raises an error if the month has no file or a
+    copy fails.
+    """
+    announced = landing.discover(spark, f"{source}/{fleet}").where((F.col("file_year") == year) & (F.col("file_month") == month))
+    if announced.isEmpty():
+        raise landing.NoLandedFilesError(f"{source}/{fleet} has no file for {year}-{month:02d}")
+    landing.run_fetch(announced.withColumn("file_name", F.concat(F.lit(f"{fleet}/"), "file_name")), source, landing_root)
+    folder = f"{landing_root}/{fleet}"
+    landed = landing.read_landing(
+        spark, folder, trips.TRIP_SCHEMA, trips.REQUIRED_COLUMNS, files=[f"{folder}/year={year}/month={month:02d}/*.parquet"]
+    )
+    replaced = tables.read_table(spark, bronze_table).where((F.col("year") == year) & (F.col("month") == month))
+    touched = _touched_partitions(trips.curate(replaced).unionByName(trips.curate(trips.bronze_rows(landed))))
+    rows_of = lambda name: tables.read_table(spark, silver_table).groupBy(*SILVER_PARTITIONS).agg(F.count("*").alias(name))
+    before = cut_lineage(rows_of("trips_before"))
+    reload_delivery(bronze_table, landed)
+    rebuild_months(silver_table, tables.read_table(spark, bronze_table), touched)
+    found = rows_of("trips_after").join(before, list(SILVER_PARTITIONS), "left")
+    return found.select(*SILVER_PARTITIONS, F.coalesce("trips_before", F.lit(0)).cast("bigint").alias("trips_before"), "trips_after")
+
+
 # ------------------------------------------------------------ compaction
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.columns import round_half_up
@@ -133,6 +133,49 @@ FROM ends LEFT JOIN taxi_zones USING (location_id) WHERE location_id IS NOT NULL
 """
 
 
+def peak_under_way(silver: DataFrame, first: str, end: str) -> DataFrame:
+    """Per date from ``first`` to before ``end``, the most trips under way at once, and since when.
+
+    Starts and ends are netted per moment before the shuffle, so a day has at most
+    one row for each of its moments. Trips that run past midnight come in as the net
+    of all earlier days.
+    """
+    day = F.to_date("moment").alias("trip_date")
+    moving = silver.where("tpep_pickup_datetime < tpep_dropoff_datetime")
+    change = lambda time, by: F.struct(F.col(time).alias("moment"), F.lit(by).cast("bigint").alias("change"))
+    changes = moving.select(F.explode(F.array(change("tpep_pickup_datetime", 1), change("tpep_dropoff_datetime", -1))).alias("e")).select("e.*")
+    dates = F.sequence(F.lit(first).cast("date"), F.date_sub(F.lit(end).cast("date"), 1))
+    midnights = silver.sparkSession.range(1).select(F.explode(dates.cast("array<timestamp_ntz>")).alias("moment"), F.lit(0).cast("bigint").alias("change"))
+    net = changes.unionByName(midnights).where(F.col("moment") < F.lit(end).cast("timestamp_ntz"))
+    net = net.groupBy("moment").agg(F.sum("change").alias("change")).select(day, "moment", "change")
+    earlier = Window.orderBy("trip_date").rowsBetween(Window.unboundedPreceding, -1)  # one row per date
+    carried = net.groupBy("trip_date").agg(F.sum("change").alias("day_change"))
+    carried = carried.select("trip_date", F.coalesce(F.sum("day_change").over(earlier), F.lit(0)).alias("carried"))
+    so_far = F.sum("change").over(Window.partitionBy("trip_date").orderBy("moment"))
+    running = net.withColumn("so_far", so_far).join(carried, "trip_date")
+    return running.where(F.col("trip_date") >= F.lit(first).cast("date")).groupBy("trip_date").agg(
+        F.max(F.col("carried") + F.col("so_far")).alias("peak_trips"),
+        F.min_by("moment", F.struct(-F.col("so_far"), "moment")).alias("first_peak_at"),
+    )
+
+
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """How many cabs each day of the study window needed at its busiest moment."""
+    return peak_under_way(trips.silver_yellow(spark, root), trips.WINDOW_START[:10], trips.WINDOW_END[:10])
+
+
+PEAK_TRIPS_UNDER_WAY_SQL = f"""
+WITH silver AS (SELECT tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b FROM ({trips.SILVER_SQL}) WHERE a < b),
+changes AS (
+  SELECT a AS t, 1 AS change FROM silver UNION ALL SELECT b, -1 FROM silver
+  UNION ALL SELECT unnest(range(TIMESTAMP '{trips.WINDOW_START}', TIMESTAMP '{trips.WINDOW_END}', INTERVAL 1 DAY)), 0
+),
+running AS (SELECT t, sum(sum(change)) OVER (ORDER BY t) AS under_way FROM changes GROUP BY t)
+SELECT t::DATE AS trip_date, max(under_way)::BIGINT AS peak_trips, arg_min(t, (-under_way, t)) AS first_peak_at
+FROM running WHERE t < TIMESTAMP '{trips.WINDOW_END}' GROUP BY 1
+"""
+
+
 # ------------------------------------------------------------ report tables
 
 

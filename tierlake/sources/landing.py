@@ -234,16 +234,20 @@ def read_drifted(
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def read_landing(spark: SparkSession, folder: str, conform_to: StructType, required: Sequence[str] = ()) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, conform_to: StructType, required: Sequence[str] = (), files: Sequence[str] = ()
+) -> DataFrame:
     """Read a landing folder's files as conformed rows with their lineage.
 
+    ``files`` names those to read, as paths or patterns; by default all are.
+
     ``file_year`` and ``file_month`` come from the folder names and
     ``source_file`` is the file's path relative to the landing root's parent
     folders (``.../year=YYYY/month=MM/<file>``); nothing is taken from the
     data. Fails if a file lacks one of the ``required`` columns.
     """
     pattern = f"{folder.rstrip('/')}/year=*/month=*/*.parquet"
-    rows = read_drifted(spark, [pattern], conform_to, keep=["_metadata"], required=required)
+    rows = read_drifted(spark, list(files) or [pattern], conform_to, keep=["_metadata"], required=required)
     rel = F.regexp_extract(F.col("_metadata.file_path"), LANDED_FILE_PATTERN, 1)
     base = folder.rstrip("/").split("/")
     prefix = "/".join(base[-2:]) + "/" if len(base) >= 2 else ""

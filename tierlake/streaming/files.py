@@ -9,9 +9,8 @@ complete result overwritten as a whole, or one output folder per batch id
 that a replay overwrites.
 
 A file stream reads every file with one schema, so the files of one stream
-must share their physical column types (column-name case may differ). A
-re-issued delivery whose types drifted is loaded with the batch reload
-(:func:`tierlake.plans.layers.reload_delivery`), which conforms any schema.
+must share their physical column types (column-name case may differ). Only
+:func:`ingest_drifted` takes files of any schema, such as re-issued deliveries.
 
 De-duplication across batches uses Spark's state store, keyed by the nine
 curated columns; its size is the number of distinct trips kept. On large
@@ -32,7 +31,7 @@ from tierlake.functions.columns import instant_as_wallclock, round_half_up, wall
 from tierlake.operators import quality
 from tierlake.plans import trips
 from tierlake.plans.trips import CURATED_COLUMNS, SILVER_COLUMNS, SILVER_PARTITIONS
-from tierlake.sources.landing import LANDED_FILE_PATTERN, arrow_filesystem
+from tierlake.sources.landing import LANDED_FILE_PATTERN, arrow_filesystem, read_landing
 
 
 # Spark would otherwise skip files a week older than the newest one seen.
@@ -106,6 +105,41 @@ def ingest_bronze(stream: DataFrame, sink: str, checkpoint: str, interval: str |
     return _run(writer, checkpoint, interval)
 
 
+def ingest_drifted(
+    spark: SparkSession, folder: str, sink: str, checkpoint: str, files_per_batch: int = 1000, interval: str | None = None
+) -> StreamingQuery:
+    """Append landed files to the bronze folder although their schemas differ.
+
+    The stream carries file names only. Each micro-batch reads its files, whatever
+    their column case, order and types, and writes them to partitions of its own
+    below the delivery period, which a replayed batch overwrites. So every file is
+    stored once, however often the job stops.
+    """
+    names = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
+        .load(f"{folder.rstrip('/')}/year=*/month=*/*.parquet")
+        .select("path")
+    )
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        found = [row.path for row in batch.collect()]  # at most files_per_batch
+        if not found:
+            return
+        rows = trips.bronze_rows(read_landing(batch.sparkSession, folder, trips.TRIP_SCHEMA, files=found))
+        (
+            rows.select(*trips.BRONZE_COLUMNS, F.lit(batch_id).alias("batch_id"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*trips.BRONZE_PARTITIONS, "batch_id")
+            .parquet(sink)
+        )
+
+    return _run(names.writeStream.foreachBatch(load), checkpoint, interval)
+
+
 # ------------------------------------------------------------ silver
 
 
