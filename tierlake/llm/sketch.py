@@ -122,6 +122,22 @@ def same_hashes(first: np.ndarray, second: np.ndarray, ids: np.ndarray) -> tuple
     return order, W.ends_of_runs(first[order], second[order])
 
 
+def shares(ids: np.ndarray, texts: np.ndarray, groups: int) -> np.ndarray:
+    """The group of each document by its id and text together, so that copies of one text spread over all groups."""
+    mixed = (ids.view(np.uint64) * W.FIRST) ^ texts.view(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * W.SECOND
+    return ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(groups)).astype(np.int32)
+
+
+def _one_of_equals(row: np.ndarray, ids: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Whether each window is in the first of the rows that agree in id and text; ``row`` ascends."""
+    rows = row[W.ends_of_runs(row) - 1][::-1]
+    order = np.lexsort((texts[rows], ids[rows]))
+    first = np.zeros(len(ids), bool)
+    first[rows[order][W.ends_of_runs(ids[rows][order], texts[rows][order]) - 1]] = True
+    return first[row]
+
+
 Rule = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -132,12 +148,10 @@ def group_exactly(docs: DataFrame, windows: Callable[[pa.RecordBatch], Iterator[
     two hashes of each window, the row of its document in the batch, and its place.
     ``rule`` gets both hashes and the ids, and returns which windows are marked and
     which must meet those of other batches. ``groups`` is the number of groups of
-    hashes that are compared at a time.
+    hashes that are compared at a time. Rows that agree in id and text have the same
+    places marked, so a batch sends those of one.
     """
 
-    def shares(texts: np.ndarray) -> np.ndarray:
-        return (texts.view(np.uint64) % np.uint64(groups)).astype(np.int32)
-
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = [batch.column(k).to_numpy(zero_copy_only=False) for k in ("id", "hash")]
@@ -145,9 +159,10 @@ def group_exactly(docs: DataFrame, windows: Callable[[pa.RecordBatch], Iterator[
                 second = second.astype(np.uint32)
                 ids, texts = (x[row] for x in names)
                 marked, sent = rule(first, second, ids)
-                for settled, chosen in ((True, np.flatnonzero(marked)), (False, np.flatnonzero(sent))):
+                one = _one_of_equals(row, *names)
+                for settled, chosen in ((True, np.flatnonzero(marked & one)), (False, np.flatnonzero(sent & one))):
                     # What is settled goes by document, so that its places stay together.
-                    group = shares(texts[chosen]) if settled else (second[chosen] % np.uint32(groups)).astype(np.int32)
+                    group = shares(ids[chosen], texts[chosen], groups) if settled else (second[chosen] % np.uint32(groups)).astype(np.int32)
                     order = chosen[np.lexsort((place[chosen], row[chosen], group))]
                     group = np.sort(group)
                     ends = W.ends_of_runs(group)
@@ -167,7 +182,7 @@ def group_exactly(docs: DataFrame, windows: Callable[[pa.RecordBatch], Iterator[
         columns = marks(met)
         marked = rule(read("first", np.uint64, met), read("second", np.uint32, met), columns[0])[0]
         ids, texts, places = (np.concatenate([x[marked], y]) for x, y in zip(columns, marks(settled), strict=True))
-        share = shares(texts)
+        share = shares(ids, texts, groups)
         order = np.lexsort((places, ids, texts, share))
         ends = W.ends_of_runs(share[order])
         return pa.table({"part": share[order][ends - 1], "ids": W.binaries(ids[order], ends), "texts": W.binaries(texts[order], ends), "places": steps(places[order], ends)})
