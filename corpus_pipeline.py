@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.llm import jobs, packing, quality, repeated_windows, simhash, tokens
+from tierlake.llm.frames import id_key
 from tierlake.session import fresh_folder
 
 
@@ -19,9 +20,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; rows without an id stay."""
-    copies = simhash.near_duplicates(docs).where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest id.
+
+    Ids may repeat or be missing, so rows are numbered and the numbers stored with them.
+    Of equal ids the first row stays; a missing id counts as the largest.
+    """
+    folder = fresh_folder(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    keyed = rows.select(F.struct(id_key("doc_id").alias("id"), "_row").alias("key"), "text")
+    copies = simhash.near_duplicates(keyed, id_column="key").where("key > component_id").select("key._row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
