@@ -45,8 +45,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all documents, placed in sequences of 4096 tokens."""
-    return packing.pack(tokens.token_pieces(docs, jobs.vocabulary("word_bpe_49k.json"), keep_ids=False).drop("ids"))
+    """Token pieces of all documents with their ids, placed in sequences of 4096 tokens.
+
+    Only the lengths are packed; the ids are stored once and join their places at the end.
+    """
+    folder = fresh_folder(spark, "token-pieces")
+    pieces = tokens.token_pieces(docs, jobs.vocabulary("word_bpe_49k.json"))
+    pieces.withColumn("_piece", F.monotonically_increasing_id()).write.parquet(folder)
+    pieces = spark.read.parquet(folder)
+    placed = packing.pack(pieces.select("_piece", "length")).drop("length")
+    return pieces.join(placed, "_piece").drop("_piece")
 
 
 STAGES = [

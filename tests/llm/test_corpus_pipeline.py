@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 import corpus_pipeline
 from tests.llm.conftest import prose
+from tests.llm.test_packing import ids_of
+from tierlake.llm import packing
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark, documents):
@@ -12,3 +16,13 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark, documents):
     kept = corpus_pipeline.keep_one_of_each_group(spark, documents(rows), "")
     assert kept.columns == documents(rows).columns
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, a), (2, b), (0, c), (4, d)])
+
+
+def test_packed_sequences_hold_every_token(spark, documents):
+    texts = {i: " ".join(prose(i, 300 + 400 * i)) for i in range(9)}
+    packed = corpus_pipeline.pack_sequences(spark, documents(texts.items()), "").localCheckpoint()
+    made = {r.sequence_id: np.frombuffer(r.ids, np.uint32) for r in packing.sequences(packed).collect()}
+    found = {i: [] for i in texts}
+    for r in packed.orderBy("doc_id", "piece").collect():
+        found[r.doc_id] += made[r.sequence_id][r.offset : r.offset + r.length].tolist()
+    assert found == {i: ids_of(text) for i, text in texts.items()}
