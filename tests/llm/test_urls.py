@@ -46,6 +46,20 @@ def test_held_out_accuracy(spark):
     assert sum((r.verdict == "block") == (r.page_id % 2 == 1) for r in held_out) >= 190
 
 
+def test_a_frequent_page_leaves_room_for_others(spark, monkeypatch):
+    # Made-up URLs: one page of each verdict has most rows, as copies and with many queries.
+    monkeypatch.setattr(urls, "LABELLED", 300)
+    sampled = []
+    fit = urls.GBTClassifier.fit
+    monkeypatch.setattr(urls.GBTClassifier, "fit", lambda self, rows: sampled.extend(rows.select("_depth").collect()) or fit(self, rows))
+    often = [f"http://{host}.org/a/b/c/d/e?q={i % 200}" for i in range(2000) for host in ("bad", "good")]
+    others = [f"http://{host}.org/{i}" for i in range(400) for host in ("bad", "good")]
+    pages = spark.createDataFrame([*enumerate([*often, *others, "http://new.org/"])], "page_id long, url string")
+    assert urls.judge(pages, [("bad.org/", "block"), ("good.org/", "allow")]).count() == len(often) + len(others) + 1
+    assert len(sampled) == 300
+    assert 150 < sum(r[0] == 1 for r in sampled) < 250
+
+
 def test_no_labelled_urls(spark):
     pages = spark.createDataFrame([(1, "http://x.org/"), (1, None)], "page_id long, url string").selectExpr("*", "5 AS host", "6 AS n")
     got = urls.judge(pages, RULES)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.frames import without
@@ -61,7 +61,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], url_column: str =
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``block_score``.
 
     Where no rule fits, ``rule`` is NULL and the trees decide; they are trained on at
-    most ``LABELLED`` URLs that rules decide. If those all have one verdict, it holds
+    most ``LABELLED`` different URLs that rules decide, however often each occurs. If those all have one verdict, it holds
     for the others too; without any, the others are allowed. A NULL URL has an
     empty host and path.
     """
@@ -84,9 +84,11 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], url_column: str =
 
     inputs = [f"_{c}" for c in SHAPE + SUFFIX]
     assemble = VectorAssembler(inputCols=inputs, outputCol="_features").transform
-    known = rows.where("_blocked IS NOT NULL").orderBy(F.xxhash64("host", "path"), "_length").select(*inputs, "_blocked").limit(LABELLED)
+    known = rows.where("_blocked IS NOT NULL").select(F.col(f"`{url_column}`").alias("_url"), *inputs, "_blocked").dropDuplicates(["_url"])
+    known = known.orderBy(F.xxhash64("_url"), "_url").select(*inputs, "_blocked").limit(LABELLED)
     # Both verdicts weigh the same, however the rules are spread.
-    known = known.withColumn("_weight", F.when(F.col("_blocked") == 1, 0.5 / rate).otherwise(0.5 / (1 - rate)))
+    blocked = F.avg("_blocked").over(Window.partitionBy())
+    known = known.withColumn("_weight", F.when(F.col("_blocked") == 1, 0.5 / blocked).otherwise(0.5 / (1 - blocked)))
     trees = GBTClassifier(featuresCol="_features", labelCol="_blocked", weightCol="_weight", predictionCol="_block", maxIter=TREES, maxDepth=DEPTH, seed=SEED)
     trees = trees.setProbabilityCol("_odds").setRawPredictionCol("_raw")
     found = trees.fit(assemble(known)).transform(assemble(rows))
