@@ -47,3 +47,12 @@ def test_odd_rows(documents):
     assert set(got.columns) == {*docs.columns, "n_removed", "n_spans", "kept"}
     assert sorted((r.doc_id or 0, bytes(r.kept)) for r in got.collect()) == [(0, b""), (0, b"x"), (1, b""), (1, b"")]
     assert remove_repeated_bytes(docs.limit(0)).count() == 0
+
+
+def test_texts_with_equal_polynomials_stay(documents):
+    # Made up: a Thue-Morse text and its complement agree in every polynomial modulo 2**64 with an odd base.
+    regular = ["".join("ab"[k.bit_count() + flip & 1] for k in range(2048)) for flip in (0, 1)]
+    around = [" ".join(prose(seed, 200))[:512] for seed in (5, 6)]
+    rows = [(i, around[0] + text + around[1]) for i, text in enumerate(regular)]
+    got = remove_repeated_bytes(documents(rows), length=3072).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
+    assert sorted((*r[:4], bytes(r[4])) for r in got) == brute(rows, 3072) == [(i, 3072, 0, 0, text.encode()) for i, text in rows]

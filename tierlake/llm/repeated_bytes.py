@@ -11,6 +11,10 @@ form a run, and a run stands for all suffixes that start in it:
 3. Only where equal grams stand in different ranges, which is where a repeated
    passage begins or ends, the suffixes themselves are sorted by the hashes of their
    first ``length`` bytes, 96 bits in all, and compared with their neighbours.
+
+Polynomials modulo 2**64 agree on some different texts of a regular build, whatever
+their base. They choose anchors and candidates; what is removed also agrees in XXH3
+of its bytes.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +55,12 @@ class Prefixes:
         return out ^ (out >> np.uint64(32))
 
 
+def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """XXH3 of the bytes of each range."""
+    view = memoryview(data)
+    return np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)), np.uint64, len(starts))
+
+
 def anchors(text: Prefixes, length: int, gram: int) -> np.ndarray:
     """For each string of ``length`` bytes, where its smallest gram hash is; the first of equals."""
     at = np.arange(len(text.sums) - gram)
@@ -75,8 +86,8 @@ def _slices(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.nd
             rows, size = [], 0
 
 
-def _runs(batch: pa.RecordBatch, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of a batch: row, first place, number of strings, and hashes of the gram and the range."""
+def _runs(batch: pa.RecordBatch, length: int, gram: int) -> Iterator[tuple[np.ndarray, tuple[np.ndarray, ...]]]:
+    """Bytes, and the runs in them: row, first place, number of strings, hash of the gram, and start in the bytes."""
     for data, rows, starts in _slices(W.raw(batch.column("text")), length):
         text = Prefixes(data, W.FIRST)
         anchor = anchors(text, length, gram)
@@ -85,7 +96,7 @@ def _runs(batch: pa.RecordBatch, length: int, gram: int) -> Iterator[tuple[np.nd
         ends = W.ends_of_runs(anchor[string], own[string])
         first, last = string[np.concatenate([[0], ends[:-1]])], string[ends - 1]
         grams = text.ranges(anchor[first], anchor[first] + gram)
-        yield rows[own[first]], place[first], last - first + 1, grams, text.ranges(first, last + length)
+        yield data, (rows[own[first]], place[first], last - first + 1, grams, first)
 
 
 def _repeated(first: np.ndarray, second: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,13 +122,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str = "
     keyed = without(docs, ADDED).withColumns(keys)
     texts = keyed.select(F.col("_input_id").alias("id"), F.col("_input_hash").alias("hash"), F.col(f"`{text_column}`").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).head()[0] or 0
-    estimated = sketch.estimate(texts.select("text"), lambda batch: (run[3] for run in _runs(batch, length, gram)), 2 * size // (length - gram))
+    estimated = sketch.estimate(texts.select("text"), lambda batch: (run[3] for _, run in _runs(batch, length, gram)), 2 * size // (length - gram))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = (batch.column(k).to_numpy(zero_copy_only=False) for k in ("id", "hash"))
-            for run in _runs(batch, length, gram):
-                row, place, count, grams, ranges = (x[sketch.maybe_repeated(estimated.value, run[3])] for x in run)
+            for data, run in _runs(batch, length, gram):
+                maybe = sketch.maybe_repeated(estimated.value, run[3])
+                row, place, count, grams, start = (x[maybe] for x in run)
+                ranges = digests(data, start, start + count - 1 + length)
                 yield pa.record_batch({"id": ids[row], "hash": texts[row], "place": place.astype(np.int32), "count": count.astype(np.int32), "gram": grams.view(np.int64), "range": ranges.view(np.int64)})
 
     runs = cut_lineage(texts.mapInArrow(suspects, "id long, hash long, place int, count int, gram long, range long"))
@@ -135,7 +148,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str = "
             own, offset = W.places(place[:, 2])
             at = place[own, 1] + offset
             begin = starts[place[own, 0]] + at
-            yield *(Prefixes(data, base).ranges(begin, begin + length) for base in (W.FIRST, W.SECOND)), rows[place[own, 0]], at
+            yield digests(data, begin, begin + length), Prefixes(data, W.SECOND).ranges(begin, begin + length), rows[place[own, 0]], at
 
     # Both joins deal out the same columns by the same keys, so that the texts move once.
     pair = ["_input_id", "_input_hash"]
