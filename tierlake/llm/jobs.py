@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.llm import archives, packing, pieces, quality, repeated_bytes, repeated_windows, search, simhash, tokens, urls
+from tierlake.llm import archives, packing, pieces, quality, repeated_bytes, repeated_windows, search, simhash, token_files, tokens, urls, whitening
 from tierlake.session import fresh_folder
 
 # Hosts and paths to crawl or not; the longest that fits decides.
@@ -90,3 +90,19 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors most similar to each vector whose id is divisible by 50."""
     vectors = search.quantise(table(spark, folder, "embeddings"))
     return search.top_k(vectors, vectors.where("id % 50 = 0"))
+
+
+def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the ids of each document lie in the files that hold those of the corpus."""
+    files = token_files.write(_texts(spark, folder), vocabulary("byte_bpe_50k.json"), fresh_folder(spark, "token-ids"))
+    return token_files.read(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 16 whitened components of every embedding, with what each explains."""
+    vectors = whitening.quantise(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    learned = whitening.fit(vectors)
+    found = whitening.apply(vectors, learned).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*(F.lit(float(v) / learned.total) for v in learned.values)).cast("array<double>")
+    numbers = {"component": F.col("place") + 1, "n": F.lit(learned.n).cast("long"), "explained": F.get(explained, F.col("place")), "identity_error": F.lit(learned.identity_error)}
+    return found.withColumns(numbers).select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
