@@ -88,8 +88,8 @@ def build_bronze(landed: DataFrame, table: str, loaded_at: str | None = None) ->
 
 
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Load every landed yellow row into a fresh bronze table and return it."""
-    landed = ensure_input(trips.landed_yellow(spark, root))
+    """Load every landed yellow row into a fresh bronze table and return it; files may differ in schema."""
+    landed = trips.landed_yellow_drifted(spark, root)
     ns = tables.fresh_namespace(spark, "bronze")
     return build_bronze(landed, f"{ns}.yellow_trips")
 
@@ -140,9 +140,9 @@ def refresh(landed: DataFrame, bronze_table: str, silver_table: str) -> DataFram
 
 
 def lakehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Run the load end to end into a fresh schema; returns the stored silver rows."""
+    """Run the load end to end into a fresh schema; returns the stored silver rows. Files may differ in schema."""
     ns = tables.fresh_namespace(spark, "lakehouse")
-    return refresh(trips.landed_yellow(spark, root), f"{ns}.bronze_trips", f"{ns}.silver_trips")
+    return refresh(trips.landed_yellow_drifted(spark, root), f"{ns}.bronze_trips", f"{ns}.silver_trips")
 
 
 def schema_replacing_overwrite(spark: SparkSession, root: str) -> DataFrame:
@@ -258,7 +258,7 @@ def load_month(
     ``year=YYYY/month=MM`` inside. Files already landed are not copied again. Only
     the month's bronze partition is replaced, and only the pickup months that its old
     or new rows belong to are rebuilt in silver. Returns the silver rows of each
-    pickup month before and after. Raises an error if the month has no file or a
+    pickup month before and after; a month that lost them all has none after. Raises an error if the month has no file or a
     copy fails.
     """
     announced = landing.discover(spark, f"{source}/{fleet}").where((F.col("file_year") == year) & (F.col("file_month") == month))
@@ -275,8 +275,9 @@ def load_month(
     before = cut_lineage(rows_of("trips_before"))
     reload_delivery(bronze_table, landed)
     rebuild_months(silver_table, tables.read_table(spark, bronze_table), touched)
-    found = rows_of("trips_after").join(before, list(SILVER_PARTITIONS), "left")
-    return found.select(*SILVER_PARTITIONS, F.coalesce("trips_before", F.lit(0)).cast("bigint").alias("trips_before"), "trips_after")
+    found = rows_of("trips_after").join(before, list(SILVER_PARTITIONS), "full")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return found.select(*SILVER_PARTITIONS, count("trips_before"), count("trips_after"))
 
 
 # ------------------------------------------------------------ compaction

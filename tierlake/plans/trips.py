@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 
 from tierlake.operators import quality, schema
 from tierlake.operators.schema import Projected
+from tierlake.sources import landing
 
 # The canonical yellow-trip schema of the bronze layer: the 19 data columns,
 # lower-case, in the publisher's order, with their fixed types.
@@ -181,6 +182,11 @@ def landed_yellow(spark: SparkSession, root: str) -> DataFrame:
     return read(spark, root, "yellow_trips")
 
 
+def landed_yellow_drifted(spark: SparkSession, root: str) -> DataFrame:
+    """The same rows conformed file by file, so original and re-issued files may lie together."""
+    return landing.read_drifted(spark, [table_path(root, "yellow_trips")], TRIP_SCHEMA, keep=LANDED_LINEAGE, required=REQUIRED_COLUMNS)
+
+
 def bronze_yellow(spark: SparkSession, root: str, loaded_at: str | None = None, stamp: bool = True) -> DataFrame:
     """Bronze rows of the landed yellow trips (lazy; nothing is written)."""
     return bronze_rows(landed_yellow(spark, root), loaded_at=loaded_at, stamp=stamp)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.session import shared_root
@@ -115,6 +117,10 @@ def replace_partitions(
     spark = df.sparkSession
     stored = spark.table(table)
     ordered = df.select(*stored.columns)
+    wanted, received = list(drop_if_empty), Observation("received")
+    if wanted:  # counted by the write itself, as old files of emptied partitions stay until dropped
+        matches = [reduce(and_, (F.col(key) == F.lit(value) for key, value in values.items())) for values in wanted]
+        ordered = ordered.observe(received, *(F.count_if(match).alias(f"rows_{i}") for i, match in enumerate(matches)))
     mode_key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(mode_key, None)
     spark.conf.set(mode_key, "dynamic")
@@ -125,25 +131,9 @@ def replace_partitions(
             spark.conf.unset(mode_key)
         else:
             spark.conf.set(mode_key, previous)
-    wanted = list(drop_if_empty)
-    if wanted:
-        part_cols = list(wanted[0].keys())
-        in_wanted = F.lit(False)
-        for values in wanted:
-            match = F.lit(True)
-            for key, value in values.items():
-                match = match & (F.col(key) == F.lit(value))
-            in_wanted = in_wanted | match
-        spark.catalog.refreshTable(table)
-        # Only the listed partitions are pruned in and checked, never the whole table.
-        present = {
-            tuple(r) for r in spark.table(table).where(in_wanted).select(*part_cols).distinct().collect()
-        }
-        for values in wanted:
-            if tuple(values[c] for c in part_cols) not in present:
-                spark.sql(
-                    f"ALTER TABLE {_quote(table)} DROP IF EXISTS PARTITION ({_partition_spec(values)})"
-                )
+    for i, values in enumerate(wanted):
+        if not received.get.get(f"rows_{i}"):
+            spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS PARTITION ({_partition_spec(values)})")
     spark.catalog.refreshTable(table)
     return read_table(spark, table)
 
