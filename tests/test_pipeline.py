@@ -131,7 +131,7 @@ def test_corrections_leave_untouched_partitions_alone(spark, small):
     corrected = original.where(F.col("month") != 3).unionByName(redelivery)
     touched = {
         t["pickup_month"]
-        for t in layers._touched_partitions(trips.curate(old_march).unionByName(trips.curate(redelivery)))
+        for t in layers.touched_months(trips.curate(old_march).unionByName(trips.curate(redelivery)))
     }
     layers.apply_corrections(table, corrected, old_march, redelivery)
     spark.catalog.refreshTable(table)

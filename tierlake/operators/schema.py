@@ -7,8 +7,11 @@ because publishers change the case of names between deliveries.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +56,66 @@ def conform_columns(df: DataFrame, schema: StructType) -> list[Column]:
     return cols
 
 
-def conform(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """Conform ``df`` to ``schema`` (names, order, types); keep ``keep`` as they are."""
-    return df.select(*conform_columns(df, schema), *[F.col(f"`{k}`") for k in keep])
+def conform(df: DataFrame, schema: StructType, keep: Sequence[str] = (), rescue: bool = False) -> DataFrame:
+    """Conform ``df`` to ``schema`` (names, order, types); keep ``keep`` as they are.
+
+    With ``rescue``, two more columns hold what is needed to undo it, see :func:`restore`.
+    """
+    more = rescued_columns(df, schema, keep) if rescue else []
+    return df.select(*conform_columns(df, schema), *[F.col(f"`{k}`") for k in keep], *more)
+
+
+RESCUED, SOURCE_SCHEMA = "_rescued", "_source_schema"
+
+
+def rescued_columns(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> list[Column]:
+    """What conforming ``df`` loses, as a VARIANT, and the schema of ``df`` as JSON.
+
+    Lost are columns that ``schema`` doesn't know, values that can't be converted, and
+    values that conversion changes; each is kept as ``c`` and its column's place. The VARIANT is NULL where nothing is lost, as in
+    most rows of a familiar file.
+    """
+    lost = []
+    for place, source in enumerate(df.schema.fields):
+        if source.name in keep:
+            continue
+        value, target = _source(source), find_column(schema, source.name)
+        if target is not None and find_column(df, target.name) == source:
+            if target.dataType == source.dataType:
+                continue
+            # As text, so that -0.0 differs from 0.0.
+            after = exact_cast(value, source.dataType, target.dataType).try_cast(source.dataType)
+            value = F.when(~value.cast("string").eqNullSafe(after.cast("string")), value)
+        lost.append(value.alias(f"c{place}"))
+    kept = F.lit(None).cast("variant")
+    if lost:
+        kept = F.when(reduce(or_, (c.isNotNull() for c in lost)), F.to_variant_object(F.struct(*lost)))
+    return [kept.alias(RESCUED), F.lit(df.schema.json()).alias(SOURCE_SCHEMA)]
+
+
+def restore(conformed: DataFrame, source: StructType, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows that had the schema ``source`` before :func:`conform`, as they were.
+
+    ``conformed`` holds rows conformed to ``schema`` with ``rescue`` and the same ``keep``,
+    possibly of many source schemas; see :func:`source_schemas`.
+    """
+    columns = []
+    for place, field in enumerate(source.fields):
+        rescued, target = F.variant_get(RESCUED, f"$.c{place}", field.dataType.simpleString()), find_column(schema, field.name)
+        if field.name in keep:
+            value = F.col(f"`{field.name}`")
+        elif target is not None and find_column(source, target.name) == field:
+            value = F.coalesce(rescued, F.col(f"`{target.name}`").try_cast(field.dataType))
+        else:
+            value = rescued
+        columns.append(value.alias(field.name))
+    return conformed.where(F.col(SOURCE_SCHEMA) == source.json()).select(*columns)
+
+
+def source_schemas(conformed: DataFrame) -> list[StructType]:
+    """The distinct schemas that rescued rows came with; as many as publishers have had, not as files."""
+    found = conformed.select(SOURCE_SCHEMA).distinct().collect()
+    return [StructType.fromJson(json.loads(text)) for text in sorted(r[0] for r in found)]
 
 
 @dataclass(frozen=True)

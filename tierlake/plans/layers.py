@@ -15,8 +15,9 @@ from operator import or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tierlake.operators import quality, reports
+from tierlake.operators import quality, reports, schema
 from tierlake.plans import trips
 from tierlake.plans.trips import (
     BRONZE_COLUMNS,
@@ -94,6 +95,37 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     return build_bronze(landed, f"{ns}.yellow_trips")
 
 
+def build_restorable_bronze(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
+    """Load files of any schemas into a bronze table that also keeps what conforming loses.
+
+    The table has the bronze columns without a load time, and those that
+    :func:`tierlake.operators.schema.restore` reads.
+    """
+    landed = landing.read_drifted(spark, paths, trips.TRIP_SCHEMA, keep=trips.LANDED_LINEAGE, rescue=True)
+    return tables.publish(landed.withColumnsRenamed(LINEAGE_NAMES), table, partition_by=BRONZE_PARTITIONS)
+
+
+LINEAGE_NAMES = {"file_year": "year", "file_month": "month", "source_file": "_source_file"}
+
+
+def restore_landed(bronze: DataFrame, source: StructType) -> DataFrame:
+    """The landed rows of one source schema, with its columns, types and values, from restorable bronze alone."""
+    named = bronze.withColumnsRenamed({new: old for old, new in LINEAGE_NAMES.items()})
+    return schema.restore(named, source, trips.TRIP_SCHEMA, keep=trips.LANDED_LINEAGE)
+
+
+def restore_landed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Store the original and the re-issued deliveries in one bronze table, then give back the re-issue as it was delivered."""
+    table = f"{tables.fresh_namespace(spark, 'restorable')}.yellow_trips"
+    build_restorable_bronze(spark, [trips.table_path(root, name) for name in ("yellow_trips", "yellow_redelivery")], table)
+    bronze = spark.table(table)
+    reissued = next(s for s in schema.source_schemas(bronze) if "cbd_congestion_fee" in s.names)
+    return restore_landed(bronze, reissued)
+
+
+RESTORE_LANDED_ROWS_SQL = "SELECT * FROM yellow_redelivery"
+
+
 def write_by_source_period(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows with a fixed load time, stored partitioned by delivery period."""
     landed = ensure_input(trips.landed_yellow(spark, root))
@@ -181,7 +213,7 @@ def reload_one_month(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, table, BRONZE_COLUMNS)
 
 
-def _touched_partitions(curated: DataFrame) -> list[dict]:
+def touched_months(curated: DataFrame) -> list[dict]:
     """Pickup (year, month) partitions that curated rows passing the rules fall in.
 
     The list has one entry per month, so collecting it is bounded by the
@@ -207,7 +239,7 @@ def apply_corrections(
     removed across deliveries; partitions no such row touches keep their
     files. A touched month left without rows is dropped.
     """
-    touched = _touched_partitions(trips.curate(replaced).unionByName(trips.curate(replacement)))
+    touched = touched_months(trips.curate(replaced).unionByName(trips.curate(replacement)))
     return rebuild_months(silver_table, bronze, touched)
 
 
@@ -270,7 +302,7 @@ def load_month(
         spark, folder, trips.TRIP_SCHEMA, trips.REQUIRED_COLUMNS, files=[f"{folder}/year={year}/month={month:02d}/*.parquet"]
     )
     replaced = tables.read_table(spark, bronze_table).where((F.col("year") == year) & (F.col("month") == month))
-    touched = _touched_partitions(trips.curate(replaced).unionByName(trips.curate(trips.bronze_rows(landed))))
+    touched = touched_months(trips.curate(replaced).unionByName(trips.curate(trips.bronze_rows(landed))))
     rows_of = lambda name: tables.read_table(spark, silver_table).groupBy(*SILVER_PARTITIONS).agg(F.count("*").alias(name))
     before = cut_lineage(rows_of("trips_before"))
     reload_delivery(bronze_table, landed)

@@ -203,6 +203,7 @@ def read_drifted(
     conform_to: StructType,
     keep: Sequence[str] = (),
     required: Sequence[str] = (),
+    rescue: bool = False,
 ) -> DataFrame:
     """Read Parquet files whose schemas drift as one relation under ``conform_to``.
 
@@ -212,7 +213,7 @@ def read_drifted(
     dropped); the groups are then stacked by name. The plan therefore grows
     with the number of distinct schemas, not of files. ``keep`` names
     columns carried unchanged (they must exist in every file). Every row of
-    every file is kept. Raises :class:`NoLandedFilesError` without input, and
+    every file is kept; with ``rescue``, so is what conforming loses. Raises :class:`NoLandedFilesError` without input, and
     one error that names all ``required`` columns that some file lacks.
     """
     from tierlake.operators.schema import MissingColumnsError, conform, missing_columns
@@ -230,7 +231,7 @@ def read_drifted(
     missing = [f"{column} ({file})" for file, df in scans for column in missing_columns(df, required)]
     if missing:
         raise MissingColumnsError(missing, where="landed files")
-    frames = [conform(df, conform_to, keep=keep) for _, df in scans]
+    frames = [conform(df, conform_to, keep=keep, rescue=rescue) for _, df in scans]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
