@@ -46,6 +46,20 @@ def test_held_out_accuracy(spark):
     assert sum((r.verdict == "block") == (r.page_id % 2 == 1) for r in held_out) >= 190
 
 
+def test_held_out_suffixes(spark):
+    # Made-up URLs: every labelled one under .net is blocked, as are those with parameters elsewhere.
+    rng = random.Random(4)
+    word = lambda n: "".join(rng.choice("abcdefghij") for _ in range(n))
+    plain = lambda host: f"http://{word(6)}.{host}/{word(rng.randrange(4, 12))}"
+    spam = lambda host: f"http://{word(6)}.{host}/{word(rng.randrange(4, 12))}?a={rng.randrange(99)}&b={word(3)}"
+    labelled = [spam("bad.com") for _ in range(300)] + [plain("good.com") for _ in range(300)] + [spam("bad.net") for _ in range(300)]
+    others = [make(host) for host in ("new.net", "new.org") for make in (plain, spam) for _ in range(150)]
+    pages = spark.createDataFrame(list(enumerate(labelled + others)), "page_id long, url string")
+    got = urls.judge(pages, [("bad.com/", "block"), ("good.com/", "allow"), ("bad.net/", "block")]).where("rule IS NULL").collect()
+    assert len(got) == 600
+    assert sum((r.verdict == "block") == ("?" in r.url) for r in got) >= 590
+
+
 def test_a_frequent_page_leaves_room_for_others(spark, monkeypatch):
     # Made-up URLs: one page of each verdict has most rows, as copies and with many queries.
     monkeypatch.setattr(urls, "LABELLED", 300)

@@ -1,12 +1,14 @@
 """URL filtering: host and path rules first, boosted trees for what no rule covers.
 
 URLs that a rule decides are the labelled ones. The trees learn from lexical
-features: lengths, path depth, share of digits, entropy, parameters, and how
-common and how often blocked a host's suffix is.
+features: lengths, path depth, share of digits, entropy, parameters, and the length
+and commonness of a host's suffix. How often a suffix is blocked is no feature: rules
+often cover a suffix with one verdict only, which says nothing of its other URLs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassifier
@@ -16,13 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.frames import without
+from tierlake.session import cut_lineage
 
 LABELLED = 20_000
 TREES, DEPTH, SEED = 10, 4, 11
-# Labelled URLs that a suffix needs before its own block rate outweighs the overall one.
-PRIOR = 20
+# Suffixes with at least this share of all URLs are told apart by how common they are; there are few.
+COMMON = 0.001
 SHAPE = ["length", "host_length", "labels", "depth", "digits", "entropy", "parameters", "hyphens"]
-SUFFIX = ["share", "block_rate"]
+SUFFIX = ["suffix_length", "suffix_rarity"]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -61,8 +64,8 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], url_column: str =
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``block_score``.
 
     Where no rule fits, ``rule`` is NULL and the trees decide; they are trained on at
-    most ``LABELLED`` different URLs that rules decide, however often each occurs. If those all have one verdict, it holds
-    for the others too; without any, the others are allowed. A NULL URL has an
+    most ``LABELLED`` different URLs that rules decide, however often each occurs. If
+    those all have one verdict, it holds for the others too; without any, the others are allowed. A NULL URL has an
     empty host and path.
     """
     added = "host string, path string, rule string, verdict string, block_score double"
@@ -73,19 +76,20 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], url_column: str =
     suffix = F.regexp_extract("host", r"[^.]*$", 0)
     rows = rows.withColumns({f"_{k}": v for k, v in _features(F.col(f"`{url_column}`"), F.col("host"), F.col("path")).items()} | {"_suffix": suffix, "_blocked": (F.col("verdict") == "block").cast("double")})
 
-    suffixes = rows.groupBy("_suffix").agg(F.count("*").alias("n"), F.count("_blocked").alias("known"), F.sum("_blocked").alias("blocked"))
+    suffixes = cut_lineage(rows.groupBy("_suffix").agg(F.count("*").alias("n"), F.count("_blocked").alias("known"), F.sum("_blocked").alias("blocked")))
     total = suffixes.agg(F.sum("n"), F.sum("known"), F.coalesce(F.sum("blocked"), F.lit(0.0))).head()
     if not total[1] or total[2] in (0, total[1]):
         same = "block" if total[2] else "allow"
         return rows.select(*names[:-1], F.coalesce("verdict", F.lit(same)).alias("verdict"), F.lit(None).cast("double").alias("block_score"))
-    rate = total[2] / total[1]
-    suffixes = suffixes.select("_suffix", (F.col("n") / total[0]).alias("_share"), ((F.coalesce("blocked", F.lit(0.0)) + PRIOR * rate) / (F.col("known") + PRIOR)).alias("_block_rate"))
-    rows = rows.join(suffixes, "_suffix", "left")
+    # The power of ten of a suffix's share: suffixes about as common look the same to the trees.
+    common = suffixes.where(F.col("n") >= COMMON * total[0]).select("_suffix", F.floor(-F.log10(F.col("n") / total[0])).cast("double")).collect()
+    rarity = F.create_map(*(F.lit(x) for pair in common for x in pair))[F.col("_suffix")]
+    rows = rows.withColumns({"_suffix_length": F.length("_suffix").cast("double"), "_suffix_rarity": F.coalesce(rarity, F.lit(-math.log10(COMMON)))})
 
     inputs = [f"_{c}" for c in SHAPE + SUFFIX]
     assemble = VectorAssembler(inputCols=inputs, outputCol="_features").transform
     known = rows.where("_blocked IS NOT NULL").select(F.col(f"`{url_column}`").alias("_url"), *inputs, "_blocked").dropDuplicates(["_url"])
-    known = known.orderBy(F.xxhash64("_url"), "_url").select(*inputs, "_blocked").limit(LABELLED)
+    known = cut_lineage(known.orderBy(F.xxhash64("_url"), "_url").select(*inputs, "_blocked").limit(LABELLED))
     # Both verdicts weigh the same, however the rules are spread.
     blocked = F.avg("_blocked").over(Window.partitionBy())
     known = known.withColumn("_weight", F.when(F.col("_blocked") == 1, 0.5 / blocked).otherwise(0.5 / (1 - blocked)))
