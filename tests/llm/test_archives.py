@@ -54,3 +54,12 @@ def test_zip64_directory():
     assert len(members) == 66_001 and "packed" not in members
     header, size = members["last"]
     assert file.read_at(size, archives._data_start(file, header)) == b"here"
+
+
+def test_records_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "TASK_BYTES", 4000)
+    monkeypatch.setattr(archives, "RANGE_BYTES", 1000)
+    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(400)], "page_id long, url string, html string").coalesce(1)
+    records = archives.read(archives.write(pages, str(tmp_path)))
+    sizes = [n for n in records.rdd.glom().map(len).collect() if n]
+    assert sum(sizes) == 400 and len(sizes) > 5

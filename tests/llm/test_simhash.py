@@ -68,3 +68,13 @@ def test_long_chains_and_odd_rows(spark, documents):
     got = simhash.near_duplicates(docs).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 5), (5, 5), (5, 5)]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_fingerprints_are_spread_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TASK_FINGERPRINTS", 100)
+    tasks = []
+    deal = type(spark.range(0)).repartition
+    monkeypatch.setattr(type(spark.range(0)), "repartition", lambda self, n, *columns: tasks.append(n) or deal(self, n, *columns))
+    values = [(i << 40,) for i in range(1000)]
+    assert simhash.links(spark.createDataFrame(values, "fingerprint long")).count() > 1000
+    assert tasks == [11]

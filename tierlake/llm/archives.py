@@ -34,6 +34,7 @@ HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Len
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GZIP_LEVEL = 5
 BATCH_BYTES = 32 << 20
+TASK_BYTES, RANGE_BYTES = 4 << 20, 1 << 20  # packed bytes that a task reads, and that it reads in a row
 
 RECORDS = "record_id string, record_type string, target_uri string, payload_digest string, payload_bytes long, refers_to string, payload binary"
 
@@ -202,6 +203,8 @@ def read(packages: DataFrame) -> DataFrame:
         if file:
             file.close()
 
-    found = packages.select("path").mapInArrow(places, "path string, at long, size long")
-    spread = found.repartition(F.col("path"), F.expr("at DIV 8388608")).sortWithinPartitions("path", "at")
+    found = cut_lineage(packages.select("path").mapInArrow(places, "path string, at long, size long"))
+    # The list of places is small, the records aren't: their bytes tell how many tasks to deal them to.
+    tasks = 1 + (found.agg(F.sum("size")).head()[0] or 0) // TASK_BYTES
+    spread = found.repartition(tasks, "path", F.expr(f"at DIV {RANGE_BYTES}")).sortWithinPartitions("path", "at")
     return spread.mapInArrow(records, RECORDS)

@@ -30,6 +30,7 @@ from tierlake.session import cut_lineage
 
 LENGTH, RADIUS, GENERATOR = 23, 3, 0b101011100011
 SEED = 42
+TASK_FINGERPRINTS = 20_000  # each becomes about 60 rows
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, text_column: str = "text") -> DataFrame:
@@ -107,7 +108,9 @@ def links(fingerprint: DataFrame, distance: int = 2) -> DataFrame:
                 index, anchor, own = anchors(part := values[start : start + 4096], distance)
                 yield pa.record_batch({"anchor": anchor, "value": part[index], "own": own})
 
-    placed = fingerprint.select("fingerprint").distinct().mapInArrow(spread, "anchor long, value long, own boolean")
+    tasks = 1 + fingerprint.count() // TASK_FINGERPRINTS
+    dealt = fingerprint.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    placed = dealt.mapInArrow(spread, "anchor long, value long, own boolean")
     own = placed.where("own").select("anchor", F.col("value").alias("a"))
     met = own.join(placed.select("anchor", F.col("value").alias("b")), "anchor")
     return met.where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b")
