@@ -91,7 +91,7 @@ def test_forecast_matches_brute_force(spark, small):
     end = counts.h.max() + pd.Timedelta(hours=1)
     recent = counts[counts.h >= end - pd.Timedelta(days=28)]
     expected = {}
-    for zone in recent.PULocationID.unique():
+    for zone in counts.PULocationID.unique():
         for s in range(168):
             when = end + pd.Timedelta(hours=s)
             same = [when - pd.Timedelta(weeks=w) for w in range(1, 5)]

@@ -2,6 +2,7 @@
 
     python -m tierlake refresh --input /data/taxi --bronze bronze.yellow_trips --silver silver.yellow_trips
     python -m tierlake report monthly_total_average --input /data/taxi [--output /out/monthly]
+    python -m tierlake report monthly_total_average --silver silver.yellow_trips
     python -m tierlake reports
     python -m tierlake fetch --source https://files.example/trips --landing /data/landing --fleet yellow_tripdata --from 2023-01 --to 2023-05
     python -m tierlake ingest --landing /data/landing/yellow_tripdata --bronze /lake/bronze --checkpoint /lake/_checkpoints/bronze [--interval "5 minutes"]
@@ -18,12 +19,13 @@ Parquet with ``--output``. The session comes from the environment
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
-from tierlake.plans import analytics, curation, fleets, landed, layers, operations, reports, trips
+from tierlake.plans import analytics, curation, fleets, landed, layers, operations, reports, summaries, trips
 from tierlake.sources import landing
 
-REPORT_MODULES = (reports, curation, landed, fleets, analytics, operations)
+REPORT_MODULES = (reports, curation, landed, fleets, analytics, operations, summaries)
 
 
 def _reports() -> dict:
@@ -33,7 +35,7 @@ def _reports() -> dict:
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
                 code = getattr(fn, "__code__", None)
-                if code is not None and code.co_varnames[: code.co_argcount] == ("spark", "root") and fn.__annotations__.get("return") == "DataFrame":
+                if code is not None and code.co_varnames[:2] == ("spark", "root") and fn.__annotations__.get("return") == "DataFrame":
                     found[name] = fn
     return found
 
@@ -49,7 +51,8 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--silver", required=True, help="silver table name, e.g. silver.yellow_trips")
     q = sub.add_parser("report", help="run one report")
     q.add_argument("name")
-    q.add_argument("--input", required=True)
+    q.add_argument("--input", default="", help="folder of input tables; a report of silver trips alone doesn't need it with --silver")
+    q.add_argument("--silver", help="read silver trips from this table instead of deriving them from landed rows")
     q.add_argument("--output", help="write the result here as Parquet instead of showing it")
     sub.add_parser("reports", help="list the reports")
     f = sub.add_parser("fetch", help="copy a publisher's monthly files to the landing area")
@@ -100,7 +103,11 @@ def main(argv: list[str] | None = None) -> int:
         if args.name not in known:
             print(f"unknown report {args.name!r}; see `python -m tierlake reports`", file=sys.stderr)
             return 2
-        df = known[args.name](spark, args.input)
+        options = {"silver_table": args.silver} if args.silver else {}
+        if not options.keys() <= inspect.signature(known[args.name]).parameters.keys():
+            print(f"report {args.name!r} doesn't read silver trips", file=sys.stderr)
+            return 2
+        df = known[args.name](spark, args.input, **options)
         if args.output:
             df.write.mode("overwrite").parquet(args.output)
         else:

@@ -131,7 +131,8 @@ def seasonal_forecast(
     same hour of the week over the last ``weeks`` weeks.
 
     ``counts`` holds hourly totals (``ts`` at the start of an hour, in
-    wall-clock time); hours without a row count as zero. ``end`` is the
+    wall-clock time); hours without a row count as zero, and every ``key`` of
+    ``counts`` gets a forecast. ``end`` is the
     first hour after the data (text, wall-clock). Returns ``key``,
     ``forecast_hour`` and ``expected_trips``.
     """
@@ -141,7 +142,7 @@ def seasonal_forecast(
     hours_back = (micros_between(F.col(ts), end_ts) / F.lit(3_600_000_000)).cast("long")
     slot = F.pmod(F.lit(168) - F.pmod(hours_back, F.lit(168)), F.lit(168))
     per_slot = recent.groupBy(key, slot.alias("_slot")).agg((F.sum(value) / F.lit(float(weeks))).alias("expected_trips"))
-    grid = recent.select(key).distinct().select(key, F.explode(F.sequence(F.lit(0), F.lit(167))).alias("_slot"))
+    grid = counts.select(key).distinct().select(key, F.explode(F.sequence(F.lit(0), F.lit(167))).alias("_slot"))
     full = grid.join(per_slot, on=[key, "_slot"], how="left")
     when = plus_hours(end_ts, F.col("_slot"))
     return full.select(key, when.alias("forecast_hour"), F.coalesce("expected_trips", F.lit(0.0)).alias("expected_trips"))

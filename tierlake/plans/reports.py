@@ -1,9 +1,9 @@
 """Consumer reports over the silver trips.
 
 Every public function takes a session and the folder of input tables and
-returns a lazy DataFrame. The silver rows are derived from the landed yellow
-trips on the fly; in production the same operators run on the published
-silver table (see :func:`tierlake.plans.layers.silver_build`).
+returns a lazy DataFrame. With ``silver_table``, it reads the published silver
+table of that name, and of it only the partitions and columns it needs; otherwise
+the silver rows are derived from the landed yellow trips on the fly.
 
 Each report has a ``*_SQL`` constant: the same result as one SQL statement,
 used by the tests as an independent check.
@@ -17,21 +17,18 @@ from pyspark.sql import functions as F
 from tierlake.functions.columns import duration_minutes, percent, round_half_up
 from tierlake.functions.joins import checked_broadcast
 from tierlake.operators import reports
-from tierlake.plans import trips
+from tierlake.plans import layers, trips
 from tierlake.plans.trips import SILVER_SQL
-
-
-def _silver(spark: SparkSession, root: str) -> DataFrame:
-    return trips.silver_yellow(spark, root)
+from tierlake.sources import tables
 
 
 # ------------------------------------------------------------ the two queries
 
 
-def monthly_total_average(spark: SparkSession, root: str) -> DataFrame:
+def monthly_total_average(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Trips and mean total amount per pickup year and month (refunds included)."""
     return reports.average_by(
-        _silver(spark, root), ["pickup_year", "pickup_month"], "total_amount", "avg_total_amount"
+        trips.silver_trips(spark, root, silver_table), ["pickup_year", "pickup_month"], "total_amount", "avg_total_amount"
     )
 
 
@@ -42,9 +39,9 @@ FROM ({SILVER_SQL}) s GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
-def may_hourly_passenger_average(spark: SparkSession, root: str) -> DataFrame:
+def may_hourly_passenger_average(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """For May 2023, trips and mean passenger count per pickup hour."""
-    may = reports.in_period(_silver(spark, root), 2023, 5, ts="tpep_pickup_datetime")
+    may = reports.in_period(trips.silver_trips(spark, root, silver_table), 2023, 5, ts="tpep_pickup_datetime")
     return reports.average_by(may, ["pickup_hour"], "passenger_count", "avg_passenger_count")
 
 
@@ -56,10 +53,10 @@ GROUP BY 1 ORDER BY 1
 """
 
 
-def hourly_profile_all_months(spark: SparkSession, root: str) -> DataFrame:
+def hourly_profile_all_months(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """The hourly passenger report for every pickup year and month."""
     return reports.average_by(
-        _silver(spark, root), ["pickup_year", "pickup_month", "pickup_hour"], "passenger_count", "avg_passenger_count"
+        trips.silver_trips(spark, root, silver_table), ["pickup_year", "pickup_month", "pickup_hour"], "passenger_count", "avg_passenger_count"
     )
 
 
@@ -73,9 +70,9 @@ FROM ({SILVER_SQL}) s GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 # ------------------------------------------------------------ profiles
 
 
-def rows_per_period(spark: SparkSession, root: str) -> DataFrame:
+def rows_per_period(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Silver trips per pickup year and month."""
-    return reports.count_by(_silver(spark, root), ["pickup_year", "pickup_month"])
+    return reports.count_by(trips.silver_trips(spark, root, silver_table), ["pickup_year", "pickup_month"])
 
 
 ROWS_PER_PERIOD_SQL = f"""
@@ -86,9 +83,9 @@ FROM ({SILVER_SQL}) s GROUP BY 1, 2 ORDER BY 1, 2
 DESCRIBED_COLUMNS = ["total_amount", "trip_distance", "passenger_count"]
 
 
-def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
+def describe_numeric(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Count, mean, sample stddev, min and max of total, distance and passengers."""
-    return reports.describe(_silver(spark, root), DESCRIBED_COLUMNS)
+    return reports.describe(trips.silver_trips(spark, root, silver_table), DESCRIBED_COLUMNS)
 
 
 DESCRIBE_NUMERIC_SQL = "\nUNION ALL\n".join(
@@ -100,9 +97,9 @@ FROM ({SILVER_SQL}) s"""
 )
 
 
-def null_percentage(spark: SparkSession, root: str) -> DataFrame:
+def null_percentage(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Percent of NULLs in each required silver column, in one row."""
-    return reports.null_percentage(_silver(spark, root), trips.REQUIRED_COLUMNS)
+    return reports.null_percentage(trips.silver_trips(spark, root, silver_table), trips.REQUIRED_COLUMNS)
 
 
 NULL_PERCENTAGE_SQL = "SELECT " + ", ".join(
@@ -110,9 +107,9 @@ NULL_PERCENTAGE_SQL = "SELECT " + ", ".join(
 ) + f" FROM ({SILVER_SQL}) s"
 
 
-def payment_type_frequencies(spark: SparkSession, root: str) -> DataFrame:
+def payment_type_frequencies(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Silver trips per payment type, NULL a group of its own."""
-    return reports.value_frequencies(_silver(spark, root), "payment_type")
+    return reports.value_frequencies(trips.silver_trips(spark, root, silver_table), "payment_type")
 
 
 PAYMENT_TYPE_FREQUENCIES_SQL = f"""
@@ -120,9 +117,9 @@ SELECT payment_type, COUNT(*) AS trip_count FROM ({SILVER_SQL}) s GROUP BY 1
 """
 
 
-def top_payment_types(spark: SparkSession, root: str) -> DataFrame:
+def top_payment_types(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """The ten commonest payment types, ties to the smaller type, NULL last."""
-    return reports.top_values(_silver(spark, root), "payment_type", 10)
+    return reports.top_values(trips.silver_trips(spark, root, silver_table), "payment_type", 10)
 
 
 TOP_PAYMENT_TYPES_SQL = f"""
@@ -145,9 +142,9 @@ PREVIEW_ORDER = [
 ]
 
 
-def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+def preview_rows(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """The first ten silver rows in a total order (NULLs first)."""
-    return reports.preview(_silver(spark, root), PREVIEW_ORDER, 10)
+    return reports.preview(trips.silver_trips(spark, root, silver_table), PREVIEW_ORDER, 10)
 
 
 PREVIEW_ROWS_SQL = f"""
@@ -156,26 +153,32 @@ ORDER BY {", ".join(c + " ASC NULLS FIRST" for c in PREVIEW_ORDER)} LIMIT 10
 """
 
 
-def period_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Silver trips of May 2023."""
-    return reports.in_period(_silver(spark, root), 2023, 5, ts="tpep_pickup_datetime")
+def period_filter(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
+    """Silver trips of May 2023, read from their partition of the stored table.
+
+    Without ``silver_table``, the table is built first.
+    """
+    if silver_table is None:
+        silver_table = f"{tables.fresh_namespace(spark, 'period')}.yellow_trips"
+        layers.build_silver(trips.bronze_yellow(spark, root, stamp=False), silver_table)
+    return reports.in_period(trips.silver_trips(spark, root, silver_table), 2023, 5)
 
 
 PERIOD_FILTER_SQL = f"SELECT * FROM ({SILVER_SQL}) s WHERE pickup_year = 2023 AND pickup_month = 5"
 
 
-def negative_total_retention(spark: SparkSession, root: str) -> DataFrame:
+def negative_total_retention(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Silver trips with a negative total: refunds survive curation unchanged."""
-    return _silver(spark, root).where(F.col("total_amount") < 0)
+    return trips.silver_trips(spark, root, silver_table).where(F.col("total_amount") < 0)
 
 
 NEGATIVE_TOTAL_RETENTION_SQL = f"SELECT * FROM ({SILVER_SQL}) s WHERE total_amount < 0"
 
 
-def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Bronze rows, silver rows, their difference and percent removed."""
     bronze = trips.landed_yellow(spark, root).select(F.lit(1).alias("one"))
-    return reports.reconcile(bronze, _silver(spark, root))
+    return reports.reconcile(bronze, trips.silver_trips(spark, root, silver_table))
 
 
 LAYER_RECONCILIATION_SQL = f"""
@@ -185,13 +188,13 @@ FROM (SELECT (SELECT COUNT(*) FROM yellow_trips) AS b, (SELECT COUNT(*) FROM ({S
 """
 
 
-def profile_report(spark: SparkSession, root: str) -> DataFrame:
+def profile_report(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Profile both layers in one long table of (section, item, statistic, value).
 
     Sections: volume and loss, rows per pickup month, numeric summaries,
     NULL percentages and the ten commonest payment types.
     """
-    silver = _silver(spark, root)
+    silver = trips.silver_trips(spark, root, silver_table)
     bronze = trips.landed_yellow(spark, root).select(F.lit(1).alias("one"))
 
     def long(df: DataFrame, section: str, item, statistic, value) -> DataFrame:
@@ -259,9 +262,9 @@ def profile_report(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ calendar reports
 
 
-def daily_trip_counts(spark: SparkSession, root: str) -> DataFrame:
+def daily_trip_counts(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Trips and mean total per pickup calendar date."""
-    daily = _silver(spark, root).withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+    daily = trips.silver_trips(spark, root, silver_table).withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
     return reports.average_by(daily, ["pickup_date"], "total_amount", "avg_total_amount")
 
 
@@ -272,10 +275,10 @@ FROM ({SILVER_SQL}) s GROUP BY 1 ORDER BY 1
 """
 
 
-def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+def payment_mix_by_month(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Trips per payment type within each month and their share of the month."""
     keys = ["pickup_year", "pickup_month", "payment_type"]
-    return reports.share_within(_silver(spark, root), keys, ["pickup_year", "pickup_month"])
+    return reports.share_within(trips.silver_trips(spark, root, silver_table), keys, ["pickup_year", "pickup_month"])
 
 
 PAYMENT_MIX_BY_MONTH_SQL = f"""
@@ -286,10 +289,10 @@ FROM (SELECT pickup_year, pickup_month, payment_type, COUNT(*) AS trip_count
 """
 
 
-def refund_summary(spark: SparkSession, root: str) -> DataFrame:
+def refund_summary(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Per month: refunds (negative totals), their summed amount and share."""
     neg = F.col("total_amount") < 0
-    out = _silver(spark, root).groupBy("pickup_year", "pickup_month").agg(
+    out = trips.silver_trips(spark, root, silver_table).groupBy("pickup_year", "pickup_month").agg(
         F.count_if(neg).alias("refund_count"),
         F.coalesce(F.sum(F.when(neg, F.col("total_amount"))), F.lit(0.0)).alias("refund_amount"),
         F.count(F.lit(1)).alias("_trips"),
@@ -309,9 +312,9 @@ FROM ({SILVER_SQL}) s GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
-def suspect_measure_counts(spark: SparkSession, root: str) -> DataFrame:
+def suspect_measure_counts(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Per month, trips with measures the rules keep on purpose."""
-    return _silver(spark, root).groupBy("pickup_year", "pickup_month").agg(
+    return trips.silver_trips(spark, root, silver_table).groupBy("pickup_year", "pickup_month").agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.count_if(F.col("passenger_count").isNull()).alias("null_passengers"),
         F.count_if(F.col("passenger_count") == 0).alias("zero_passengers"),
@@ -332,9 +335,9 @@ FROM ({SILVER_SQL}) s GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
-def trip_duration_by_hour(spark: SparkSession, root: str) -> DataFrame:
+def trip_duration_by_hour(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Per pickup hour over all months: trips and mean duration in minutes."""
-    df = _silver(spark, root).withColumn("_minutes", duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime"))
+    df = trips.silver_trips(spark, root, silver_table).withColumn("_minutes", duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime"))
     return reports.average_by(df, ["pickup_hour"], "_minutes", "avg_duration_minutes", scale=None)
 
 
@@ -372,9 +375,9 @@ ORDER BY pickup_year, pickup_month
 """
 
 
-def busiest_hour_per_month(spark: SparkSession, root: str) -> DataFrame:
+def busiest_hour_per_month(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Per month, every hour of day whose trip count is the month's maximum."""
-    hourly = reports.count_by(_silver(spark, root), ["pickup_year", "pickup_month", "pickup_hour"], order=False)
+    hourly = reports.count_by(trips.silver_trips(spark, root, silver_table), ["pickup_year", "pickup_month", "pickup_hour"], order=False)
     peak = hourly.groupBy("pickup_year", "pickup_month").agg(F.max("trip_count").alias("trip_count"))
     return hourly.join(peak, on=["pickup_year", "pickup_month", "trip_count"], how="left_semi").select(
         "pickup_year", "pickup_month", "pickup_hour", "trip_count"
@@ -390,10 +393,10 @@ WHERE trip_count = m
 """
 
 
-def top_routes_by_month(spark: SparkSession, root: str) -> DataFrame:
+def top_routes_by_month(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Per month, the ten busiest pickup-to-dropoff zone pairs, ranked."""
     counts = reports.count_by(
-        _silver(spark, root), ["pickup_year", "pickup_month", "PULocationID", "DOLocationID"], order=False
+        trips.silver_trips(spark, root, silver_table), ["pickup_year", "pickup_month", "PULocationID", "DOLocationID"], order=False
     )
     order = [F.col("trip_count").desc(), F.col("PULocationID").asc_nulls_last(), F.col("DOLocationID").asc_nulls_last()]
     ranked = reports.top_k_per_group(
@@ -414,9 +417,9 @@ WHERE rank <= 10
 """
 
 
-def vendor_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+def vendor_monthly_summary(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Per vendor and month: trips, summed total and mean total."""
-    return _silver(spark, root).groupBy("VendorID", "pickup_year", "pickup_month").agg(
+    return trips.silver_trips(spark, root, silver_table).groupBy("VendorID", "pickup_year", "pickup_month").agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum("total_amount").alias("total_amount_sum"),
         round_half_up(F.avg("total_amount"), 2).alias("avg_total_amount"),
@@ -445,9 +448,9 @@ def _zone_month_totals(silver: DataFrame, zone_col: str, value: str) -> DataFram
     )
 
 
-def borough_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+def borough_monthly_summary(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Per pickup borough and month: trips and mean total (unknown zones: NULL borough)."""
-    per_zone = _zone_month_totals(_silver(spark, root), "PULocationID", "total_amount")
+    per_zone = _zone_month_totals(trips.silver_trips(spark, root, silver_table), "PULocationID", "total_amount")
     lookup = checked_broadcast(trips.zones(spark, root).select("location_id", "borough"))
     joined = per_zone.join(lookup, per_zone["PULocationID"] == lookup["location_id"], "left")
     return joined.groupBy("borough", "pickup_year", "pickup_month").agg(
@@ -464,9 +467,9 @@ GROUP BY 1, 2, 3
 """
 
 
-def top_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
+def top_pickup_zones(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """The ten pickup zones with most trips, with zone and borough names."""
-    top = reports.top_values(_silver(spark, root), "PULocationID", 10)
+    top = reports.top_values(trips.silver_trips(spark, root, silver_table), "PULocationID", 10)
     lookup = checked_broadcast(trips.zones(spark, root).select("location_id", "zone", "borough"))
     joined = top.join(lookup, top["PULocationID"] == lookup["location_id"], "left")
     return joined.select("rank", "PULocationID", "zone", "borough", "trip_count").orderBy("rank")
@@ -481,9 +484,9 @@ LEFT JOIN taxi_zones z ON t.PULocationID = z.location_id ORDER BY t.rank
 """
 
 
-def airport_trip_summary(spark: SparkSession, root: str) -> DataFrame:
+def airport_trip_summary(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Per month: trips starting at an airport zone, their mean total and share."""
-    per_zone = _zone_month_totals(_silver(spark, root), "PULocationID", "total_amount")
+    per_zone = _zone_month_totals(trips.silver_trips(spark, root, silver_table), "PULocationID", "total_amount")
     airports = trips.zones(spark, root).where(F.col("service_zone").isin(*trips.AIRPORT_SERVICE_ZONES))
     airports = checked_broadcast(airports.select(F.col("location_id").alias("_airport_id")).distinct())
     joined = per_zone.join(airports, per_zone["PULocationID"] == airports["_airport_id"], "left")
@@ -511,9 +514,9 @@ GROUP BY 1, 2
 """
 
 
-def zone_pair_matrix(spark: SparkSession, root: str) -> DataFrame:
+def zone_pair_matrix(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
     """Borough-to-borough trips and mean distance per month."""
-    silver = _silver(spark, root)
+    silver = trips.silver_trips(spark, root, silver_table)
     pairs = silver.groupBy("PULocationID", "DOLocationID", "pickup_year", "pickup_month").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("trip_distance").alias("_sum"), F.count("trip_distance").alias("_cnt")
     )

@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 
 from tierlake.operators import quality, schema
 from tierlake.operators.schema import Projected
-from tierlake.sources import landing
+from tierlake.sources import landing, tables
 
 # The canonical yellow-trip schema of the bronze layer: the 19 data columns,
 # lower-case, in the publisher's order, with their fixed types.
@@ -203,6 +203,11 @@ def silver_yellow(spark: SparkSession, root: str) -> DataFrame:
     return silver_rows(bronze_yellow(spark, root, stamp=False))
 
 
+def silver_trips(spark: SparkSession, root: str, silver_table: str | None = None) -> DataFrame:
+    """The yellow silver rows: those of a stored table, or else derived from the landed rows."""
+    return tables.read_table(spark, silver_table, SILVER_COLUMNS) if silver_table else silver_yellow(spark, root)
+
+
 def zones(spark: SparkSession, root: str) -> DataFrame:
     """The zone lookup (``location_id``, ``borough``, ``zone``, ``service_zone``)."""
     return read(spark, root, "taxi_zones")
