@@ -24,7 +24,7 @@ def executed(df) -> str:
 
 
 def test_time_rules_and_month_reach_the_parquet_scan(spark, small):
-    plan = optimized(reports.period_filter(spark, small))
+    plan = optimized(reports.may_hourly_passenger_average(spark, small))
     scan = [line for line in plan.splitlines() if "PushedFilters" in line][0]
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2023-05-01" in scan
     assert "LessThan(tpep_pickup_datetime,2023-06-01" in scan

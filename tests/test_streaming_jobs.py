@@ -4,7 +4,9 @@ files and a restart give the same rows as the batch build."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import shutil
 import tempfile
 import time
 
@@ -104,3 +106,24 @@ def test_watermark_drops_late_trips_but_no_part_of_a_delivery(spark):
     files.watermarked_hourly_counts(stream, f"{root}/counts", f"{root}/ck")
     counted = files.latest_window_counts(spark, f"{root}/counts").collect()
     assert sorted(r.window_start for r in counted) == sorted(days[:3])
+
+
+def test_silver_upkeep_keeps_no_state(spark):
+    root = tempfile.mkdtemp(prefix="stream-state-")
+    rejected = f"{root}/landing/yellow_tripdata/year=2023/month=01"
+    os.makedirs(rejected)
+    spark.createDataFrame([trips_of(1)[2]], SCHEMA).write.parquet(f"{root}/none")
+    shutil.copy(next(f for f in glob.glob(f"{root}/none/*.parquet")), f"{rejected}/none.parquet")
+    for month in (None, 1, 2, 4):
+        if month == 4:  # the January file once more
+            shutil.copytree(f"{root}/landing/yellow_tripdata/year=2023/month=01", f"{root}/landing/yellow_tripdata/year=2023/month=04")
+        elif month:
+            land(spark, root, month, time.time())
+        for run, name in ((files.upkeep_silver, "silver"), (files.monthly_totals, "monthly"), (files.hourly_counts, "hourly")):
+            stream = files.landed_stream(spark, f"{root}/landing/yellow_tripdata", files.landed_schema(spark, f"{root}/landing/yellow_tripdata"))
+            query = run(stream, f"{root}/{name}", f"{root}/ck-{name}")
+            assert all(not p["stateOperators"] for p in map(dict, query.recentProgress))
+    silver = expected_silver(spark, [1, 2])
+    assert_same_rows(rows_of(spark.read.parquet(f"{root}/silver").select(*trips.SILVER_COLUMNS)), silver)
+    assert spark.read.parquet(f"{root}/monthly").selectExpr("sum(trip_count)").head()[0] == len(silver)
+    assert spark.read.parquet(f"{root}/hourly").selectExpr("sum(trip_count)").head()[0] == len(silver)

@@ -143,59 +143,81 @@ def ingest_drifted(
 # ------------------------------------------------------------ silver
 
 
-def new_silver_rows(stream: DataFrame) -> DataFrame:
-    """Curated rows passing the rules, each 9-tuple once over the whole stream."""
-    passing = quality.apply_rules(_curated(stream), trips.rules())
-    return trips.with_calendar(passing.dropDuplicates(CURATED_COLUMNS)).select(*SILVER_COLUMNS)
+def _keep_new_trips(batch: DataFrame, batch_id: int, kept: str) -> DataFrame:
+    """Store the silver trips of a curated batch that no earlier batch had, and return them.
+
+    Earlier trips are looked up among the stored ones of the same pickup months, as
+    equal trips share their pickup time. So the stream itself remembers nothing, and a
+    batch's work follows the months it touches, not all trips ever seen. A replayed
+    batch overwrites exactly what it had stored.
+    """
+    spark = batch.sparkSession
+    rows = trips.with_calendar(trips.clean(batch)).select(*SILVER_COLUMNS).persist()
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields) + ", batch_id int"
+    months = [tuple(r) for r in rows.select(*SILVER_PARTITIONS).distinct().collect()]
+    earlier = _earlier_kept(spark, kept, schema, batch_id, months).select(*CURATED_COLUMNS)
+    fresh = rows.join(earlier, [rows[c].eqNullSafe(earlier[c]) for c in CURATED_COLUMNS], "left_anti")
+    (
+        fresh.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*SILVER_PARTITIONS, "batch_id")
+        .parquet(kept)
+    )
+    rows.unpersist()
+    return spark.read.schema(schema).parquet(kept).where(F.col("batch_id") == batch_id).select(*SILVER_COLUMNS)
 
 
 def upkeep_silver(stream: DataFrame, sink: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Append each batch's new silver rows to the silver folder.
 
-    Rules are applied before the de-duplication, so the state holds only
-    trips that are kept. A trip already written by an earlier batch, or
-    before a restart, is not written again.
+    A trip already written by an earlier batch, or before a restart, is not
+    written again. Rows are partitioned by pickup year and month, then by batch.
     """
-    writer = (
-        new_silver_rows(stream).writeStream.format("parquet").option("path", sink).partitionBy(*SILVER_PARTITIONS)
-    )
-    return _run(writer, checkpoint, interval)
 
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        _keep_new_trips(batch, batch_id, sink)
 
-def _overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
+    return _run(_curated(stream).writeStream.foreachBatch(keep), checkpoint, interval)
 
 
-def monthly_totals(stream: DataFrame, result: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the monthly trips and mean total current as files land.
+def _keep_totals(
+    stream: DataFrame, count: Callable[[DataFrame], DataFrame], finish: Callable[[DataFrame], DataFrame], result: str, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Keep the sums that ``count`` makes of silver trips current under ``result``, as ``finish`` shows them.
 
-    The aggregate state holds counts and sums per month; every batch
-    rewrites the complete, small result, so a replay changes nothing.
+    Each batch stores its new trips and their sums next to the checkpoint and rewrites
+    the complete, small result from the sums of all batches, so a replay changes nothing.
     """
-    agg = new_silver_rows(stream).groupBy("pickup_year", "pickup_month").agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum("total_amount").alias("_sum"),
-        F.count("total_amount").alias("_n"),
-    )
-    out = agg.select(
-        "pickup_year", "pickup_month", "trip_count",
-        round_half_up(F.try_divide(F.col("_sum"), F.col("_n")), 2).alias("avg_total_amount"),
+    store = checkpoint.rstrip("/")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sums = count(_keep_new_trips(batch, batch_id, f"{store}-trips"))
+        keys = [c for c in sums.columns if not c.startswith("_")]
+        sums.write.mode("overwrite").parquet(f"{store}-sums/batch_id={batch_id}")
+        every = batch.sparkSession.read.parquet(f"{store}-sums").where(F.col("batch_id") <= batch_id)
+        total = every.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums.columns if c not in keys))
+        finish(total).write.mode("overwrite").parquet(result)
+
+    return _run(_curated(stream).writeStream.foreachBatch(add), checkpoint, interval)
+
+
+def monthly_totals(stream: DataFrame, result: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Keep the monthly trips and mean total current as files land."""
+    count = lambda silver: silver.groupBy(*SILVER_PARTITIONS).agg(
+        F.count(F.lit(1)).alias("_trips"), F.sum("total_amount").alias("_sum"), F.count("total_amount").alias("_n")
     )
-    writer = out.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(result))
-    return _run(writer, checkpoint, interval)
+    mean = round_half_up(F.try_divide(F.col("_sum"), F.col("_n")), 2)
+    finish = lambda total: total.select(*SILVER_PARTITIONS, F.col("_trips").alias("trip_count"), mean.alias("avg_total_amount"))
+    return _keep_totals(stream, count, finish, result, checkpoint, interval)
 
 
 def hourly_counts(stream: DataFrame, result: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Trips per one-hour pickup window, late rows included (no watermark)."""
-    windows = new_silver_rows(stream).groupBy(F.window("tpep_pickup_datetime", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("trip_count")
-    )
-    out = windows.select(F.col("w.start").alias("window_start"), "trip_count")
-    writer = out.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(result))
-    return _run(writer, checkpoint, interval)
+    hour = F.window("tpep_pickup_datetime", "1 hour")["start"].alias("window_start")
+    count = lambda silver: silver.groupBy(hour).agg(F.count(F.lit(1)).alias("_trips"))
+    finish = lambda total: total.select("window_start", F.col("_trips").alias("trip_count"))
+    return _keep_totals(stream, count, finish, result, checkpoint, interval)
 
 
 def watermarked_hourly_counts(
