@@ -14,9 +14,24 @@ from tierlake.llm.frames import id_key
 from tierlake.session import fresh_folder
 
 
+READ = ("doc_id", "text")
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """Documents with their other columns in one, ``others``, where no operator's own column can replace them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in READ]
+    return docs.select(*READ, F.struct(*others or [F.lit(None)]).alias("others"))
+
+
+def _brought_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that :func:`_set_aside` has made."""
+    return rows.select(*(F.col(c if c in READ else f"others.`{c}`") for c in docs.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return quality.judge(docs, jobs.table(spark, sf_dir, "labels")).where("kept").select(docs.columns)
+    judged = quality.judge(_set_aside(docs), jobs.table(spark, sf_dir, "labels"))
+    return _brought_back(judged.where("kept"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,11 +41,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Of equal ids the first row stays; a missing id counts as the largest.
     """
     folder = fresh_folder(spark, "numbered-documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    _set_aside(docs).withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
     keyed = rows.select(F.struct(id_key("doc_id").alias("id"), "_row").alias("key"), "text")
     copies = simhash.near_duplicates(keyed, id_column="key").where("key > component_id").select("key._row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    return _brought_back(rows.join(copies, "_row", "left_anti"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +53,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     The kept words of a changed document are joined by spaces; others stay as they are.
     """
-    cut = repeated_windows.remove_repeated_windows(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    size = F.when(F.col("n_removed") > 0, F.length("kept_text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return cut.withColumns({"text": text, "n_chars": size}).select(docs.columns)
+    cut = repeated_windows.remove_repeated_windows(_set_aside(docs))
+    changed = F.col("n_removed") > 0
+    size = F.when(changed, F.length("kept_text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("others.n_chars"))
+    text = F.when(changed, F.col("kept_text")).otherwise(F.col("text"))
+    return _brought_back(cut.withColumns({"text": text, "others": F.col("others").withField("n_chars", size)}), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +66,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Only the lengths are packed; the ids are stored once and join their places at the end.
     """
     folder = fresh_folder(spark, "token-pieces")
-    pieces = tokens.token_pieces(docs, jobs.vocabulary("word_bpe_49k.json"))
+    pieces = tokens.token_pieces(docs.select(*READ), jobs.vocabulary("word_bpe_49k.json"))
     pieces.withColumn("_piece", F.monotonically_increasing_id()).write.parquet(folder)
     pieces = spark.read.parquet(folder)
     placed = packing.pack(pieces.select("_piece", "length")).drop("length")

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_handed_out: list[str] = []
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,7 +40,21 @@ def shared_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under :func:`shared_root` (not yet created)."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _handed_out.append(f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}")
+    return _handed_out[-1]
+
+
+def remove_scratch(spark: SparkSession) -> int:
+    """Delete every folder that :func:`fresh_folder` has handed out in this process; returns how many there were.
+
+    Call it once the results that lie there have been used or stored elsewhere.
+    Checkpoints are Spark's own and go with ``spark.cleaner.referenceTracking.cleanCheckpoints``.
+    """
+    removed = 0
+    while _handed_out:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_handed_out.pop())
+        removed += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return removed
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
