@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tierlake.functions.joins import fits_broadcast
 from tierlake.operators import graph
 
 # Made up for the test: node 4 has no out-edges, node 5 has no in-edges, 1 loops to itself.
@@ -29,10 +30,10 @@ def dense_pagerank(edges, d=0.85):
     return dict(zip(nodes, r))
 
 
-@pytest.mark.parametrize("max_broadcast_nodes", [2_000_000, 0])
-def test_pagerank_matches_dense_iteration(spark, max_broadcast_nodes):
+@pytest.mark.parametrize("most_broadcast_bytes", [1_000_000, 0])
+def test_pagerank_matches_dense_iteration(spark, most_broadcast_bytes):
     edges = spark.createDataFrame(EDGES, "src int, dst int, weight double")
-    got = {r.node: r.rank for r in graph.pagerank(edges, max_broadcast_nodes=max_broadcast_nodes).collect()}
+    got = {r.node: r.rank for r in graph.pagerank(edges, most_broadcast_bytes=most_broadcast_bytes).collect()}
     expected = dense_pagerank(EDGES)
     assert got.keys() == expected.keys()
     assert abs(sum(got.values()) - 1.0) < 1e-9
@@ -42,3 +43,9 @@ def test_pagerank_matches_dense_iteration(spark, max_broadcast_nodes):
 def test_pagerank_of_no_edges_is_empty(spark):
     edges = spark.createDataFrame([], "src int, dst int, weight double")
     assert graph.pagerank(edges).collect() == []
+
+
+def test_lookup_size_is_counted_in_bytes(spark):
+    rows = spark.createDataFrame([(i, "é" * 50) for i in range(100)], "id int, name string")  # 116 bytes each
+    assert fits_broadcast(rows, 11_600) and not fits_broadcast(rows, 11_599) and not fits_broadcast(rows, 0)
+    assert fits_broadcast(rows.limit(0), 0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.joins import MOST_BROADCAST_BYTES, fits_broadcast
 from tierlake.session import cut_lineage
 
 
@@ -16,7 +17,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 300,
-    max_broadcast_nodes: int = 2_000_000,
+    most_broadcast_bytes: int = MOST_BROADCAST_BYTES,
 ) -> DataFrame:
     """Weighted PageRank by power iteration; returns (node, rank), ranks summing to 1.
 
@@ -24,10 +25,9 @@ def pagerank(
     rank held by nodes without out-edges. Each iteration joins the ranks to
     the normalised edges and sums the contributions per target node, in the
     same aggregate that carries every node's previous rank (partial sums per
-    task, so a node with very many in-edges costs one row per task). The
-    node count N is computed exactly first; when it is at most
-    ``max_broadcast_nodes`` the rank vector (N rows of two numbers) is
-    broadcast, so an iteration shuffles only the partially aggregated
+    task, so a node with very many in-edges costs one row per task). If the
+    rank vector (N rows of a node and a number) takes at most
+    ``most_broadcast_bytes``, it is broadcast, so an iteration shuffles only the partially aggregated
     contributions, never the edges. Larger graphs use shuffle joins.
     Two scalars per iteration (the dangling mass and the L1 change) reach
     the driver; iteration stops when the change falls below ``tol``. Each
@@ -51,7 +51,7 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    small = n <= max_broadcast_nodes
+    small = fits_broadcast(nodes.select("node", F.lit(0.0).alias("rank")), most_broadcast_bytes)
 
     def vector(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
