@@ -78,3 +78,9 @@ def test_fingerprints_are_spread_by_many_tasks(spark, monkeypatch):
     values = [(i << 40,) for i in range(1000)]
     assert simhash.links(spark.createDataFrame(values, "fingerprint long")).count() > 1000
     assert tasks == [11]
+
+
+def test_fingerprints_are_not_joined_on_the_driver(spark):
+    found = simhash.links(spark.range(50).withColumnRenamed("id", "fingerprint"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == sum((a ^ b).bit_count() <= 2 for a in range(50) for b in range(a))
