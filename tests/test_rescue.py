@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType, TimestampNTZType
 
 from conftest import assert_same_rows, duck_rows, rows_of
 from tierlake.operators import schema
 from tierlake.plans import layers, trips
+from tierlake.sources import tables
 
 TARGET = StructType().add("id", IntegerType()).add("amount", DoubleType()).add("at", TimestampNTZType()).add("flag", StringType()).add("absent", IntegerType())
 
@@ -47,3 +49,11 @@ def test_reissue_restored_from_bronze(spark, medium):
     restored = layers.restore_landed_rows(spark, medium)
     assert restored.dtypes == trips.read(spark, medium, "yellow_redelivery").dtypes
     assert_same_rows(rows_of(restored), duck_rows(layers.RESTORE_LANDED_ROWS_SQL, medium))
+
+
+def test_restorable_rows_are_stored_without_a_shuffle(spark, small):
+    table = f"{tables.fresh_namespace(spark, 'restorable')}.trips"
+    stored = layers.build_restorable_bronze(spark, [trips.table_path(small, n) for n in ("yellow_trips", "yellow_redelivery")], table)
+    files = tables.table_partition_files(spark, table).groupBy(F.regexp_extract("path", "month=([0-9]+)", 1)).count()
+    assert dict(rows_of(files))["3"] == 2  # each file's rows are written where they were read
+    assert len(schema.source_schemas(stored)) == 2

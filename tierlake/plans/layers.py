@@ -102,7 +102,12 @@ def build_restorable_bronze(spark: SparkSession, paths: list[str], table: str) -
     :func:`tierlake.operators.schema.restore` reads.
     """
     landed = landing.read_drifted(spark, paths, trips.TRIP_SCHEMA, keep=trips.LANDED_LINEAGE, rescue=True)
-    return tables.publish(landed.withColumnsRenamed(LINEAGE_NAMES), table, partition_by=BRONZE_PARTITIONS)
+    # A source schema is a text of about 2 KB, so rows are sorted for the write with its number in its place.
+    texts = F.array(*(F.lit(s.json()) for s in landing.file_schemas(spark, paths)))
+    numbered = landed.withColumnsRenamed(LINEAGE_NAMES).withColumn(schema.SOURCE_SCHEMA, F.array_position(texts, F.col(schema.SOURCE_SCHEMA)))
+    ordered = numbered.sortWithinPartitions(*BRONZE_PARTITIONS)
+    named = ordered.withColumn(schema.SOURCE_SCHEMA, F.get(texts, F.col(schema.SOURCE_SCHEMA) - 1))
+    return tables.publish(named, table, partition_by=BRONZE_PARTITIONS, balance_files=False)
 
 
 LINEAGE_NAMES = {"file_year": "year", "file_month": "month", "source_file": "_source_file"}
