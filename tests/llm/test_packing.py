@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tests.conftest import data_dir
 from tests.llm.conftest import prose
 from tierlake.llm import packing
-from tierlake.llm.tokens import token_pieces
+from tierlake.llm.tokens import WordIds, token_pieces
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -77,3 +77,10 @@ def test_sequences_hold_the_ids(documents):
     made = {r.sequence_id: np.frombuffer(r.ids, np.uint32).tolist() for r in packing.sequences(packed).collect()}
     for r in packed.collect():
         assert made[r.sequence_id][r.offset : r.offset + r.length] == ids_of(texts[r.doc_id])[r.start : r.start + r.length]
+
+
+def test_words_with_marks_share_the_ids_of_the_word():
+    words = "Made made, MADE$$$ made.&& <|endoftext|>. a1. it's. été# 12%".split()  # made up for the test
+    ids = WordIds(LIBRARY.to_str())
+    assert [np.frombuffer(ids[w.encode()], np.uint32).tolist() for w in words] == [ids_of(w)[:-1] for w in words]
+    assert b"made" in ids and not {b"made,", b"MADE$$$", b"made.&&"} & ids.keys()
