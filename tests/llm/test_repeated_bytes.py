@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
 from tests.llm.conftest import prose
+from tierlake.llm import repeated_bytes
 from tierlake.llm.repeated_bytes import remove_repeated_bytes
 
 
@@ -56,3 +60,14 @@ def test_texts_with_equal_polynomials_stay(documents):
     rows = [(i, around[0] + text + around[1]) for i, text in enumerate(regular)]
     got = remove_repeated_bytes(documents(rows), length=3072).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
     assert sorted((*r[:4], bytes(r[4])) for r in got) == brute(rows, 3072) == [(i, 3072, 0, 0, text.encode()) for i, text in rows]
+
+
+def test_hashing_a_batch_takes_little_memory():
+    texts = [random.Random(i).randbytes(100_000).hex().encode() for i in range(12)]  # made up for the test
+    tracemalloc.start()
+    try:
+        for _ in repeated_bytes._runs(pa.record_batch({"text": texts}), 400, 333):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 120e6
+    finally:
+        tracemalloc.stop()
