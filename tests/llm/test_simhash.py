@@ -9,7 +9,7 @@ import numpy as np
 import xxhash
 
 from tests.llm.conftest import prose
-from tierlake.llm import simhash
+from tierlake.llm import components, simhash
 
 
 def brute_print(text, k=3):
@@ -84,3 +84,24 @@ def test_fingerprints_are_not_joined_on_the_driver(spark):
     found = simhash.links(spark.range(50).withColumnRenamed("id", "fingerprint"))
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.count() == sum((a ^ b).bit_count() <= 2 for a in range(50) for b in range(a))
+
+
+def test_groups_are_not_named_on_the_driver(documents):
+    found = simhash.near_duplicates(documents([(i, " ".join(prose(i % 20, 30))) for i in range(40)]))
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(i, i % 20) for i in range(40)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_links_are_not_joined_on_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(components, "FEW_LINKS", 10, raising=False)
+    plans, cut = [], components.cut_lineage
+
+    def kept(df):
+        stored = cut(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    monkeypatch.setattr(components, "cut_lineage", kept)
+    edges = spark.range(100).selectExpr("id AS a", "id - id % 5 AS b")
+    assert {tuple(r) for r in components.connected_components(edges).collect()} == {(i, i - i % 5) for i in range(100)}
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
